@@ -14,6 +14,7 @@ from geoscore.operators import metrics
 from geoscore.operators.spatial import OUTSIDE, nearest_k as _nearest_k, radius_join as _radius_join, tag_points
 from geoscore.sources.areas import read_areas
 from geoscore.sources.tables import read_table
+from geoscore.plans.sql_common import AREA_EDGES_CTE, BUSINESS_HITS_CTE, haversine_sql, tag_cte
 
 DEFAULT_RADIUS_M = 2000.0
 DEFAULT_K = 50
@@ -147,3 +148,43 @@ def listing_quality(spark: SparkSession, root: str) -> DataFrame:
         F.when(bad_rating, F.lit("rating_out_of_range")),
     ))
     return t.select("business_id", reasons.alias("reasons")).where(F.size("reasons") > 0)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+POINT_IN_POLYGON_SQL = ("WITH " + AREA_EDGES_CTE + ","
+                        + tag_cte("lt", "(SELECT business_id, longitude, latitude FROM listings)",
+                                  "longitude", "latitude")
+                        + "SELECT business_id, neighbourhood FROM lt")
+
+RADIUS_JOIN_SQL = f"""
+SELECT c.feature_index, p.business_id,
+       {haversine_sql('c.longitude', 'c.latitude', 'p.longitude', 'p.latitude')} AS distance_m
+FROM areas c CROSS JOIN listings p
+WHERE p.longitude IS NOT NULL AND p.latitude IS NOT NULL
+  AND {haversine_sql('c.longitude', 'c.latitude', 'p.longitude', 'p.latitude')} <= 2000
+"""
+
+NEAREST_K_SQL = ("WITH " + BUSINESS_HITS_CTE
+                 + "SELECT feature_index, business_id, distance_m, CAST(rank AS INTEGER) AS rank FROM bz_hits")
+
+DISTINCT_BUSINESSES_SQL = ("WITH " + BUSINESS_HITS_CTE + """
+SELECT business_id, arg_min(feature_index, (distance_m, feature_index)) AS feature_index,
+       min(distance_m) AS distance_m, count(*) AS hits
+FROM bz_hits GROUP BY business_id""")
+
+BUSINESS_COLLECTION_SQL = ("WITH " + AREA_EDGES_CTE + "," + BUSINESS_HITS_CTE + ","
+                           + tag_cte("bz_tagged", "bz_found", "longitude", "latitude")
+                           + "SELECT business_id, name, rating, review_count, neighbourhood FROM bz_tagged")
+
+AREA_BUSINESSES_SQL = ("WITH " + AREA_EDGES_CTE + "," + BUSINESS_HITS_CTE + ","
+                       + tag_cte("bz_tagged", "bz_found", "longitude", "latitude") + """
+SELECT neighbourhood, count(*) AS n_businesses, avg(rating) AS avg_rating,
+       CAST(sum(review_count) AS BIGINT) AS sum_reviews
+FROM bz_tagged GROUP BY neighbourhood""")
+
+AREA_BUSINESSES_AS_WRITTEN_SQL = ("WITH " + AREA_EDGES_CTE + "," + BUSINESS_HITS_CTE + ","
+                                  + tag_cte("bz_hit_tagged", "bz_hits", "longitude", "latitude") + """
+SELECT neighbourhood, count(*) AS hits, avg(rating) AS avg_rating, CAST(sum(review_count) AS BIGINT) AS sum_reviews
+FROM bz_hit_tagged GROUP BY neighbourhood""")

@@ -15,6 +15,7 @@ from geoscore.operators.spatial import tag_points
 from geoscore.functions.text import clean_value, is_present
 from geoscore.sources.areas import read_areas
 from geoscore.sources.tables import read_table
+from geoscore.plans.sql_common import AREA_EDGES_CTE, MISSING_LIST, NORMALIZE, ORGANIZATIONS_CTE, tag_cte
 
 
 def sheet(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +73,36 @@ def incubator_collection(spark: SparkSession, root: str) -> DataFrame:
 def area_incubators(spark: SparkSession, root: str) -> DataFrame:
     """Per area: organizations counted with repeats, and all tagged rows."""
     return metrics.area_incubators(incubator_collection(spark, root))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+REQUIRE_ADDRESS_SQL = f"""
+SELECT CASE WHEN organization IN ({MISSING_LIST}) THEN NULL ELSE organization END AS organization,
+       street_address, postal_code,
+       CASE WHEN city IN ({MISSING_LIST}) THEN NULL ELSE city END AS city
+FROM incubator_sheet
+WHERE street_address IS NOT NULL AND street_address NOT IN ({MISSING_LIST})
+  AND postal_code IS NOT NULL AND postal_code NOT IN ({MISSING_LIST})
+"""
+
+GAZETTEER_BEST_SQL = f"""
+WITH g AS (SELECT {NORMALIZE.format(x="address")} AS address_key, latitude, longitude, priority FROM gazetteer),
+best AS (
+  SELECT address_key, latitude, longitude, priority,
+         row_number() OVER (PARTITION BY address_key ORDER BY priority, latitude, longitude) AS rn
+  FROM g WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+n AS (SELECT address_key, count(*) AS candidates FROM g GROUP BY address_key)
+SELECT n.address_key, b.latitude, b.longitude, b.priority, n.candidates
+FROM n LEFT JOIN (SELECT * FROM best WHERE rn = 1) b USING (address_key)
+"""
+
+INCUBATOR_COLLECTION_SQL = ("WITH " + AREA_EDGES_CTE + "," + ORGANIZATIONS_CTE + ","
+                            + tag_cte("org_tagged", "org_located", "longitude", "latitude")
+                            + "SELECT organization, neighbourhood FROM org_tagged")
+
+AREA_INCUBATORS_SQL = ("WITH " + AREA_EDGES_CTE + "," + ORGANIZATIONS_CTE + ","
+                       + tag_cte("org_tagged", "org_located", "longitude", "latitude") + """
+SELECT neighbourhood, count(organization) AS incubator_count, count(*) AS tagged_rows
+FROM org_tagged GROUP BY neighbourhood""")

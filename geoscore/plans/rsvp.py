@@ -17,6 +17,7 @@ from geoscore.operators.spatial import tag_points
 from geoscore.sources import rsvp as src
 from geoscore.sources.areas import read_areas
 from geoscore.sources.tables import read_table
+from geoscore.plans.sql_common import AREA_EDGES_CTE, LATEST_COUNTS_CTE, tag_cte
 
 DEFAULT_CITY = "Toronto"
 
@@ -249,3 +250,24 @@ def area_topic_counts(spark: SparkSession, root: str, city: str = DEFAULT_CITY)
     tagged = tag_points(pairs, read_areas(spark, root), "_lon", "_lat")
     return (tagged.groupBy("neighbourhood", "urlkey")
             .agg(F.min("topic_name").alias("topic_name"), F.countDistinct("group_id").alias("groups")))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+LATEST_COUNTS_SQL = "WITH " + LATEST_COUNTS_CTE + "SELECT * FROM cl_latest"
+
+RSVP_AREA_ENRICHMENT_SQL = ("WITH " + AREA_EDGES_CTE + "," + LATEST_COUNTS_CTE + ","
+                            + tag_cte("cl_tagged", "(SELECT * EXCLUDE (batch_id) FROM cl_latest)",
+                                      "group_lon", "group_lat")
+                            + "SELECT * FROM cl_tagged")
+
+AREA_RESPONSES_SQL = ("WITH " + AREA_EDGES_CTE + "," + LATEST_COUNTS_CTE + ","
+                      + tag_cte("cl_tagged", "cl_latest", "group_lon", "group_lat")
+                      + "SELECT neighbourhood, CAST(sum(response_count) AS BIGINT) AS sum_responses "
+                        "FROM cl_tagged GROUP BY neighbourhood")
+
+RESPONSE_TOTALS_AS_WRITTEN_SQL = ("WITH " + AREA_EDGES_CTE + ","
+                                  + tag_cte("all_tagged", "rsvp_changelog", "group_lon", "group_lat")
+                                  + "SELECT neighbourhood, CAST(sum(response_count) AS BIGINT) AS sum_responses "
+                                    "FROM all_tagged GROUP BY neighbourhood")

@@ -14,6 +14,8 @@ from geoscore.operators import metrics
 from geoscore.operators.spatial import OUTSIDE, tag_points
 from geoscore.plans import businesses, incubators, rsvp, search
 from geoscore.sources.areas import read_areas
+from geoscore.plans.sql_common import (AREA_EDGES_CTE, BUSINESS_HITS_CTE, LATEST_COUNTS_CTE, ORGANIZATIONS_CTE,
+                                       score_select, tag_cte)
 
 
 def _sources(spark: SparkSession, root: str, business_rows: DataFrame | None = None,
@@ -113,3 +115,26 @@ def unplaced_points(spark: SparkSession, root: str) -> DataFrame:
     return (count(businesses.business_collection(spark, root), "business")
             .unionByName(count(incubators.incubator_collection(spark, root), "organization"))
             .unionByName(count(rsvp.rsvp_area_enrichment(spark, root), "rsvp_key")))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_SOURCES_CTE = ("WITH " + AREA_EDGES_CTE + "," + BUSINESS_HITS_CTE + ","
+                + tag_cte("bz_tagged", "bz_found", "longitude", "latitude") + ","
+                + ORGANIZATIONS_CTE + "," + tag_cte("org_tagged", "org_located", "longitude", "latitude") + ","
+                + LATEST_COUNTS_CTE + "," + tag_cte("cl_tagged", "cl_latest", "group_lon", "group_lat") + """,
+b AS (SELECT neighbourhood, avg(rating) AS avg_rating, CAST(sum(review_count) AS BIGINT) AS sum_reviews
+      FROM bz_tagged GROUP BY neighbourhood),
+r AS (SELECT neighbourhood, CAST(sum(response_count) AS BIGINT) AS sum_responses FROM cl_tagged GROUP BY neighbourhood),
+i AS (SELECT neighbourhood, count(organization) AS incubator_count FROM org_tagged GROUP BY neighbourhood),""")
+
+AREA_SCORECARD_SQL = _SOURCES_CTE + score_select("b", "r", "i")
+
+AREA_SCORECARD_SIX_BINS_SQL = _SOURCES_CTE + score_select("b", "r", "i", max_bin=6)
+
+MERGE_METRICS_SQL = _SOURCES_CTE + """
+names AS (SELECT neighbourhood FROM b UNION SELECT neighbourhood FROM r UNION SELECT neighbourhood FROM i)
+SELECT n.neighbourhood, b.avg_rating, b.sum_reviews, r.sum_responses, i.incubator_count
+FROM names n LEFT JOIN b USING (neighbourhood) LEFT JOIN r USING (neighbourhood) LEFT JOIN i USING (neighbourhood)
+"""
