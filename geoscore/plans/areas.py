@@ -61,3 +61,30 @@ def feature_json(name: F.Column, geometry: F.Column) -> F.Column:
     # id_json is {"id":...} on one line; keep the member and splice in the geometry
     id_member = F.regexp_extract(id_json, r"^\{(.*)\}$", 1)
     return F.concat(F.lit('{"type":"Feature",'), id_member, F.lit(',"geometry":'), geometry, F.lit("}"))
+
+
+def _segments(areas: DataFrame) -> DataFrame:
+    """Distinct undirected segments of each feature: consecutive ring positions, ends ordered."""
+    rings = area_src.area_rings(areas).select("feature_index", "coords")
+    idx = F.when(F.size("coords") >= 2, F.sequence(F.lit(0), F.size("coords") - 2)).otherwise(F.array().cast("array<int>"))
+    pairs = rings.select("feature_index", F.explode(F.transform(
+        idx,
+        lambda i: F.struct(F.struct(F.col("coords")[i][0].alias("x"), F.col("coords")[i][1].alias("y")).alias("a"),
+                           F.struct(F.col("coords")[i + 1][0].alias("x"),
+                                    F.col("coords")[i + 1][1].alias("y")).alias("b")))).alias("s"))
+    seg = F.struct(F.least("s.a", "s.b").alias("p"), F.greatest("s.a", "s.b").alias("q"))
+    return pairs.where(F.col("s.b").isNotNull() & F.col("s.a").isNotNull()).select("feature_index",
+                                                                                   seg.alias("seg")).distinct()
+
+
+def area_adjacency(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of features sharing at least one exact segment, with the number of shared segments.
+
+    A self equi-join on the segment key: each segment is usually held by one
+    or two features, so the join emits about one pair per shared segment.
+    """
+    s = _segments(area_src.read_areas(spark, root))
+    a = s.select(F.col("feature_index").alias("feature_a"), "seg")
+    b = s.select(F.col("feature_index").alias("feature_b"), "seg")
+    return (a.join(b, on="seg").where(F.col("feature_a") < F.col("feature_b"))
+            .groupBy("feature_a", "feature_b").agg(F.count(F.lit(1)).alias("shared_segments")))

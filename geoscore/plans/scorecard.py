@@ -138,3 +138,33 @@ names AS (SELECT neighbourhood FROM b UNION SELECT neighbourhood FROM r UNION SE
 SELECT n.neighbourhood, b.avg_rating, b.sum_reviews, r.sum_responses, i.incubator_count
 FROM names n LEFT JOIN b USING (neighbourhood) LEFT JOIN r USING (neighbourhood) LEFT JOIN i USING (neighbourhood)
 """
+
+
+def adjacent_area_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Contiguous clusters of bordering areas that all score above zero."""
+    from geoscore.operators.graph import connected_components
+    from geoscore.plans.areas import area_adjacency
+
+    areas = read_areas(spark, root).select("feature_index", "area_name")
+    scored = area_scorecard(spark, root).where(F.col("combined") > 0).select(F.col("neighbourhood").alias("area_name"))
+    vertices = areas.join(scored, "area_name", "left_semi")
+    comp = connected_components(vertices, area_adjacency(spark, root), vid="feature_index", src="feature_a",
+                                dst="feature_b")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return (vertices.join(comp.withColumnRenamed("id", "feature_index"), "feature_index")
+            .join(sizes, "component")
+            .select("feature_index", "area_name", F.col("component").alias("group_id"), "group_size"))
+
+
+def map_layer_export(spark: SparkSession, root: str, metric: str = "avg_rating") -> DataFrame:
+    """One map feature per scored area: the chosen metric and the area's original geometry."""
+    from geoscore.plans.areas import feature_json
+
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {METRICS}")
+    scores = area_scorecard(spark, root).select(F.col("neighbourhood").alias("area_name"),
+                                                F.col(metric).cast("double").alias("value"))
+    areas = read_areas(spark, root).select("feature_index", "area_name", "geometry")
+    return (areas.join(scores, "area_name", "inner")
+            .select("feature_index", "area_name", "value",
+                    feature_json(F.col("area_name"), F.col("geometry")).alias("feature")))
