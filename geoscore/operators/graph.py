@@ -33,10 +33,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
         offers = (e.join(labels.withColumnRenamed("id", "a"), "a")
                   .select(F.col("b").alias("id"), "component"))
         new = (labels.unionByName(offers).groupBy("id").agg(F.min("component").alias("component")))
-        if (round_no + 1) % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
+        new = new.checkpoint() if (round_no + 1) % CHECKPOINT_EVERY == 0 else new.persist()
         changed = (new.join(labels.withColumnRenamed("component", "_old"), "id")
                    .where(F.col("component") != F.col("_old")).limit(1).count())
+        labels.unpersist()
         labels = new
         if changed == 0:
             break

@@ -45,7 +45,7 @@ def first_active_resource(spark: SparkSession, root: str) -> DataFrame:
 def _latest_pages(spark: SparkSession, root: str) -> DataFrame:
     """Successful datastore pages, one per (resource, page offset): the newest fetch."""
     pages = calls(spark, root).where((F.col("endpoint") == "datastore_search") & _ok())
-    return (pages.groupBy("package_id", "resource_id", "page_offset")
+    return (pages.groupBy("resource_id", "page_offset")
             .agg(F.max_by("body", F.struct("fetched_at", "request_id")).alias("body")))
 
 
@@ -80,9 +80,8 @@ def neighbourhood_catalog_load(spark: SparkSession, root: str) -> DataFrame:
     """
     chosen = first_active_resource(spark, root).select("package_id", "resource_id")
     records = F.from_json(F.col("body"), "struct<result: struct<records: array<map<string, string>>>>")
-    pages = _latest_pages(spark, root).select("package_id", "resource_id",
-                                              records["result"]["records"].alias("_recs"))
-    return (pages.join(chosen, on=["package_id", "resource_id"], how="inner")
+    pages = _latest_pages(spark, root).select("resource_id", records["result"]["records"].alias("_recs"))
+    return (pages.join(chosen, on="resource_id", how="inner")
             .select("package_id", "resource_id", F.explode("_recs").alias("record"))
             .select("package_id", "resource_id", F.col("record")["_id"].try_cast("bigint").alias("record_id"),
                     "record"))

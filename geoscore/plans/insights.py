@@ -42,7 +42,8 @@ def response_forecast(spark: SparkSession, root: str, city: str = "Toronto") ->
     the history spans; the area's forecast sums its 168 hours. The span is a
     one-row aggregate joined on a constant key.
     """
-    rows = _city_positions(spark, root, city, extra=("mtime",)).where(F.col("response").isNotNull())
+    rows = (_city_positions(spark, root, city, extra=("mtime",), columns=("response",))
+            .where(F.col("response").isNotNull()))
     ms = to_double(F.col("mtime"))
     rows = rows.where(ms.isNotNull()).withColumn("_t", F.timestamp_millis(ms.cast("bigint")))
     hour_of_week = ((F.dayofweek("_t") - 1) * 24 + F.hour("_t")).alias("hour_of_week")

@@ -30,8 +30,12 @@ def changelog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "rsvp_changelog")
 
 
-def flat_rows(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return src.flatten(messages(spark, root), extra=extra)
+POSITION = ("group_name", "group_city", "group_lat", "group_lon", "response")
+
+
+def flat_rows(spark: SparkSession, root: str, extra: tuple[str, ...] = (),
+              columns: tuple[str, ...] = src.FLAT_COLUMNS) -> DataFrame:
+    return src.flatten(messages(spark, root), extra=extra, columns=columns)
 
 
 # --------------------------------------------------------------------------- parsing
@@ -43,7 +47,7 @@ def rsvp_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 def rsvp_city_filter(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Records whose group city equals ``city`` exactly; coordinates stay text."""
-    return (src.city_rows(flat_rows(spark, root), city)
+    return (src.city_rows(flat_rows(spark, root, columns=POSITION), city)
             .select("partition", "offset", "group_name", "group_city", "group_lat", "group_lon", "response"))
 
 
@@ -69,7 +73,7 @@ def keyed_counts(rows: DataFrame) -> DataFrame:
 
 def rsvp_counts(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Batch count of responses per group position and response for one city; every record counts."""
-    return keyed_counts(src.city_rows(flat_rows(spark, root), city))
+    return keyed_counts(src.city_rows(flat_rows(spark, root, columns=POSITION), city))
 
 
 def latest_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -108,8 +112,8 @@ def rsvp_latest_state(spark: SparkSession, root: str) -> DataFrame:
     Newest: greatest mtime as a number, then latest broker time, then greatest
     partition and offset; the max of a struct is a partial aggregate.
     """
-    rows = flat_rows(spark, root, extra=("rsvp_id", "mtime")).where(F.col("rsvp_id").isNotNull())
     fields = ("response", "group_id", "group_name", "group_city", "group_lat", "group_lon", "member_id", "event_id")
+    rows = flat_rows(spark, root, extra=("rsvp_id", "mtime"), columns=fields).where(F.col("rsvp_id").isNotNull())
     newest = F.max(F.struct(_mtime_number().alias("_m"), "broker_time", "partition", "offset", *fields))
     return (rows.groupBy("rsvp_id").agg(newest.alias("_v"), F.count(F.lit(1)).alias("versions"))
             .select("rsvp_id", F.col("_v._m").cast("bigint").alias("mtime"),
@@ -124,7 +128,7 @@ def rsvp_counts_deduped(spark: SparkSession, root: str, city: str = DEFAULT_CITY
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """RSVP versions (rsvp_id, mtime) delivered in two or more records."""
-    rows = (flat_rows(spark, root, extra=("rsvp_id", "mtime"))
+    rows = (flat_rows(spark, root, extra=("rsvp_id", "mtime"), columns=())
             .where(F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull()))
     return (rows.groupBy("rsvp_id", "mtime")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("broker_time").alias("first_time"),
@@ -134,7 +138,7 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, root: str, threshold: float = 3600.0) -> DataFrame:
     """Records that reached the broker more than ``threshold`` seconds after their mtime."""
-    rows = flat_rows(spark, root, extra=("rsvp_id", "mtime"))
+    rows = flat_rows(spark, root, extra=("rsvp_id", "mtime"), columns=())
     lag = (F.unix_micros(F.col("broker_time")).cast("double") - _mtime_number() * 1000.0) / 1e6
     return (rows.select("partition", "offset", "rsvp_id", lag.alias("lag_seconds"))
             .where(F.col("lag_seconds") > F.lit(float(threshold))))
@@ -142,7 +146,9 @@ def late_arrivals(spark: SparkSession, root: str, threshold: float = 3600.0) ->
 
 def group_directory(spark: SparkSession, root: str) -> DataFrame:
     """Per group: newest attributes, record count and distinct members."""
-    rows = flat_rows(spark, root, extra=("mtime",)).where(F.col("group_id").isNotNull())
+    rows = (flat_rows(spark, root, extra=("mtime",),
+                      columns=("group_id", "group_name", "group_city", "group_lat", "group_lon", "member_id"))
+            .where(F.col("group_id").isNotNull()))
     newest = F.max(F.struct(_mtime_number().alias("_m"), "broker_time", "partition", "offset",
                             "group_name", "group_city", "group_lat", "group_lon"))
     return (rows.groupBy("group_id")
@@ -160,7 +166,7 @@ def heavy_groups_approx(spark: SparkSession, root: str, min_share: float = 0.01)
     Counts are exact and distributed (partial aggregation per group); the
     total is a one-row aggregate joined on a constant key.
     """
-    rows = flat_rows(spark, root).where(F.col("group_id").isNotNull())
+    rows = flat_rows(spark, root, columns=("group_id",)).where(F.col("group_id").isNotNull())
     per_group = rows.groupBy("group_id").agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
     total = rows.agg(F.count(F.lit(1)).alias("_t")).withColumn("_k", F.lit(1))
     return (per_group.join(F.broadcast(total), on="_k")
@@ -170,8 +176,10 @@ def heavy_groups_approx(spark: SparkSession, root: str, min_share: float = 0.01)
 
 # --------------------------------------------------------------------------- per-area views
 
-def _city_positions(spark: SparkSession, root: str, city: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    rows = src.city_rows(flat_rows(spark, root, extra=extra), city)
+def _city_positions(spark: SparkSession, root: str, city: str, extra: tuple[str, ...] = (),
+                    columns: tuple[str, ...] = ()) -> DataFrame:
+    needed = tuple(dict.fromkeys(("group_city", "group_lon", "group_lat") + tuple(columns)))
+    rows = src.city_rows(flat_rows(spark, root, extra=extra, columns=needed), city)
     return (rows.withColumn("_lon", to_double(F.col("group_lon")))
             .withColumn("_lat", to_double(F.col("group_lat"))))
 
@@ -197,7 +205,7 @@ def area_yes_share(spark: SparkSession, root: str, city: str = DEFAULT_CITY) ->
 
 def area_guest_weighted(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Per area: yes records and expected attendees (each yes plus its guests)."""
-    rows = _city_positions(spark, root, city).where(F.col("response") == "yes")
+    rows = _city_positions(spark, root, city, columns=("response", "guests")).where(F.col("response") == "yes")
     g = to_long(F.col("guests"))
     guests = F.when(g.isNull() | (g < 0), F.lit(0)).otherwise(g)
     per_pos = rows.groupBy("_lon", "_lat").agg(F.count(F.lit(1)).alias("_r"), F.sum(guests + 1).alias("_a"))
@@ -208,7 +216,7 @@ def area_guest_weighted(spark: SparkSession, root: str, city: str = DEFAULT_CITY
 
 def area_responses_by_venue(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Per area of the event venue: records with a response."""
-    rows = src.city_rows(flat_rows(spark, root), city)
+    rows = src.city_rows(flat_rows(spark, root, columns=("group_city", "lon", "lat", "response")), city)
     per_pos = (rows.groupBy(to_double(F.col("lon")).alias("_lon"), to_double(F.col("lat")).alias("_lat"))
                .agg(F.count("response").alias("_r")))
     tagged = tag_points(per_pos, read_areas(spark, root), "_lon", "_lat")
@@ -216,7 +224,8 @@ def area_responses_by_venue(spark: SparkSession, root: str, city: str = DEFAULT_
 
 
 def _member_positions(spark: SparkSession, root: str, city: str) -> DataFrame:
-    return _city_positions(spark, root, city).where(F.col("response").isNotNull())
+    return (_city_positions(spark, root, city, columns=("response", "member_id"))
+            .where(F.col("response").isNotNull()))
 
 
 def area_member_reach(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
@@ -242,7 +251,7 @@ def approx_members_per_area(spark: SparkSession, root: str, city: str = DEFAULT_
 
 def area_topic_counts(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Per area and topic: distinct groups carrying it and the smallest topic name seen."""
-    rows = _city_positions(spark, root, city).where(F.col("group_id").isNotNull())
+    rows = _city_positions(spark, root, city, columns=("group_id", "group_topics")).where(F.col("group_id").isNotNull())
     pairs = (rows.select("group_id", "_lon", "_lat", F.explode("group_topics").alias("t"))
              .where(F.col("t.urlkey").isNotNull())
              .groupBy("group_id", "_lon", "_lat", F.col("t.urlkey").alias("urlkey"))

@@ -14,7 +14,7 @@ from geoscore.sources.tables import read_table
 
 
 def read_areas(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "areas")
+    return read_table(spark, root, "areas", parallel=False)
 
 
 def with_parts(areas: DataFrame) -> DataFrame:

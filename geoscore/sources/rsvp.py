@@ -62,25 +62,55 @@ def decoded_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_message(value: Column) -> Column:
+def message_schema(fields: tuple[str, ...] | None = None) -> T.StructType:
+    """The declared message schema, narrowed to the flat ``fields`` a job reads.
+
+    ``fields`` are flat column names (see FLAT_COLUMNS) or top-level message
+    fields such as ``rsvp_id``. Parsing only these lets the JSON reader skip
+    the rest, such as long topic lists.
+    """
+    if fields is None:
+        return RSVP_SCHEMA
+    wanted = {_SOURCE.get(f, f) for f in fields}
+    top = []
+    for field in RSVP_SCHEMA.fields:
+        if isinstance(field.dataType, T.StructType):
+            sub = [c for c in field.dataType.fields if f"{field.name}.{c.name}" in wanted]
+            if sub:
+                top.append(T.StructField(field.name, T.StructType(sub)))
+        elif field.name in wanted:
+            top.append(field)
+    return T.StructType(top)
+
+
+def parse_message(value: Column, schema: T.StructType = RSVP_SCHEMA) -> Column:
     """The RSVP struct; null fields for empty, truncated or non-object values."""
-    return F.from_json(decoded_text(value), RSVP_SCHEMA)
+    return F.from_json(decoded_text(value), schema)
 
 
-def with_message(records: DataFrame) -> DataFrame:
-    return records.withColumn("_msg", parse_message(F.col("value")))
+def with_message(records: DataFrame, schema: T.StructType = RSVP_SCHEMA) -> DataFrame:
+    """Add the parsed message as ``_msg``, parsed once per record.
+
+    The parse sits in a generator, and predicates on a generator's output are
+    not pushed beneath it, so a later filter on a message field does not make
+    Spark parse the JSON a second time below the projection (or before the
+    scan is spread over the cluster).
+    """
+    parsed = F.array(F.struct(parse_message(F.col("value"), schema).alias("_msg")))
+    return records.select("*", F.inline(parsed))
 
 
 def flatten(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
-            extra: tuple[str, ...] = ()) -> DataFrame:
-    """Broker records to flat RSVP rows: ``keep`` columns, broker_time, the 22 fields and ``extra``.
+            extra: tuple[str, ...] = (), columns: tuple[str, ...] = FLAT_COLUMNS) -> DataFrame:
+    """Broker records to flat RSVP rows: ``keep`` columns, broker_time, ``columns`` and ``extra``.
 
-    ``extra`` may name any further message field kept as text, such as
-    ``rsvp_id`` or ``mtime``.
+    ``columns`` are any of the 22 flat fields (all by default); ``extra`` may
+    name further message fields kept as text, such as ``rsvp_id`` or
+    ``mtime``. Only the named fields are parsed.
     """
-    m = with_message(records)
+    m = with_message(records, message_schema(tuple(columns) + tuple(extra)))
     cols = [F.col(c) for c in keep] + [F.col("timestamp").alias("broker_time")]
-    cols += [F.col(f"_msg.{_SOURCE[c]}").alias(c) for c in FLAT_COLUMNS]
+    cols += [F.col(f"_msg.{_SOURCE[c]}").alias(c) for c in columns]
     cols += [F.col(f"_msg.{e}").alias(e) for e in extra]
     return m.select(*cols)
 

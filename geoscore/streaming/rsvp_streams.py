@@ -58,8 +58,12 @@ def table_stream(spark: SparkSession, root: str, name: str = "rsvp_messages") ->
 
 # --------------------------------------------------------------------------- streaming plans
 
-def city_records(envelopes: DataFrame, city: str = "Toronto", extra: tuple[str, ...] = ()) -> DataFrame:
-    return src.city_rows(src.flatten(envelopes, extra=extra), city)
+POSITION = ("group_name", "group_city", "group_lat", "group_lon", "response")
+
+
+def city_records(envelopes: DataFrame, city: str = "Toronto", extra: tuple[str, ...] = (),
+                 columns: tuple[str, ...] = POSITION) -> DataFrame:
+    return src.city_rows(src.flatten(envelopes, extra=extra, columns=columns), city)
 
 
 def running_counts(envelopes: DataFrame, city: str = "Toronto") -> DataFrame:
@@ -95,8 +99,10 @@ def hourly_area_responses(envelopes: DataFrame, areas: DataFrame, city: str = "T
     """Responses per area and UTC hour of the RSVP's own time; no watermark, so late records count."""
     rows = tagged_records(envelopes, areas, city, extra=("mtime",))
     ms = to_double(F.col("mtime"))
-    rows = rows.where(ms.isNotNull()).withColumn("_t", F.timestamp_millis(ms.cast("bigint")))
-    return (rows.groupBy(F.date_trunc("hour", F.col("_t")).alias("window_start"), "neighbourhood")
+    # the UTC hour, by arithmetic on epoch milliseconds (independent of the session time zone)
+    hour_start = F.timestamp_seconds(F.floor(ms / 3600000) * 3600)
+    rows = rows.where(ms.isNotNull())
+    return (rows.groupBy(hour_start.alias("window_start"), "neighbourhood")
             .agg(F.count("response").alias("responses"),
                  F.count(F.when(F.col("response") == "yes", 1)).alias("yes_responses")))
 
@@ -234,3 +240,37 @@ def changelog_compaction(spark: SparkSession, root: str) -> DataFrame:
     changelog = spark.read.parquet(table_path(root, "rsvp_changelog"))
     table = _run_folder(spark, "changelog_compaction") + "/current_counts"
     return compact_changelog(spark, changelog, table)
+
+
+# --------------------------------------------------------------------------- publishing raw lines
+
+def valid_messages(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Lines that are strict UTF-8 JSON objects, as unkeyed messages (``value`` text)."""
+    return lines.where(src.publishable(F.col(value))).select(F.col(value).cast("string").alias("value"))
+
+
+def invalid_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Lines that may not be published, with the first reason."""
+    reason = src.quarantine_reason(F.col(value))
+    return lines.withColumn("reason", reason).where(~src.publishable(F.col(value)))
+
+
+def start_publish(lines: DataFrame, checkpoint_path: str, servers: str | None = None, topic: str | None = None,
+                  out_path: str | None = None, rejects_path: str | None = None) -> StreamingQuery:
+    """Publish each valid line as one unkeyed message; invalid lines go to a reject folder.
+
+    With ``servers`` and ``topic`` the messages go to Kafka (the connector must
+    be on the classpath); otherwise to JSON-lines files under ``out_path``.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        good = valid_messages(batch)
+        if servers and topic:
+            good.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        else:
+            good.write.mode("overwrite").text(f"{out_path}/batch_id={int(batch_id)}")
+        if rejects_path:
+            invalid_lines(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={int(batch_id)}")
+        batch.unpersist()
+
+    return lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(publish).start()
