@@ -86,10 +86,19 @@ def _index_row_bytes() -> Column:
     return F.aggregate(per_cand, F.lit(0), lambda a, b: a + b) + 32
 
 
+# Prepared indexes by session, area plan, cell size and limit. Handing every
+# join of a query the same index object gives the joins one identical
+# subplan, so Spark builds and broadcasts the index once and reuses it.
+_prepared: dict[tuple[int, int, float, int], DataFrame] = {}
+
+
 def prepared_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
                    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """``polygon_index`` marked for broadcast when its measured size allows."""
-    return maybe_broadcast(polygon_index(areas, cell_deg), _index_row_bytes(), broadcast_limit)
+    key = (id(areas.sparkSession), areas.semanticHash(), float(cell_deg), int(broadcast_limit))
+    if key not in _prepared:
+        _prepared[key] = maybe_broadcast(polygon_index(areas, cell_deg), _index_row_bytes(), broadcast_limit)
+    return _prepared[key]
 
 
 def tag_points(points: DataFrame, areas: DataFrame, lon: str | Column, lat: str | Column,

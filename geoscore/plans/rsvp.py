@@ -23,7 +23,8 @@ DEFAULT_CITY = "Toronto"
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "rsvp_messages")
+    # JSON parsing is the per-row heavy part: spread a scan of few splits
+    return read_table(spark, root, "rsvp_messages", parallel=True)
 
 
 def changelog(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from geoscore.sources.tables import read_table
 
 
 def responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "search_responses")
+    return read_table(spark, root, "search_responses", parallel=True)
 
 
 def _parsed() -> Column:

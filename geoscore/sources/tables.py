@@ -27,6 +27,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, root: str, name: str, parallel: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, parallel: bool = False) -> DataFrame:
+    """The table's Parquet scan; ``parallel`` spreads a scan of few splits (for per-row heavy work)."""
     df = spark.read.parquet(table_path(root, name))
     return spread(df) if parallel else df
