@@ -83,9 +83,21 @@ def message_schema(fields: tuple[str, ...] | None = None) -> T.StructType:
     return T.StructType(top)
 
 
+CORRUPT = "_corrupt"
+
+
 def parse_message(value: Column, schema: T.StructType = RSVP_SCHEMA) -> Column:
-    """The RSVP struct; null fields for empty, truncated or non-object values."""
-    return F.from_json(decoded_text(value), schema)
+    """The RSVP struct; null fields for empty, truncated or non-object values.
+
+    The JSON reader would keep the fields read before a truncation; the
+    corrupt-record column flags such values in the same pass, and a flagged
+    value that is not valid JSON is discarded whole. Valid JSON that merely
+    mismatches the schema keeps the fields that fit.
+    """
+    text = decoded_text(value)
+    with_flag = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, _S)])
+    parsed = F.from_json(text, with_flag, {"columnNameOfCorruptRecord": CORRUPT})
+    return F.when(parsed[CORRUPT].isNull() | F.try_parse_json(text).isNotNull(), parsed)
 
 
 def with_message(records: DataFrame, schema: T.StructType = RSVP_SCHEMA) -> DataFrame:
