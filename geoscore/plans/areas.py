@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoscore.functions.geometry import geometry_type, signed_ring_area
+from geoscore.plans.sql_common import AREA_EDGES_CTE
 from geoscore.sources import areas as area_src
 
 
@@ -88,3 +89,20 @@ def area_adjacency(spark: SparkSession, root: str) -> DataFrame:
     b = s.select(F.col("feature_index").alias("feature_b"), "seg")
     return (a.join(b, on="seg").where(F.col("feature_a") < F.col("feature_b"))
             .groupBy("feature_a", "feature_b").agg(F.count(F.lit(1)).alias("shared_segments")))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+AREA_ADJACENCY_SQL = "WITH " + AREA_EDGES_CTE + """,
+seg AS (
+  SELECT DISTINCT feature_index,
+         CASE WHEN (x1, y1) <= (x2, y2) THEN x1 ELSE x2 END AS px, CASE WHEN (x1, y1) <= (x2, y2) THEN y1 ELSE y2 END AS py,
+         CASE WHEN (x1, y1) <= (x2, y2) THEN x2 ELSE x1 END AS qx, CASE WHEN (x1, y1) <= (x2, y2) THEN y2 ELSE y1 END AS qy
+  FROM area_edge0)
+SELECT a.feature_index AS feature_a, b.feature_index AS feature_b, count(*) AS shared_segments
+FROM seg a JOIN seg b ON a.px = b.px AND a.py = b.py AND a.qx = b.qx AND a.qy = b.qy
+WHERE a.feature_index < b.feature_index
+GROUP BY a.feature_index, b.feature_index
+"""
+
+AREA_CENTRES_SQL = "SELECT feature_index, area_name, longitude, latitude FROM areas"

@@ -85,3 +85,49 @@ def neighbourhood_catalog_load(spark: SparkSession, root: str) -> DataFrame:
             .select("package_id", "resource_id", F.explode("_recs").alias("record"))
             .select("package_id", "resource_id", F.col("record")["_id"].try_cast("bigint").alias("record_id"),
                     "record"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+FIRST_ACTIVE_RESOURCE_SQL = """
+WITH shows AS (
+  SELECT package_id, body, row_number() OVER (PARTITION BY package_id ORDER BY fetched_at DESC, request_id DESC) AS rn
+  FROM catalog_responses
+  WHERE endpoint = 'package_show' AND http_status = 200 AND json_valid(body)
+    AND json_extract_string(body, '$.success') = 'true'),
+res AS (
+  SELECT package_id, body, unnest(range(CAST(coalesce(json_array_length(body, '$.result.resources'), 0) AS BIGINT)))
+           AS i
+  FROM shows WHERE rn = 1)
+SELECT package_id,
+       arg_min(json_extract_string(body, '$.result.resources[' || i || '].id'), i)
+         FILTER (WHERE json_extract_string(body, '$.result.resources[' || i || '].datastore_active') = 'true')
+         AS resource_id,
+       CAST(max(json_array_length(body, '$.result.resources')) AS INTEGER) AS n_resources
+FROM res GROUP BY package_id
+HAVING resource_id IS NOT NULL
+"""
+
+CATALOG_RECORDS_SQL = """
+WITH pages AS (
+  SELECT resource_id, body,
+         row_number() OVER (PARTITION BY resource_id, page_offset ORDER BY fetched_at DESC, request_id DESC) AS rn
+  FROM catalog_responses
+  WHERE endpoint = 'datastore_search' AND http_status = 200 AND json_valid(body)
+    AND json_extract_string(body, '$.success') = 'true'),
+recs AS (
+  SELECT resource_id, unnest(CAST(json_extract(body, '$.result.records') AS JSON[])) AS r FROM pages WHERE rn = 1)
+SELECT resource_id,
+       CASE WHEN json_type(r, '$._id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(r, '$._id') AS BIGINT) END
+         AS record_id,
+       CASE WHEN json_type(r, '$.AREA_ID') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(r, '$.AREA_ID') AS BIGINT) END AS area_id,
+       json_extract_string(r, '$.AREA_NAME') AS area_name,
+       CASE WHEN json_type(r, '$.POPULATION') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(r, '$.POPULATION') AS BIGINT) END AS population,
+       CASE WHEN json_type(r, '$.LONGITUDE') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract_string(r, '$.LONGITUDE') AS DOUBLE) END AS longitude,
+       CASE WHEN json_type(r, '$.LATITUDE') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract_string(r, '$.LATITUDE') AS DOUBLE) END AS latitude
+FROM recs
+"""

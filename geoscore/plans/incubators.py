@@ -106,3 +106,35 @@ AREA_INCUBATORS_SQL = ("WITH " + AREA_EDGES_CTE + "," + ORGANIZATIONS_CTE + ","
                        + tag_cte("org_tagged", "org_located", "longitude", "latitude") + """
 SELECT neighbourhood, count(organization) AS incubator_count, count(*) AS tagged_rows
 FROM org_tagged GROUP BY neighbourhood""")
+
+GEOCODE_JOIN_SQL = f"""
+WITH rows AS (
+  SELECT CASE WHEN organization IN ({MISSING_LIST}) THEN NULL ELSE organization END AS organization,
+         street_address,
+         CASE WHEN postal_code IN ({MISSING_LIST}) THEN NULL ELSE postal_code END AS postal_code,
+         {NORMALIZE.format(x="street_address || ', Toronto, Canada'")} AS akey
+  FROM incubator_sheet
+  WHERE street_address IS NOT NULL AND street_address NOT IN ({MISSING_LIST})),
+best AS (
+  SELECT akey, latitude, longitude FROM (
+    SELECT {NORMALIZE.format(x="address")} AS akey, latitude, longitude,
+           row_number() OVER (PARTITION BY {NORMALIZE.format(x="address")}
+                              ORDER BY priority, latitude, longitude) AS rn
+    FROM gazetteer WHERE latitude IS NOT NULL AND longitude IS NOT NULL) WHERE rn = 1)
+SELECT r.organization, r.street_address, r.postal_code, b.latitude, b.longitude
+FROM rows r LEFT JOIN best b USING (akey)
+"""
+
+GEOCODE_MISSES_SQL = f"""
+WITH keys AS (
+  SELECT {NORMALIZE.format(x="street_address || ', Toronto, Canada'")} AS address_key
+  FROM incubator_sheet
+  WHERE street_address IS NOT NULL AND street_address NOT IN ({MISSING_LIST})
+    AND postal_code IS NOT NULL AND postal_code NOT IN ({MISSING_LIST})),
+placed AS (
+  SELECT DISTINCT {NORMALIZE.format(x="address")} AS address_key FROM gazetteer
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT address_key, count(*) AS rows FROM keys
+WHERE address_key NOT IN (SELECT address_key FROM placed)
+GROUP BY address_key
+"""

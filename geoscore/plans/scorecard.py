@@ -15,7 +15,7 @@ from geoscore.operators.spatial import OUTSIDE, tag_points
 from geoscore.plans import businesses, incubators, rsvp, search
 from geoscore.sources.areas import read_areas
 from geoscore.plans.sql_common import (AREA_EDGES_CTE, BUSINESS_HITS_CTE, LATEST_COUNTS_CTE, ORGANIZATIONS_CTE,
-                                       score_select, tag_cte)
+                                       score_ctes, score_select, tag_cte)
 
 
 def _sources(spark: SparkSession, root: str, business_rows: DataFrame | None = None,
@@ -168,3 +168,38 @@ def map_layer_export(spark: SparkSession, root: str, metric: str = "avg_rating")
     return (areas.join(scores, "area_name", "inner")
             .select("feature_index", "area_name", "value",
                     feature_json(F.col("area_name"), F.col("geometry")).alias("feature")))
+
+_SCORED_CTE = _SOURCES_CTE + score_ctes("b", "r", "i")
+
+METRIC_LONG_FORMAT_SQL = _SCORED_CTE + """
+SELECT neighbourhood, metric, value FROM (
+  SELECT neighbourhood, 'avg_rating' AS metric, CAST(avg_rating AS DOUBLE) AS value FROM scored
+  UNION ALL SELECT neighbourhood, 'sum_reviews', CAST(sum_reviews AS DOUBLE) FROM scored
+  UNION ALL SELECT neighbourhood, 'sum_responses', CAST(sum_responses AS DOUBLE) FROM scored
+  UNION ALL SELECT neighbourhood, 'incubator_count', CAST(incubator_count AS DOUBLE) FROM scored
+  UNION ALL SELECT neighbourhood, 'combined', CAST(combined AS DOUBLE) FROM scored)
+"""
+
+TOP_AREAS_SQL = _SCORED_CTE + """
+SELECT neighbourhood, combined, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT neighbourhood, combined, row_number() OVER (ORDER BY combined DESC, neighbourhood) AS rank
+  FROM scored WHERE neighbourhood <> 'NA') WHERE rank <= 10
+"""
+
+COVERAGE_GAPS_SQL = _SOURCES_CTE.rstrip().rstrip(",") + """
+SELECT feature_index, area_name, has_b AS has_businesses, has_r AS has_responses, has_i AS has_incubators,
+       CAST((NOT has_b)::INT + (NOT has_r)::INT + (NOT has_i)::INT AS INTEGER) AS missing_sources
+FROM (
+  SELECT a.feature_index, a.area_name,
+         a.area_name IN (SELECT neighbourhood FROM bz_tagged) AS has_b,
+         a.area_name IN (SELECT neighbourhood FROM cl_tagged WHERE response_count > 0) AS has_r,
+         a.area_name IN (SELECT neighbourhood FROM org_tagged WHERE organization IS NOT NULL) AS has_i
+  FROM areas a)
+"""
+
+UNPLACED_POINTS_SQL = _SOURCES_CTE.rstrip().rstrip(",") + """
+SELECT 'business' AS source, count(*) AS points, count(*) FILTER (WHERE neighbourhood = 'NA') AS na_points
+FROM bz_tagged
+UNION ALL SELECT 'organization', count(*), count(*) FILTER (WHERE neighbourhood = 'NA') FROM org_tagged
+UNION ALL SELECT 'rsvp_key', count(*), count(*) FILTER (WHERE neighbourhood = 'NA') FROM cl_tagged
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoscore.operators.spatial import tag_points
+from geoscore.plans.sql_common import AREA_EDGES_CTE, tag_cte
 from geoscore.sources.areas import read_areas
 from geoscore.sources.tables import read_table
 
@@ -123,3 +124,53 @@ def approx_distinct_businesses(spark: SparkSession, root: str, rsd: float = 0.00
     hits = search_response_unnest(spark, root).where(F.col("business_id").isNotNull())
     return (hits.groupBy("run_id")
             .agg(F.approx_count_distinct("business_id", rsd).cast("double").alias("businesses_estimate")))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_SEARCH_OK_CTE = """
+ok AS (
+  SELECT request_id, run_id, feature_index, fetched_at, body FROM search_responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_extract(body, '$.error') IS NULL),
+el AS (
+  SELECT request_id, run_id, feature_index, fetched_at, body,
+         unnest(range(CAST(coalesce(json_array_length(body, '$.businesses'), 0) AS BIGINT))) AS position
+  FROM ok),
+hits AS (
+  SELECT request_id, CAST(position AS INTEGER) AS position, run_id, feature_index, fetched_at,
+         json_extract_string(body, '$.businesses[' || position || '].id') AS business_id,
+         json_extract_string(body, '$.businesses[' || position || '].name') AS name,
+         TRY_CAST(json_extract_string(body, '$.businesses[' || position || '].rating') AS DOUBLE) AS rating,
+         TRY_CAST(json_extract_string(body, '$.businesses[' || position || '].review_count') AS BIGINT)
+           AS review_count,
+         TRY_CAST(json_extract_string(body, '$.businesses[' || position || '].coordinates.latitude') AS DOUBLE)
+           AS latitude,
+         TRY_CAST(json_extract_string(body, '$.businesses[' || position || '].coordinates.longitude') AS DOUBLE)
+           AS longitude,
+         TRY_CAST(json_extract_string(body, '$.businesses[' || position || '].distance') AS DOUBLE) AS distance_m
+  FROM el)
+"""
+
+SEARCH_RESPONSE_UNNEST_SQL = ("WITH " + _SEARCH_OK_CTE + """
+SELECT request_id, position, run_id, feature_index, business_id, name, rating, review_count, latitude, longitude,
+       distance_m FROM hits""")
+
+SEARCH_RETRY_OUTCOME_SQL = """
+WITH calls AS (
+  SELECT *, (http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+             AND json_extract(body, '$.error') IS NULL) AS ok
+  FROM search_responses)
+SELECT run_id, feature_index, count(*) AS attempts, bool_or(ok) AS succeeded,
+       arg_min(request_id, attempt) FILTER (WHERE ok) AS success_request_id,
+       arg_max(http_status, attempt) AS last_status
+FROM calls GROUP BY run_id, feature_index
+"""
+
+BUSINESS_HITS_TAGGED_SQL = ("WITH " + AREA_EDGES_CTE + "," + _SEARCH_OK_CTE + """,
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY fetched_at DESC, request_id DESC, position)
+             AS rn FROM hits WHERE business_id IS NOT NULL) WHERE rn = 1),""" +
+                            tag_cte("hit_tagged", "latest", "longitude", "latitude") + """
+SELECT business_id, name, rating, review_count, neighbourhood FROM hit_tagged""")

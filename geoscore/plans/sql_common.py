@@ -117,17 +117,22 @@ cl_latest AS (
 """
 
 
-def score_select(b: str, r: str, i: str, max_bin: int = 5) -> str:
-    """Merge three per-area aggregates by name, fill, cap, bin and multiply."""
+def score_ctes(b: str, r: str, i: str, max_bin: int = 5) -> str:
+    """CTEs ending in ``scored``: merge three per-area aggregates by name, fill, cap, bin and multiply."""
     return f"""
 names AS (SELECT neighbourhood FROM {b} UNION SELECT neighbourhood FROM {r} UNION SELECT neighbourhood FROM {i}),
 merged AS (
   SELECT n.neighbourhood, coalesce(b.avg_rating, 0) AS avg_rating, coalesce(b.sum_reviews, 0) AS sum_reviews,
          coalesce(r.sum_responses, 0) AS raw_responses, coalesce(i.incubator_count, 0) AS incubator_count
   FROM names n LEFT JOIN {b} b USING (neighbourhood) LEFT JOIN {r} r USING (neighbourhood)
-       LEFT JOIN {i} i USING (neighbourhood))
-SELECT neighbourhood, least(raw_responses, 50) AS sum_responses, avg_rating, sum_reviews, incubator_count,
-       least(raw_responses, 50) * avg_rating * incubator_count
-         * least({max_bin}, greatest(1, CAST(ceil(sum_reviews / 1000) AS BIGINT))) AS combined
-FROM merged
+       LEFT JOIN {i} i USING (neighbourhood)),
+scored AS (
+  SELECT neighbourhood, least(raw_responses, 50) AS sum_responses, avg_rating, sum_reviews, incubator_count,
+         least(raw_responses, 50) * avg_rating * incubator_count
+           * least({max_bin}, greatest(1, CAST(ceil(sum_reviews / 1000) AS BIGINT))) AS combined
+  FROM merged)
 """
+
+
+def score_select(b: str, r: str, i: str, max_bin: int = 5) -> str:
+    return score_ctes(b, r, i, max_bin) + "SELECT * FROM scored"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duck, duck_rows, rows_of
-from geoscore.plans import businesses, incubators, rsvp, scorecard
+from geoscore.plans import areas, businesses, catalog, incubators, rsvp, scorecard, search
 
 CASES = {
     "point_in_polygon": (businesses.point_in_polygon, businesses.POINT_IN_POLYGON_SQL),
@@ -26,6 +26,19 @@ CASES = {
     "merge_metrics": (scorecard.merge_metrics, scorecard.MERGE_METRICS_SQL),
     "area_scorecard": (scorecard.area_scorecard, scorecard.AREA_SCORECARD_SQL),
     "area_scorecard_six_bins": (scorecard.area_scorecard_six_bins, scorecard.AREA_SCORECARD_SIX_BINS_SQL),
+    "metric_long_format": (scorecard.metric_long_format, scorecard.METRIC_LONG_FORMAT_SQL),
+    "top_areas": (scorecard.top_areas, scorecard.TOP_AREAS_SQL),
+    "coverage_gaps": (scorecard.coverage_gaps, scorecard.COVERAGE_GAPS_SQL),
+    "unplaced_points": (scorecard.unplaced_points, scorecard.UNPLACED_POINTS_SQL),
+    "geocode_join": (incubators.geocode_join, incubators.GEOCODE_JOIN_SQL),
+    "geocode_misses": (incubators.geocode_misses, incubators.GEOCODE_MISSES_SQL),
+    "search_response_unnest": (search.search_response_unnest, search.SEARCH_RESPONSE_UNNEST_SQL),
+    "search_retry_outcome": (search.search_retry_outcome, search.SEARCH_RETRY_OUTCOME_SQL),
+    "business_hits_tagged": (search.business_hits_tagged, search.BUSINESS_HITS_TAGGED_SQL),
+    "first_active_resource": (catalog.first_active_resource, catalog.FIRST_ACTIVE_RESOURCE_SQL),
+    "catalog_records": (catalog.catalog_records, catalog.CATALOG_RECORDS_SQL),
+    "area_adjacency": (areas.area_adjacency, areas.AREA_ADJACENCY_SQL),
+    "area_centres": (areas.area_centres, areas.AREA_CENTRES_SQL),
 }
 
 
