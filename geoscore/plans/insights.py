@@ -44,12 +44,12 @@ def response_forecast(spark: SparkSession, root: str, city: str = "Toronto") ->
     """
     rows = (_city_positions(spark, root, city, extra=("mtime",), columns=("response",))
             .where(F.col("response").isNotNull()))
-    ms = to_double(F.col("mtime"))
-    rows = rows.where(ms.isNotNull()).withColumn("_t", F.timestamp_millis(ms.cast("bigint")))
-    hour_of_week = ((F.dayofweek("_t") - 1) * 24 + F.hour("_t")).alias("hour_of_week")
+    rows = rows.withColumn("_ms", to_double(F.col("mtime"))).where(F.col("_ms").isNotNull())
+    # hour of the week from epoch milliseconds (UTC, Sunday 00:00 is 0; the epoch fell on a Thursday)
+    hour_of_week = F.pmod(F.floor(F.col("_ms") / 3600000) + 96, F.lit(HOURS_PER_WEEK)).alias("hour_of_week")
     per_pos = rows.groupBy("_lon", "_lat", hour_of_week).agg(F.count(F.lit(1)).alias("_n"))
     tagged = tag_points(per_pos, read_areas(spark, root), "_lon", "_lat")
-    span = (rows.agg(((F.max(F.unix_seconds("_t")) - F.min(F.unix_seconds("_t"))) / (7 * 86400.0)).alias("_w"))
+    span = (rows.agg(((F.max("_ms") - F.min("_ms")) / (7 * 86400 * 1000.0)).alias("_w"))
             .select(F.greatest(F.lit(1.0), F.col("_w")).alias("weeks"), F.lit(1).alias("_k")))
     per_hour = tagged.groupBy("neighbourhood", "hour_of_week").agg(F.sum("_n").alias("_n"))
     per_area = per_hour.groupBy("neighbourhood").agg(
