@@ -16,6 +16,7 @@ folder and return its final result, for backfills and checks.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,8 +110,27 @@ def hourly_area_responses(envelopes: DataFrame, areas: DataFrame, city: str = "T
 
 # --------------------------------------------------------------------------- running a stream
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a query with ``partitions`` state partitions, leaving the session as it was.
+
+    A streaming query copies the session's settings when it starts, and its
+    first checkpoint fixes the number of state partitions for good, so the
+    setting is applied only around ``start()``. The default is the cluster's
+    core count.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_changelog(updates: DataFrame, changelog_path: str, checkpoint_path: str, available_now: bool = False,
-                    interval: str = DEFAULT_INTERVAL, console: bool = False) -> StreamingQuery:
+                    interval: str = DEFAULT_INTERVAL, console: bool = False,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Run an update-mode aggregation and append each micro-batch's changed rows with its batch id.
 
     One query feeds both the changelog and, optionally, the console from the
@@ -125,7 +145,8 @@ def start_changelog(updates: DataFrame, changelog_path: str, checkpoint_path: st
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.foreachBatch(fan_out).start()
+    with _state_partitions(updates.sparkSession, state_partitions):
+        return writer.foreachBatch(fan_out).start()
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
@@ -168,7 +189,7 @@ def rsvp_windowed_area_counts(spark: SparkSession, root: str, city: str = "Toron
 
 def start_live_scorecard(spark: SparkSession, envelopes: DataFrame, root: str, folder: str,
                          available_now: bool = False, interval: str = DEFAULT_INTERVAL,
-                         city: str = "Toronto") -> StreamingQuery:
+                         city: str = "Toronto", state_partitions: int | None = None) -> StreamingQuery:
     """Keep the scorecard table current while RSVPs stream in.
 
     Business and organization aggregates are static: they are computed once
@@ -198,7 +219,8 @@ def start_live_scorecard(spark: SparkSession, envelopes: DataFrame, root: str, f
     writer = (running_counts(envelopes, city).writeStream.outputMode("update")
               .option("checkpointLocation", f"{folder}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.foreachBatch(apply).start()
+    with _state_partitions(spark, state_partitions):
+        return writer.foreachBatch(apply).start()
 
 
 def live_scorecard_stream(spark: SparkSession, root: str) -> DataFrame:
