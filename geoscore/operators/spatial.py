@@ -25,6 +25,7 @@ shuffles on the cell key and adaptive execution splits skewed cells.
 from __future__ import annotations
 
 import math
+from collections import OrderedDict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,40 +46,54 @@ def polygon_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataF
     ``_cands`` is an array of ``struct<feature_index, area_name, xmin, xmax,
     ymin, ymax, edges>``, one per polygon part that may contain a point of the
     cell, ordered by ``feature_index`` descending so the first hit wins.
+
+    Each edge is exploded once into the grid rows its latitude span touches
+    and, within a row, into the cells from the part's west side up to the
+    edge's east end: exactly the cells whose points' rightward rays can meet
+    it. The work is linear in the size of the index, however many vertices a
+    part has.
     """
     cell = float(cell_deg)
     eps = cell * 1e-6
     spark = areas.sparkSession
-    # Spread the parts over the cluster before the per-cell work; an explicit
-    # count keeps adaptive execution from folding the small shuffle into one task.
     parts = (with_parts(areas)
-             .select("feature_index", "area_name", F.explode("parts").alias("rings"))
-             .repartition(spark.sparkContext.defaultParallelism)
-             .select("feature_index", "area_name", part_edges(F.col("rings")).alias("edges")))
-    xmin, xmax, ymin, ymax = edges_bbox(F.col("edges"))
-    parts = parts.select("feature_index", "area_name", "edges", xmin.alias("xmin"), xmax.alias("xmax"),
-                         ymin.alias("ymin"), ymax.alias("ymax"))
-    # Cut each part into rows first, keeping the edges whose latitude span
-    # touches the row, then each row into cells, keeping the edges that reach
-    # the cell's west side: two cheap passes instead of all edges per cell.
-    y0 = F.col("_gy") * cell - eps
-    y1 = (F.col("_gy") + 1) * cell + eps
-    row_band = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= y0) & (F.least(e["y1"], e["y2"]) <= y1))
-    rows = (parts
-            .withColumn("_gy", F.explode(F.sequence(F.floor(F.col("ymin") / cell), F.floor(F.col("ymax") / cell))))
-            .withColumn("edges", row_band))
-    x0 = F.col("_gx") * cell - eps
-    cells = (rows
-             .withColumn("_gx", F.explode(F.sequence(F.floor(F.col("xmin") / cell), F.floor(F.col("xmax") / cell))))
-             .withColumn("edges", F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= x0)))
-    # collect_list skips the nulls of parts left without edges in the cell
-    cand = F.when(F.size("edges") > 0, F.struct("feature_index", "area_name", "xmin", "xmax", "ymin", "ymax", "edges"))
-    cells = (cells.groupBy("_gx", "_gy")
-             .agg(F.collect_list(cand).alias("_cands")))
-    latest_first = F.array_sort("_cands", lambda a, b: (F.when(a["feature_index"] > b["feature_index"], -1)
-                                                        .when(a["feature_index"] < b["feature_index"], 1)
-                                                        .otherwise(0)))
-    return cells.where(F.size("_cands") > 0).select("_gx", "_gy", latest_first.alias("_cands"))
+             .select("feature_index", "area_name", F.posexplode("parts").alias("part_no", "rings"))
+             .repartition(spark.sparkContext.defaultParallelism))
+    # the part's box, from all its positions (one pass per part)
+    positions = F.flatten("rings")
+    xs = F.transform(positions, lambda p: p[0])
+    ys = F.transform(positions, lambda p: p[1])
+    parts = parts.select("feature_index", "area_name", "part_no", "rings",
+                         F.array_min(xs).alias("xmin"), F.array_max(xs).alias("xmax"),
+                         F.array_min(ys).alias("ymin"), F.array_max(ys).alias("ymax"))
+    rings = parts.select("feature_index", "area_name", "part_no", "xmin", "xmax", "ymin", "ymax",
+                         F.explode("rings").alias("ring"))
+    n = F.size("ring")
+    closed = (F.when((n >= 2) & (F.col("ring")[0] != F.col("ring")[n - 1]),
+                     F.concat(F.col("ring"), F.array(F.col("ring")[0])))
+              .otherwise(F.col("ring")))
+    rings = rings.withColumn("ring", closed).where(F.size("ring") >= 2)
+    m = F.size("ring")
+    pairs = F.arrays_zip(F.slice("ring", 1, m - 1).alias("a"), F.slice("ring", 2, m - 1).alias("b"))
+    e = (rings.select("feature_index", "area_name", "part_no", "xmin", "xmax", "ymin", "ymax",
+                      F.explode(pairs).alias("e"))
+         .select("feature_index", "area_name", "part_no", "xmin", "xmax", "ymin", "ymax",
+                 F.col("e.a")[0].alias("x1"), F.col("e.a")[1].alias("y1"),
+                 F.col("e.b")[0].alias("x2"), F.col("e.b")[1].alias("y2")))
+    row_lo = F.greatest(F.floor((F.least("y1", "y2") - eps) / cell), F.floor(F.col("ymin") / cell))
+    row_hi = F.least(F.floor((F.greatest("y1", "y2") + eps) / cell), F.floor(F.col("ymax") / cell))
+    col_lo = F.floor(F.col("xmin") / cell)
+    col_hi = F.least(F.floor((F.greatest("x1", "x2") + eps) / cell), F.floor(F.col("xmax") / cell))
+    e = (e.where(row_lo <= row_hi)
+         .withColumn("_gy", F.explode(F.sequence(row_lo, row_hi)))
+         .withColumn("_gx", F.explode(F.sequence(col_lo, col_hi))))
+    per_part = (e.groupBy("_gx", "_gy", "feature_index", "part_no")
+                .agg(F.first("area_name").alias("area_name"), F.first("xmin").alias("xmin"),
+                     F.first("xmax").alias("xmax"), F.first("ymin").alias("ymin"), F.first("ymax").alias("ymax"),
+                     F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")))
+    cand = F.struct("feature_index", "area_name", "xmin", "xmax", "ymin", "ymax", "edges")
+    return (per_part.groupBy("_gx", "_gy")
+            .agg(F.sort_array(F.collect_list(cand), asc=False).alias("_cands")))
 
 
 def _index_row_bytes() -> Column:
@@ -88,8 +103,11 @@ def _index_row_bytes() -> Column:
 
 # Prepared indexes by session, area plan, cell size and limit. Handing every
 # join of a query the same index object gives the joins one identical
-# subplan, so Spark builds and broadcasts the index once and reuses it.
-_prepared: dict[tuple[int, int, float, int], DataFrame] = {}
+# subplan, so Spark builds and broadcasts the index once and reuses it. The
+# oldest entries are dropped beyond a few, so long-running streams (a session
+# per micro-batch) do not accumulate them.
+_prepared: OrderedDict[tuple[int, int, float, int], DataFrame] = OrderedDict()
+_PREPARED_KEEP = 16
 
 
 def prepared_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
@@ -98,6 +116,8 @@ def prepared_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
     key = (id(areas.sparkSession), areas.semanticHash(), float(cell_deg), int(broadcast_limit))
     if key not in _prepared:
         _prepared[key] = maybe_broadcast(polygon_index(areas, cell_deg), _index_row_bytes(), broadcast_limit)
+        while len(_prepared) > _PREPARED_KEEP:
+            _prepared.popitem(last=False)
     return _prepared[key]
 
 
