@@ -166,3 +166,39 @@ def test_approximate_members_within_bound(spark):
     assert set(approx) == set(exact)
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.05 * max(v, 1)
+
+
+def test_flatten_all_fields(spark, odd_records):
+    paths = {"group_name": ("group", "group_name"), "group_country": ("group", "group_country"),
+             "group_state": ("group", "group_state"), "group_city": ("group", "group_city"),
+             "group_lat": ("group", "group_lat"), "group_lon": ("group", "group_lon"),
+             "group_id": ("group", "group_id"), "member_name": ("member", "member_name"),
+             "response": ("response",), "guests": ("guests",), "venue_name": ("venue", "venue_name"),
+             "lon": ("venue", "lon"), "lat": ("venue", "lat"), "venue_id": ("venue", "venue_id"),
+             "visibility": ("visibility",), "member_id": ("member", "member_id"), "photo": ("member", "photo"),
+             "event_name": ("event", "event_name"), "event_id": ("event", "event_id"), "time": ("event", "time"),
+             "event_url": ("event", "event_url")}
+
+    def get(msg, path):
+        v = msg
+        for p in path:
+            v = v.get(p) if isinstance(v, dict) else None
+        return _text(v)
+
+    want = {(r["partition"], r["offset"]): tuple(get(r["msg"], p) for p in paths.values()) for r in odd_records}
+    got = {(r["partition"], r["offset"]): tuple(r[c] for c in paths)
+           for r in rsvp.rsvp_flatten(spark, data_dir("odd")).collect()}
+    assert got == want
+
+
+def test_publish_keeps_exactly_the_valid_objects(spark, odd_records):
+    want = set()
+    for r in odd_records:
+        try:
+            if isinstance(json.loads(r["raw"].decode("utf-8")), dict):
+                want.add((r["partition"], r["offset"]))
+        except (AttributeError, UnicodeDecodeError, ValueError):
+            pass
+    got = rsvp.rsvp_publish(spark, data_dir("odd")).collect()
+    assert {(r["partition"], r["offset"]) for r in got} == want
+    assert all(isinstance(json.loads(r["message"]), dict) for r in got)
