@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 # array of parts, each an array of rings, each an array of [lon, lat] positions
 PARTS_TYPE = "array<array<array<array<double>>>>"
-EDGE_FIELDS = ("x1", "y1", "x2", "y2")
 
 # Mean Earth radius in metres used by the business-search distance rule.
 EARTH_RADIUS_M = 6371008.8
@@ -57,19 +56,6 @@ def ring_edges(ring: Column) -> Column:
     return F.when(unclosed, F.concat(with_inner, closing)).otherwise(with_inner)
 
 
-def part_edges(rings: Column) -> Column:
-    """All edges of a part: outer ring and holes together."""
-    return F.flatten(F.transform(rings, ring_edges))
-
-
-def edges_bbox(edges: Column) -> tuple[Column, Column, Column, Column]:
-    xmin = F.array_min(F.transform(edges, lambda e: F.least(e["x1"], e["x2"])))
-    xmax = F.array_max(F.transform(edges, lambda e: F.greatest(e["x1"], e["x2"])))
-    ymin = F.array_min(F.transform(edges, lambda e: F.least(e["y1"], e["y2"])))
-    ymax = F.array_max(F.transform(edges, lambda e: F.greatest(e["y1"], e["y2"])))
-    return xmin, xmax, ymin, ymax
-
-
 def _cross(e, lon: Column, lat: Column) -> Column:
     # z of (edge vector) x (point - edge start): 0 on the edge's line,
     # positive when the point is left of the edge.

@@ -30,7 +30,7 @@ from collections import OrderedDict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoscore.functions.geometry import EARTH_RADIUS_M, edges_bbox, haversine_m, part_edges, strictly_inside
+from geoscore.functions.geometry import EARTH_RADIUS_M, haversine_m, strictly_inside
 from geoscore.operators.joins import DEFAULT_BROADCAST_LIMIT, maybe_broadcast
 from geoscore.sources.areas import with_parts
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geoscore.operators.conform import (BUSINESS_RULES, CHANGELOG_RULES, SCORECARD_RULES, conform,
                                         split_valid)
-from geoscore.plans import businesses, incubators, rsvp, scorecard, search
+from geoscore.plans import businesses, catalog, incubators, rsvp, scorecard, search
 from geoscore.sources.tables import read_table
 from geoscore.streaming.sinks import write_snapshot
 
@@ -59,3 +59,9 @@ def write_feature_lines(features: DataFrame, path: str, column: str = "feature")
 
 def publish_map_layer(spark: SparkSession, root: str, out: str, metric: str = "avg_rating") -> None:
     write_feature_lines(scorecard.map_layer_export(spark, root, metric), out)
+
+
+def publish_catalog(spark: SparkSession, root: str, out: str) -> None:
+    """Replace the loaded neighbourhood records; failed catalog calls go to ``out``_rejects."""
+    write_snapshot(catalog.neighbourhood_catalog_load(spark, root), out)
+    write_snapshot(catalog.catalog_rejects(spark, root), out + "_rejects")

@@ -160,7 +160,3 @@ def publishable(value: Column) -> Column:
     raw = value.cast("string")
     return (value.isNotNull() & F.is_valid_utf8(raw) & F.try_parse_json(raw).isNotNull()
             & raw.rlike(r"^[ \t\n\r]*\{"))
-
-
-def position_columns(lon: str, lat: str) -> tuple[Column, Column]:
-    return to_double(F.col(lon)), to_double(F.col(lat))
