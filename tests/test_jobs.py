@@ -250,3 +250,61 @@ def test_hotspots_and_forecast_cover_their_inputs(spark):
     assert all(0 <= r["peak_hour_of_week"] < 168 and r["expected_next_week"] > 0 for r in fc)
     counted = rsvp.rsvp_city_filter(spark, root).where(F.col("response").isNotNull()).count()
     assert sum(r["history_responses"] for r in fc) <= counted
+
+
+def test_search_staleness_and_distinct_estimate(spark):
+    from geoscore.plans import search
+    root = data_dir(FOLDER)
+    hits = search.search_response_unnest(spark, root).collect()
+    exact = defaultdict(set)
+    for h in hits:
+        if h["business_id"] is not None:
+            exact[h["run_id"]].add(h["business_id"])
+    est = {r["run_id"]: r["businesses_estimate"] for r in search.approx_distinct_businesses(spark, root).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - len(v)) <= 0.02 * len(v) for k, v in exact.items())
+    latest = {r["business_id"]: r for r in search.business_hits_tagged(spark, root).collect()}
+    listed = {r["business_id"]: r for r in _table("listings")}
+    got = {r["business_id"]: (r["rating_diff"], r["reviews_diff"], r["stale"])
+           for r in search.search_staleness(spark, root).collect()}
+    want = {}
+    for b, h in latest.items():
+        if b in listed:
+            rd = None if h["rating"] is None or listed[b]["rating"] is None else h["rating"] - listed[b]["rating"]
+            cd = (None if h["review_count"] is None or listed[b]["review_count"] is None
+                  else h["review_count"] - listed[b]["review_count"])
+            want[b] = (rd, cd, bool(rd) or bool(cd))
+    assert got == want
+
+
+def test_centre_mismatch_and_listing_quality(spark, layer):
+    root = data_dir(FOLDER)
+    names = {fi: name for fi, name, _ in layer}
+    lst = {r["business_id"]: r for r in _table("listings")}
+    per = defaultdict(Counter)
+    for h in businesses.nearest_k(spark, root).collect():
+        b = lst[h["business_id"]]
+        a = area_of(layer, b["longitude"], b["latitude"])
+        kind = "inside" if a == names[h["feature_index"]] else "na" if a == "NA" else "elsewhere"
+        per[h["feature_index"]][kind] += 1
+    got = {r["feature_index"]: (r["hits"], r["hits_inside"], r["hits_elsewhere"], r["hits_na"])
+           for r in businesses.centre_area_mismatch(spark, root).collect()}
+    assert got == {f: (sum(c.values()), c["inside"], c["elsewhere"], c["na"]) for f, c in per.items()}
+    shared = Counter((r["latitude"], r["longitude"]) for r in lst.values()
+                     if r["latitude"] is not None and r["longitude"] is not None)
+    want = {}
+    for b, r in lst.items():
+        x, y = r["longitude"], r["latitude"]
+        null_xy = x is None or y is None
+        zero = not null_xy and x == 0 and y == 0
+        reasons = [n for n, ok in (
+            ("null_coordinates", null_xy), ("zero_coordinates", zero),
+            ("outside_areas", not null_xy and not zero and area_of(layer, x, y) == "NA"),
+            ("shared_position", not null_xy and shared[(y, x)] > 1),
+            ("null_review_count", r["review_count"] is None),
+            ("rating_out_of_range", r["rating"] is None or not 1 <= r["rating"] <= 5 or r["rating"] * 2 % 1 != 0))
+            if ok]
+        if reasons:
+            want[b] = reasons
+    got = {r["business_id"]: list(r["reasons"]) for r in businesses.listing_quality(spark, root).collect()}
+    assert got == want

@@ -86,3 +86,17 @@ def test_compaction_is_replay_safe_and_matches_latest(spark, scratch):
     want = rows_of(rsvp.latest_counts(spark, root))
     assert rows_of(done) == want
     assert rows_of(replay) == want
+
+
+def test_hourly_stream_equals_batch(spark):
+    root = data_dir("odd")
+    tagged = rsvp.area_lookup_column(spark, root)
+    rows = (rsvp.flat_rows(spark, root, extra=("mtime",), columns=("group_city", "response"))
+            .where(F.col("group_city") == "Toronto")
+            .join(tagged, ["partition", "offset"])
+            .withColumn("_ms", F.col("mtime").try_cast("double")).where(F.col("_ms").isNotNull()))
+    batch = (rows.groupBy(F.timestamp_seconds(F.floor(F.col("_ms") / 3600000) * 3600).alias("window_start"),
+                          "neighbourhood")
+             .agg(F.count("response").alias("responses"),
+                  F.count(F.when(F.col("response") == "yes", 1)).alias("yes_responses")))
+    assert rows_of(rs.rsvp_windowed_area_counts(spark, root)) == rows_of(batch)
