@@ -308,3 +308,37 @@ def test_centre_mismatch_and_listing_quality(spark, layer):
             want[b] = reasons
     got = {r["business_id"]: list(r["reasons"]) for r in businesses.listing_quality(spark, root).collect()}
     assert got == want
+
+
+def test_catalog_record_maps_keep_text(spark):
+    root = data_dir(FOLDER)
+    chosen = {r["resource_id"] for r in catalog.first_active_resource(spark, root).collect()}
+    pages = {}
+    for r in _table("catalog_responses"):
+        if r["endpoint"] != "datastore_search" or r["http_status"] != 200 or r["resource_id"] not in chosen:
+            continue
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            continue
+        if not isinstance(body, dict) or body.get("success") is not True:
+            continue
+        key = (r["resource_id"], r["page_offset"])
+        if key not in pages or (r["fetched_at"], r["request_id"]) > pages[key][0]:
+            pages[key] = ((r["fetched_at"], r["request_id"]), body)
+
+    def text(v):
+        if v is None:
+            return None
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        if isinstance(v, (int, float)):
+            return repr(v)
+        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+    want = {}
+    for (res, _), (_, body) in pages.items():
+        for rec in (body.get("result") or {}).get("records") or []:
+            want[(res, rec.get("_id"))] = {k: text(v) for k, v in rec.items()}
+    got = {(r["resource_id"], r["record_id"]): dict(r["record"])
+           for r in catalog.neighbourhood_catalog_load(spark, root).collect()}
+    assert got == want
