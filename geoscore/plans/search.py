@@ -19,16 +19,22 @@ def responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_responses", parallel=True)
 
 
-def _parsed() -> Column:
-    return F.try_parse_json(F.col("body"))
+def parsed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses with the body parsed once into ``_v`` (a VARIANT, null when not JSON).
+
+    The parse sits in a generator so that filters on it are not pushed below
+    it and evaluated a second time.
+    """
+    parsed = F.array(F.struct(F.try_parse_json(F.col("body")).alias("_v")))
+    return responses(spark, root).select("*", F.inline(parsed))
 
 
 def _is_object() -> Column:
-    return _parsed().isNotNull() & F.col("body").rlike(r"^[ \t\n\r]*\{")
+    return F.col("_v").isNotNull() & F.col("body").rlike(r"^[ \t\n\r]*\{")
 
 
 def _has_error() -> Column:
-    return F.try_variant_get(_parsed(), "$.error", "variant").isNotNull()
+    return F.try_variant_get(F.col("_v"), "$.error", "variant").isNotNull()
 
 
 def succeeded() -> Column:
@@ -38,7 +44,7 @@ def succeeded() -> Column:
 
 def reject_code() -> Column:
     """Why a call does not count: the service's error code, else a parse or status label."""
-    code = F.coalesce(F.try_variant_get(_parsed(), "$.error.code", "string"), F.lit("error"))
+    code = F.coalesce(F.try_variant_get(F.col("_v"), "$.error.code", "string"), F.lit("error"))
     return (F.when(~_is_object(), F.lit("unparseable"))
             .when(_has_error(), code)
             .when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string"))))
@@ -46,7 +52,7 @@ def reject_code() -> Column:
 
 def search_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Calls that do not count, kept apart with their code."""
-    return (responses(spark, root).where(~succeeded())
+    return (parsed_responses(spark, root).where(~succeeded())
             .select("request_id", "run_id", "feature_index", "attempt", "http_status",
                     reject_code().alias("code")))
 
@@ -56,9 +62,9 @@ UNNEST_COLUMNS = ("request_id", "position", "run_id", "feature_index", "business
 
 
 def _hits(spark: SparkSession, root: str) -> DataFrame:
-    ok = (responses(spark, root).where(succeeded())
+    ok = (parsed_responses(spark, root).where(succeeded())
           .select("request_id", "run_id", "feature_index", "fetched_at",
-                  F.try_variant_get(_parsed(), "$.businesses", "array<variant>").alias("_b")))
+                  F.try_variant_get(F.col("_v"), "$.businesses", "array<variant>").alias("_b")))
     hits = ok.select("request_id", "run_id", "feature_index", "fetched_at",
                      F.posexplode("_b").alias("position", "_e"))
 
@@ -96,7 +102,7 @@ def business_hits_tagged(spark: SparkSession, root: str) -> DataFrame:
 
 def search_retry_outcome(spark: SparkSession, root: str) -> DataFrame:
     """Per search of a centre in a run: attempts, success and the call that succeeded."""
-    calls = responses(spark, root).withColumn("_ok", succeeded())
+    calls = parsed_responses(spark, root).withColumn("_ok", succeeded())
     return (calls.groupBy("run_id", "feature_index")
             .agg(F.count(F.lit(1)).alias("attempts"), F.max("_ok").alias("succeeded"),
                  F.min(F.when(F.col("_ok"), F.struct("attempt", "request_id"))).alias("_s"),
@@ -119,11 +125,16 @@ def search_staleness(spark: SparkSession, root: str) -> DataFrame:
                     stale.alias("stale"))
 
 
-def approx_distinct_businesses(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """Per collection run: distinct businesses returned, estimated with HyperLogLog++."""
+def approx_distinct_businesses(spark: SparkSession, root: str, lg_config_k: int = 16) -> DataFrame:
+    """Per collection run: distinct businesses returned, estimated with an HLL sketch.
+
+    With ``lg_config_k`` 16 the relative standard error is about 0.4%. The
+    sketches are partial aggregates, merged per run after the shuffle.
+    """
     hits = search_response_unnest(spark, root).where(F.col("business_id").isNotNull())
     return (hits.groupBy("run_id")
-            .agg(F.approx_count_distinct("business_id", rsd).cast("double").alias("businesses_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("business_id", lg_config_k)).cast("double")
+                 .alias("businesses_estimate")))
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
