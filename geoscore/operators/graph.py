@@ -1,11 +1,13 @@
-"""Connected components of an edge list, by iterated minimum-label propagation.
+"""Connected components of an edge list, by minimum-label propagation with pointer jumping.
 
-Each vertex starts with its own id as label; every round, each vertex takes
-the smallest label among itself and its neighbours. The loop runs one Spark
-job per round until no label changes, so rounds grow with the graph's
-diameter, not its size. Lineage is cut with ``checkpoint()`` every few rounds
-(into the cluster's checkpoint folder), so long chains never rebuild the
-whole history after a lost executor.
+Each vertex starts with its own id as label. Every round, each vertex takes
+the smallest label among itself and its neighbours, then jumps to the label
+of its label (a label is always a vertex of the same component, whose own
+label is no larger). Jumping lets labels travel doubling distances, so the
+number of rounds grows with the logarithm of the component diameter rather
+than the diameter itself. Each round is one Spark job plus a check; lineage is
+cut with ``checkpoint()`` (into the cluster's checkpoint folder) every few
+rounds, so a lost executor never replays the whole history.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 3
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id", src: str = "src",
@@ -26,18 +28,29 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     e = (e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
          .join(v.withColumnRenamed("id", "a"), "a").join(v.withColumnRenamed("id", "b"), "b").distinct())
-    # materialize the inputs once, so the rounds never recompute what produced them
-    v, e = v.checkpoint(), e.checkpoint()
+    # Rounds work on data as small as the graph: keep it in as many partitions as
+    # the cluster has cores, hashed by vertex id, so the edge-label join needs no
+    # shuffle. The inputs are materialized once, so rounds never recompute them.
+    n = vertices.sparkSession.sparkContext.defaultParallelism
+    v = v.repartition(n, "id").checkpoint()
+    e = e.repartition(n, "a").checkpoint()
     labels = v.select("id", F.col("id").alias("component"))
     for round_no in range(max_rounds):
         offers = (e.join(labels.withColumnRenamed("id", "a"), "a")
-                  .select(F.col("b").alias("id"), "component"))
-        new = (labels.unionByName(offers).groupBy("id").agg(F.min("component").alias("component")))
-        new = new.checkpoint() if (round_no + 1) % CHECKPOINT_EVERY == 0 else new.persist()
-        changed = (new.join(labels.withColumnRenamed("component", "_old"), "id")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
+                  .select(F.col("b").alias("id"), "component", F.lit(None).cast(labels.schema["id"].dataType)
+                          .alias("old")))
+        mine = labels.select("id", "component", F.col("component").alias("old"))
+        step = (mine.unionByName(offers).groupBy("id")
+                .agg(F.min("component").alias("component"), F.max("old").alias("old")))
+        parent = step.select(F.col("id").alias("component"), F.col("component").alias("_up"))
+        jumped = (step.join(parent, "component", "left")
+                  .select("id", F.least("component", F.coalesce("_up", "component")).alias("component"), "old"))
+        jumped = jumped.repartition(n, "id")
+        jumped = jumped.checkpoint() if (round_no + 1) % CHECKPOINT_EVERY == 0 else jumped.persist()
+        # a full count materializes every partition of this round before the last is dropped
+        changed = jumped.where(F.col("component") < F.col("old")).count()
         labels.unpersist()
-        labels = new
+        labels = jumped.select("id", "component")
         if changed == 0:
             break
     return labels
