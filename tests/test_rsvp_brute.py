@@ -202,3 +202,39 @@ def test_publish_keeps_exactly_the_valid_objects(spark, odd_records):
     got = rsvp.rsvp_publish(spark, data_dir("odd")).collect()
     assert {(r["partition"], r["offset"]) for r in got} == want
     assert all(isinstance(json.loads(r["message"]), dict) for r in got)
+
+
+def test_counts_from_newest_versions(spark, odd_records):
+    by_id = defaultdict(list)
+    for r in odd_records:
+        if r["rsvp_id"] is not None:
+            by_id[r["rsvp_id"]].append(r)
+
+    def order(r):
+        m = _num(r["mtime"])
+        return (m is not None, m if m is not None else 0.0, r["ts"], r["partition"], r["offset"])
+    want, keys = Counter(), set()
+    for rs in by_id.values():
+        best = max(rs, key=order)
+        if best["city"] == "Toronto":
+            k = (best["name"], "Toronto", _num(best["lat"]), _num(best["lon"]), best["response"])
+            keys.add(k)
+            want[k] += best["response"] is not None
+    expected = sorted((tuple(_round(x) for x in (*k, want[k])) for k in keys), key=repr)
+    assert rows_of(rsvp.rsvp_counts_deduped(spark, data_dir("odd"))) == expected
+
+
+def test_yes_share_adds_up_per_area(spark):
+    root = data_dir("odd")
+    counts = rsvp.rsvp_counts(spark, root)
+    from geoscore.operators.spatial import tag_points
+    from geoscore.sources.areas import read_areas
+    tagged = tag_points(counts, read_areas(spark, root), "group_lon", "group_lat").collect()
+    yes, no = Counter(), Counter()
+    for r in tagged:
+        yes[r["neighbourhood"]] += r["response_count"] if r["response"] == "yes" else 0
+        no[r["neighbourhood"]] += r["response_count"] if r["response"] == "no" else 0
+    got = {r["neighbourhood"]: (r["yes_count"], r["no_count"], r["yes_share"])
+           for r in rsvp.area_yes_share(spark, root).collect()}
+    assert got == {a: (yes[a], no[a], yes[a] / (yes[a] + no[a]) if yes[a] + no[a] else None)
+                   for a in {r["neighbourhood"] for r in tagged}}
