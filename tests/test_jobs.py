@@ -342,3 +342,32 @@ def test_catalog_record_maps_keep_text(spark):
     got = {(r["resource_id"], r["record_id"]): dict(r["record"])
            for r in catalog.neighbourhood_catalog_load(spark, root).collect()}
     assert got == want
+
+
+def test_rejects_are_exactly_the_calls_that_do_not_count(spark):
+    from geoscore.plans import search
+    root = data_dir(FOLDER)
+    codes = {}
+    for r in _table("search_responses"):
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            body = None
+        if not isinstance(body, dict):
+            codes[r["request_id"]] = "unparseable"
+        elif "error" in body:
+            err = body["error"]
+            codes[r["request_id"]] = (err.get("code") if isinstance(err, dict) and err.get("code") is not None
+                                      else "error")
+        elif r["http_status"] != 200:
+            codes[r["request_id"]] = f"http_{r['http_status']}"
+    assert {r["request_id"]: r["code"] for r in search.search_rejects(spark, root).collect()} == codes
+    failed = set()
+    for r in _table("catalog_responses"):
+        try:
+            ok = json.loads(r["body"]).get("success") is True
+        except (ValueError, AttributeError):
+            ok = False
+        if r["http_status"] != 200 or not ok:
+            failed.add(r["request_id"])
+    assert {r["request_id"] for r in catalog.catalog_rejects(spark, root).collect()} == failed
