@@ -47,7 +47,8 @@ def area_scorecard_six_bins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_scorecard_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """The scorecard with the source's defects: summed cumulative counts, repeated hits, lost names."""
+    """A scorecard variant that sums every cumulative count, counts a business once per search hit and
+    merges on the business side only, reproducing figures computed that way."""
     b = businesses.area_businesses_as_written(spark, root)
     r = rsvp.response_totals_as_written(spark, root)
     i = incubators.area_incubators(spark, root)
