@@ -172,6 +172,7 @@ def test_counting_and_city_filter(spark):
 
 
 def test_radius_and_ties(spark):
+    # made-up centre and business positions for the test
     centre = spark.createDataFrame([(1, -79.4, 43.7)], "feature_index bigint, longitude double, latitude double")
     pts = spark.createDataFrame([("near", -79.4, 43.7 + 0.0179), ("far", -79.4, 43.7 + 0.0180),
                                  ("id7", -79.39, 43.7), ("id3", -79.39, 43.7), ("nul", None, 43.7)],
@@ -198,6 +199,7 @@ def test_radius_equals_filtered_pairs(spark):
 
 
 def test_geocode_keeps_unmatched_and_repeats(spark):
+    # made-up addresses and positions for the test
     gaz = spark.createDataFrame([("1 Main St, Toronto, Canada", 43.7, -79.4, 2),
                                  ("1  MAIN st, toronto, canada ", 43.6, -79.5, 1),
                                  ("1 Main St, Toronto, Canada", None, -79.3, 0),
