@@ -106,19 +106,22 @@ def _index_row_bytes() -> Column:
 # subplan, so Spark builds and broadcasts the index once and reuses it. The
 # oldest entries are dropped beyond a few, so long-running streams (a session
 # per micro-batch) do not accumulate them.
-_prepared: OrderedDict[tuple[int, int, float, int], DataFrame] = OrderedDict()
+_prepared: OrderedDict[tuple[int, int, float, int], tuple[object, DataFrame]] = OrderedDict()
 _PREPARED_KEEP = 16
 
 
 def prepared_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
                    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """``polygon_index`` marked for broadcast when its measured size allows."""
-    key = (id(areas.sparkSession), areas.semanticHash(), float(cell_deg), int(broadcast_limit))
-    if key not in _prepared:
-        _prepared[key] = maybe_broadcast(polygon_index(areas, cell_deg), _index_row_bytes(), broadcast_limit)
+    session = areas.sparkSession
+    key = (id(session), areas.semanticHash(), float(cell_deg), int(broadcast_limit))
+    # the entry keeps its session alive, so its id cannot be reused by another session
+    if key not in _prepared or _prepared[key][0] is not session:
+        _prepared[key] = (session, maybe_broadcast(polygon_index(areas, cell_deg), _index_row_bytes(),
+                                                   broadcast_limit))
         while len(_prepared) > _PREPARED_KEEP:
             _prepared.popitem(last=False)
-    return _prepared[key]
+    return _prepared[key][1]
 
 
 def tag_points(points: DataFrame, areas: DataFrame, lon: str | Column, lat: str | Column,
