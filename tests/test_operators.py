@@ -211,3 +211,15 @@ def test_geocode_keeps_unmatched_and_repeats(spark):
                                  "organization string, street_address string")
     got = sorted((r["organization"], r["latitude"]) for r in geocode(rows, gaz).collect())
     assert got == [("a", 43.6), ("a", 43.6), ("b", None), ("c", None)]
+
+
+def test_hot_cell_takes_the_shuffle_path_whole(spark):
+    areas = lattice_areas(spark)
+    # a third of the rows sit on one position; the rest spread over the lattice
+    hot = [(i, lon(75), lat(75)) for i in range(1000)]
+    spread_rows = [(1000 + i, lon(i * 7 % 410), lat(i * 13 % 160)) for i in range(2000)]
+    pts = spark.createDataFrame(hot + spread_rows, "id int, lon double, lat double").repartition(8)
+    shuffled = {r["id"]: r["neighbourhood"] for r in tag_points(pts, areas, "lon", "lat", broadcast_limit=0).collect()}
+    broadcast = {r["id"]: r["neighbourhood"] for r in tag_points(pts, areas, "lon", "lat").collect()}
+    assert len(shuffled) == 3000 and shuffled == broadcast
+    assert sum(v == "OVERLAP (004)" for v in shuffled.values()) >= 1000
