@@ -27,6 +27,7 @@ from __future__ import annotations
 import math
 from collections import OrderedDict
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -141,16 +142,28 @@ def tag_points(points: DataFrame, areas: DataFrame, lon: str | Column, lat: str
     pts = (points.withColumn("_plon", lon_c).withColumn("_plat", lat_c)
            .withColumn("_gx", F.floor(F.col("_plon") / cell))
            .withColumn("_gy", F.floor(F.col("_plat") / cell)))
-    plon, plat = F.col("_plon"), F.col("_plat")
-    hits = F.filter("_cands", lambda c: (plon > c["xmin"]) & (plon < c["xmax"])
-                    & (plat > c["ymin"]) & (plat < c["ymax"])
-                    & strictly_inside(c["edges"], plon, plat))
-    name = F.coalesce(F.get(hits, 0)["area_name"], F.lit(OUTSIDE))
     return (pts.join(index, on=["_gx", "_gy"], how="left")
-            .withColumn(out, name)
+            .withColumn(out, _containing_name())
             .drop("_gx", "_gy", "_cands", "_plon", "_plat"))
 
 
+# The containment expression refers to columns by name only, so one instance
+# serves every join; building it takes hundreds of calls into the JVM.
+_containment: dict[int, Column] = {}
+
+
+def _containing_name() -> Column:
+    """Name of the first candidate part strictly containing (_plon, _plat), else 'NA'."""
+    key = id(SparkContext._gateway)
+    if key not in _containment:
+        plon, plat = F.col("_plon"), F.col("_plat")
+        hits = F.filter("_cands", lambda c: (plon > c["xmin"]) & (plon < c["xmax"])
+                        & (plat > c["ymin"]) & (plat < c["ymax"])
+                        & strictly_inside(c["edges"], plon, plat))
+        _containment[key] = F.coalesce(F.get(hits, 0)["area_name"], F.lit(OUTSIDE))
+    return _containment[key]
+
+
 # --------------------------------------------------------------------------- radius search
 
 def _lat_span_deg(radius_m: float) -> float:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoscore.sources.schemas import TABLE_SCHEMAS
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -28,6 +30,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str, parallel: bool = False) -> DataFrame:
-    """The table's Parquet scan; ``parallel`` spreads a scan of few splits (for per-row heavy work)."""
-    df = spark.read.parquet(table_path(root, name))
+    """The table's Parquet scan; ``parallel`` spreads a scan of few splits (for per-row heavy work).
+
+    Known tables are read with their declared schema; others infer it.
+    """
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
+    df = reader.parquet(table_path(root, name))
     return spread(df) if parallel else df
