@@ -139,12 +139,12 @@ def tag_points(points: DataFrame, areas: DataFrame, lon: str | Column, lat: str
     if index is None:
         index = prepared_index(areas, cell_deg, broadcast_limit)
     cell = float(cell_deg)
-    pts = (points.withColumn("_plon", lon_c).withColumn("_plat", lat_c)
-           .withColumn("_gx", F.floor(F.col("_plon") / cell))
-           .withColumn("_gy", F.floor(F.col("_plat") / cell)))
+    # one projection and one join: every DataFrame call is an analysis pass on the driver
+    pts = points.select("*", lon_c.alias("_plon"), lat_c.alias("_plat"),
+                        F.floor(lon_c / cell).alias("_gx"), F.floor(lat_c / cell).alias("_gy"))
+    keep = [F.col(f"`{c}`") for c in points.columns if c != out]
     return (pts.join(index, on=["_gx", "_gy"], how="left")
-            .withColumn(out, _containing_name())
-            .drop("_gx", "_gy", "_cands", "_plon", "_plat"))
+            .select(*keep, _containing_name().alias(out)))
 
 
 # The containment expression refers to columns by name only, so one instance
