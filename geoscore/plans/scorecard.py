@@ -204,3 +204,46 @@ FROM bz_tagged
 UNION ALL SELECT 'organization', count(*), count(*) FILTER (WHERE neighbourhood = 'NA') FROM org_tagged
 UNION ALL SELECT 'rsvp_key', count(*), count(*) FILTER (WHERE neighbourhood = 'NA') FROM cl_tagged
 """
+
+_ORG_AND_COUNTS_CTE = (ORGANIZATIONS_CTE + "," + tag_cte("org_tagged", "org_located", "longitude", "latitude") + ","
+                       + LATEST_COUNTS_CTE + "," + tag_cte("cl_tagged", "cl_latest", "group_lon", "group_lat") + """,
+r AS (SELECT neighbourhood, CAST(sum(response_count) AS BIGINT) AS sum_responses FROM cl_tagged GROUP BY neighbourhood),
+i AS (SELECT neighbourhood, count(organization) AS incubator_count FROM org_tagged GROUP BY neighbourhood),""")
+
+AREA_SCORECARD_FROM_SEARCH_SQL = ("WITH " + AREA_EDGES_CTE + "," + search.SEARCH_HITS_CTE + """,
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY fetched_at DESC, request_id DESC, position)
+             AS rn FROM hits WHERE business_id IS NOT NULL) WHERE rn = 1),"""
+                                  + tag_cte("hit_tagged", "latest", "longitude", "latitude") + ","
+                                  + _ORG_AND_COUNTS_CTE + """
+b AS (SELECT neighbourhood, avg(rating) AS avg_rating, CAST(sum(review_count) AS BIGINT) AS sum_reviews
+      FROM hit_tagged GROUP BY neighbourhood),""" + score_select("b", "r", "i"))
+
+_AS_WRITTEN_CTE = ("WITH " + AREA_EDGES_CTE + "," + BUSINESS_HITS_CTE + ","
+                   + tag_cte("bz_hit_tagged", "bz_hits", "longitude", "latitude") + ","
+                   + ORGANIZATIONS_CTE + "," + tag_cte("org_tagged", "org_located", "longitude", "latitude") + ","
+                   + tag_cte("all_tagged", "rsvp_changelog", "group_lon", "group_lat") + """,
+b AS (SELECT neighbourhood, avg(rating) AS avg_rating, CAST(sum(review_count) AS BIGINT) AS sum_reviews
+      FROM bz_hit_tagged GROUP BY neighbourhood),
+r AS (SELECT neighbourhood, CAST(sum(response_count) AS BIGINT) AS sum_responses FROM all_tagged
+      GROUP BY neighbourhood),
+i AS (SELECT neighbourhood, count(organization) AS incubator_count FROM org_tagged GROUP BY neighbourhood),
+merged AS (
+  SELECT b.neighbourhood, b.avg_rating, b.sum_reviews, r.sum_responses, i.incubator_count
+  FROM b FULL JOIN r ON b.neighbourhood = r.neighbourhood FULL JOIN i ON b.neighbourhood = i.neighbourhood)
+""")
+
+AREA_SCORECARD_AS_WRITTEN_SQL = _AS_WRITTEN_CTE + """
+SELECT neighbourhood, least(coalesce(sum_responses, 0), 50) AS sum_responses, coalesce(avg_rating, 0) AS avg_rating,
+       coalesce(sum_reviews, 0) AS sum_reviews, coalesce(incubator_count, 0) AS incubator_count,
+       least(coalesce(sum_responses, 0), 50) * coalesce(avg_rating, 0) * coalesce(incubator_count, 0)
+         * least(5, greatest(1, CAST(ceil(coalesce(sum_reviews, 0) / 1000) AS BIGINT))) AS combined
+FROM merged
+"""
+
+MERGE_METRICS_AS_WRITTEN_SQL = (_SOURCES_CTE + """
+merged AS (
+  SELECT b.neighbourhood, b.avg_rating, b.sum_reviews, r.sum_responses, i.incubator_count
+  FROM b FULL JOIN r ON b.neighbourhood = r.neighbourhood FULL JOIN i ON b.neighbourhood = i.neighbourhood)
+SELECT * FROM merged""")

@@ -139,7 +139,7 @@ def approx_distinct_businesses(spark: SparkSession, root: str, lg_config_k: int
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
-_SEARCH_OK_CTE = """
+SEARCH_HITS_CTE = """
 ok AS (
   SELECT request_id, run_id, feature_index, fetched_at, body FROM search_responses
   WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
@@ -163,7 +163,7 @@ hits AS (
   FROM el)
 """
 
-SEARCH_RESPONSE_UNNEST_SQL = ("WITH " + _SEARCH_OK_CTE + """
+SEARCH_RESPONSE_UNNEST_SQL = ("WITH " + SEARCH_HITS_CTE + """
 SELECT request_id, position, run_id, feature_index, business_id, name, rating, review_count, latitude, longitude,
        distance_m FROM hits""")
 
@@ -178,7 +178,7 @@ SELECT run_id, feature_index, count(*) AS attempts, bool_or(ok) AS succeeded,
 FROM calls GROUP BY run_id, feature_index
 """
 
-BUSINESS_HITS_TAGGED_SQL = ("WITH " + AREA_EDGES_CTE + "," + _SEARCH_OK_CTE + """,
+BUSINESS_HITS_TAGGED_SQL = ("WITH " + AREA_EDGES_CTE + "," + SEARCH_HITS_CTE + """,
 latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY fetched_at DESC, request_id DESC, position)

@@ -39,6 +39,9 @@ CASES = {
     "catalog_records": (catalog.catalog_records, catalog.CATALOG_RECORDS_SQL),
     "area_adjacency": (areas.area_adjacency, areas.AREA_ADJACENCY_SQL),
     "area_centres": (areas.area_centres, areas.AREA_CENTRES_SQL),
+    "area_scorecard_from_search": (scorecard.area_scorecard_from_search, scorecard.AREA_SCORECARD_FROM_SEARCH_SQL),
+    "area_scorecard_as_written": (scorecard.area_scorecard_as_written, scorecard.AREA_SCORECARD_AS_WRITTEN_SQL),
+    "merge_metrics_as_written": (scorecard.merge_metrics_as_written, scorecard.MERGE_METRICS_AS_WRITTEN_SQL),
 }
 
 
