@@ -188,3 +188,38 @@ AREA_BUSINESSES_AS_WRITTEN_SQL = ("WITH " + AREA_EDGES_CTE + "," + BUSINESS_HITS
                                   + tag_cte("bz_hit_tagged", "bz_hits", "longitude", "latitude") + """
 SELECT neighbourhood, count(*) AS hits, avg(rating) AS avg_rating, CAST(sum(review_count) AS BIGINT) AS sum_reviews
 FROM bz_hit_tagged GROUP BY neighbourhood""")
+
+RATING_SHRINKAGE_SQL = ("WITH " + AREA_EDGES_CTE + "," + BUSINESS_HITS_CTE + ","
+                        + tag_cte("bz_tagged", "bz_found", "longitude", "latitude") + """,
+city AS (SELECT avg(rating) AS c FROM bz_tagged)
+SELECT neighbourhood, count(*) AS n, avg(rating) AS avg_rating,
+       (sum(rating) + 10 * any_value(city.c)) / (count(*) + 10) AS shrunk_rating
+FROM bz_tagged CROSS JOIN city GROUP BY neighbourhood""")
+
+CENTRE_AREA_MISMATCH_SQL = ("WITH " + AREA_EDGES_CTE + "," + BUSINESS_HITS_CTE + ","
+                            + tag_cte("bz_hit_tagged", "bz_hits", "longitude", "latitude") + """
+SELECT h.feature_index, count(*) AS hits,
+       count(*) FILTER (WHERE h.neighbourhood = a.area_name) AS hits_inside,
+       count(*) FILTER (WHERE h.neighbourhood <> a.area_name AND h.neighbourhood <> 'NA') AS hits_elsewhere,
+       count(*) FILTER (WHERE h.neighbourhood = 'NA' AND h.neighbourhood <> a.area_name) AS hits_na
+FROM bz_hit_tagged h JOIN areas a USING (feature_index)
+GROUP BY h.feature_index""")
+
+LISTING_QUALITY_SQL = ("WITH " + AREA_EDGES_CTE + ","
+                       + tag_cte("lt", "(SELECT business_id, longitude, latitude, review_count, rating FROM listings)",
+                                 "longitude", "latitude") + """,
+shared AS (
+  SELECT latitude, longitude FROM listings WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY latitude, longitude HAVING count(*) > 1),
+flagged AS (
+  SELECT business_id, list_filter([
+    CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'null_coordinates' END,
+    CASE WHEN latitude = 0 AND longitude = 0 THEN 'zero_coordinates' END,
+    CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
+              AND neighbourhood = 'NA' THEN 'outside_areas' END,
+    CASE WHEN (latitude, longitude) IN (SELECT (latitude, longitude) FROM shared) THEN 'shared_position' END,
+    CASE WHEN review_count IS NULL THEN 'null_review_count' END,
+    CASE WHEN rating IS NULL OR rating < 1 OR rating > 5 OR floor(rating * 2) <> rating * 2
+         THEN 'rating_out_of_range' END], lambda x: x IS NOT NULL) AS reasons
+  FROM lt)
+SELECT business_id, reasons FROM flagged WHERE len(reasons) > 0""")

@@ -65,3 +65,21 @@ def publish_catalog(spark: SparkSession, root: str, out: str) -> None:
     """Replace the loaded neighbourhood records; failed catalog calls go to ``out``_rejects."""
     write_snapshot(catalog.neighbourhood_catalog_load(spark, root), out)
     write_snapshot(catalog.catalog_rejects(spark, root), out + "_rejects")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+CONFORM_CHANGELOG_SQL = """
+SELECT *, list_filter([
+  CASE WHEN length(group_name) > 1000 THEN 'group_name:too_long' END,
+  CASE WHEN length(group_city) > 100 THEN 'group_city:too_long' END,
+  CASE WHEN length(response) > 10 THEN 'response:too_long' END,
+  CASE WHEN group_lat IS NULL THEN 'group_lat:null' END,
+  CASE WHEN group_lon IS NULL THEN 'group_lon:null' END,
+  CASE WHEN response_count IS NULL THEN 'response_count:null' END,
+  CASE WHEN response_count < -2147483648 OR response_count > 2147483647 THEN 'response_count:out_of_range' END,
+  CASE WHEN batch_id IS NULL THEN 'batch_id:null' END,
+  CASE WHEN batch_id < -2147483648 OR batch_id > 2147483647 THEN 'batch_id:out_of_range' END],
+  lambda x: x IS NOT NULL) AS violations
+FROM rsvp_changelog
+"""

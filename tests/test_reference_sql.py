@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duck, duck_rows, rows_of
-from geoscore.plans import areas, businesses, catalog, incubators, rsvp, scorecard, search
+from geoscore.plans import areas, businesses, catalog, incubators, publish, rsvp, scorecard, search
 
 CASES = {
     "point_in_polygon": (businesses.point_in_polygon, businesses.POINT_IN_POLYGON_SQL),
@@ -42,6 +42,10 @@ CASES = {
     "area_scorecard_from_search": (scorecard.area_scorecard_from_search, scorecard.AREA_SCORECARD_FROM_SEARCH_SQL),
     "area_scorecard_as_written": (scorecard.area_scorecard_as_written, scorecard.AREA_SCORECARD_AS_WRITTEN_SQL),
     "merge_metrics_as_written": (scorecard.merge_metrics_as_written, scorecard.MERGE_METRICS_AS_WRITTEN_SQL),
+    "rating_shrinkage": (businesses.rating_shrinkage, businesses.RATING_SHRINKAGE_SQL),
+    "centre_area_mismatch": (businesses.centre_area_mismatch, businesses.CENTRE_AREA_MISMATCH_SQL),
+    "listing_quality": (businesses.listing_quality, businesses.LISTING_QUALITY_SQL),
+    "conform_changelog": (publish.conform_changelog, publish.CONFORM_CHANGELOG_SQL),
 }
 
 
