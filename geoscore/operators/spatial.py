@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import math
 from collections import OrderedDict
+from typing import NamedTuple
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
@@ -35,8 +36,11 @@ from geoscore.functions.geometry import EARTH_RADIUS_M, haversine_m, strictly_in
 from geoscore.operators.joins import DEFAULT_BROADCAST_LIMIT, maybe_broadcast
 from geoscore.sources.areas import with_parts
 
-# Grid cell side in degrees for the polygon index (about 550 m of latitude).
+# Smallest grid cell side in degrees for the polygon index (about 550 m of
+# latitude), and the most cells along the widest part: a layer of very large
+# polygons gets coarser cells instead of millions of cells per part.
 DEFAULT_CELL_DEG = 0.005
+MAX_CELLS_PER_SIDE = 128
 # The value for a point that no feature contains.
 OUTSIDE = "NA"
 
@@ -102,32 +106,63 @@ def _index_row_bytes() -> Column:
     return F.aggregate(per_cand, F.lit(0), lambda a, b: a + b) + 32
 
 
+class PolygonIndex(NamedTuple):
+    """A prepared cell table and the cell size it was cut with."""
+    table: DataFrame
+    cell: float
+
+
+_cell_sizes: dict[tuple[int, float, int], float] = {}
+
+
+def index_cell_size(areas: DataFrame, min_cell: float = DEFAULT_CELL_DEG,
+                    cells_per_side: int = MAX_CELLS_PER_SIDE) -> float:
+    """Cell side for a layer: ``min_cell``, or coarser so the widest part spans at most ``cells_per_side``.
+
+    One small aggregate over the layer, measured once per distinct plan.
+    """
+    key = (areas.semanticHash(), float(min_cell), int(cells_per_side))
+    if key not in _cell_sizes:
+        pos = F.flatten(F.col("rings"))
+        xs = F.transform(pos, lambda p: p[0])
+        ys = F.transform(pos, lambda p: p[1])
+        span = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
+        widest = (with_parts(areas).select(F.explode("parts").alias("rings"))
+                  .agg(F.max(span).alias("w")).first()["w"])
+        _cell_sizes[key] = max(float(min_cell), float(widest or 0.0) / cells_per_side)
+    return _cell_sizes[key]
+
+
 # Prepared indexes by session, area plan, cell size and limit. Handing every
 # join of a query the same index object gives the joins one identical
 # subplan, so Spark builds and broadcasts the index once and reuses it. The
 # oldest entries are dropped beyond a few, so long-running streams (a session
 # per micro-batch) do not accumulate them.
-_prepared: OrderedDict[tuple[int, int, float, int], tuple[object, DataFrame]] = OrderedDict()
+_prepared: OrderedDict[tuple[int, int, float, int], tuple[object, PolygonIndex]] = OrderedDict()
 _PREPARED_KEEP = 16
 
 
-def prepared_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
-                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """``polygon_index`` marked for broadcast when its measured size allows."""
+def prepared_index(areas: DataFrame, cell_deg: float | None = None,
+                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> PolygonIndex:
+    """``polygon_index`` marked for broadcast when its measured size allows.
+
+    Without ``cell_deg`` the cell size follows the layer (``index_cell_size``).
+    """
+    cell = float(cell_deg) if cell_deg else index_cell_size(areas)
     session = areas.sparkSession
-    key = (id(session), areas.semanticHash(), float(cell_deg), int(broadcast_limit))
+    key = (id(session), areas.semanticHash(), cell, int(broadcast_limit))
     # the entry keeps its session alive, so its id cannot be reused by another session
     if key not in _prepared or _prepared[key][0] is not session:
-        _prepared[key] = (session, maybe_broadcast(polygon_index(areas, cell_deg), _index_row_bytes(),
-                                                   broadcast_limit))
+        table = maybe_broadcast(polygon_index(areas, cell), _index_row_bytes(), broadcast_limit)
+        _prepared[key] = (session, PolygonIndex(table, cell))
         while len(_prepared) > _PREPARED_KEEP:
             _prepared.popitem(last=False)
     return _prepared[key][1]
 
 
 def tag_points(points: DataFrame, areas: DataFrame, lon: str | Column, lat: str | Column,
-               out: str = "neighbourhood", cell_deg: float = DEFAULT_CELL_DEG,
-               broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, index: DataFrame | None = None) -> DataFrame:
+               out: str = "neighbourhood", cell_deg: float | None = None,
+               broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, index: PolygonIndex | None = None) -> DataFrame:
     """Add ``out``: the name of the latest feature strictly containing the point.
 
     Points outside every feature, on a boundary, or with a null coordinate get
@@ -138,12 +173,12 @@ def tag_points(points: DataFrame, areas: DataFrame, lon: str | Column, lat: str
     lat_c = (F.col(lat) if isinstance(lat, str) else lat).cast("double")
     if index is None:
         index = prepared_index(areas, cell_deg, broadcast_limit)
-    cell = float(cell_deg)
+    cell = index.cell
     # one projection and one join: every DataFrame call is an analysis pass on the driver
     pts = points.select("*", lon_c.alias("_plon"), lat_c.alias("_plat"),
                         F.floor(lon_c / cell).alias("_gx"), F.floor(lat_c / cell).alias("_gy"))
     keep = [F.col(f"`{c}`") for c in points.columns if c != out]
-    return (pts.join(index, on=["_gx", "_gy"], how="left")
+    return (pts.join(index.table, on=["_gx", "_gy"], how="left")
             .select(*keep, _containing_name().alias(out)))
 
 

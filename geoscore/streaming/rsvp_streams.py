@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geoscore.functions.text import to_double
 from geoscore.operators import counts, metrics
-from geoscore.operators.spatial import prepared_index, tag_points
+from geoscore.operators.spatial import tag_points
 from geoscore.session import shared_dir
 from geoscore.sources import rsvp as src
 from geoscore.sources.areas import read_areas
@@ -89,7 +89,7 @@ def tagged_records(envelopes: DataFrame, areas: DataFrame, city: str = "Toronto"
     """City records tagged with the area of the group position, row by row (no state)."""
     rows = (city_records(envelopes, city, extra=extra)
             .withColumn("_lon", to_double(F.col("group_lon"))).withColumn("_lat", to_double(F.col("group_lat"))))
-    return tag_points(rows, areas, "_lon", "_lat", index=prepared_index(areas)).drop("_lon", "_lat")
+    return tag_points(rows, areas, "_lon", "_lat").drop("_lon", "_lat")
 
 
 def running_area_responses(envelopes: DataFrame, areas: DataFrame, city: str = "Toronto") -> DataFrame:
