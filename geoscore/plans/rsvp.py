@@ -146,19 +146,26 @@ def late_arrivals(spark: SparkSession, root: str, threshold: float = 3600.0) ->
 
 
 def group_directory(spark: SparkSession, root: str) -> DataFrame:
-    """Per group: newest attributes, record count and distinct members."""
+    """Per group: newest attributes, record count and distinct members.
+
+    Two aggregation levels instead of a distinct count: first per (group,
+    member), then per group, so a hot group's records are combined map-side
+    and no row is duplicated for the distinct count.
+    """
     rows = (flat_rows(spark, root, extra=("mtime",),
                       columns=("group_id", "group_name", "group_city", "group_lat", "group_lon", "member_id"))
             .where(F.col("group_id").isNotNull()))
-    newest = F.max(F.struct(_mtime_number().alias("_m"), "broker_time", "partition", "offset",
-                            "group_name", "group_city", "group_lat", "group_lon"))
-    return (rows.groupBy("group_id")
-            .agg(newest.alias("_v"), F.count(F.lit(1)).alias("n_records"),
-                 F.countDistinct("member_id").alias("n_members"))
+    newest = F.struct(_mtime_number().alias("_m"), "broker_time", "partition", "offset",
+                      "group_name", "group_city", "group_lat", "group_lon")
+    per_member = (rows.groupBy("group_id", "member_id")
+                  .agg(F.max(newest).alias("_v"), F.count(F.lit(1)).alias("_n")))
+    return (per_member.groupBy("group_id")
+            .agg(F.max("_v").alias("_v"), F.sum("_n").alias("n_records"), F.count("member_id").alias("n_members"))
             .select("group_id", F.col("_v.group_name").alias("group_name"),
                     F.col("_v.group_city").alias("group_city"),
                     to_double(F.col("_v.group_lat")).alias("group_lat"),
-                    to_double(F.col("_v.group_lon")).alias("group_lon"), "n_records", "n_members"))
+                    to_double(F.col("_v.group_lon")).alias("group_lon"),
+                    F.col("n_records").cast("bigint").alias("n_records"), "n_members"))
 
 
 def heavy_groups_approx(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
@@ -230,10 +237,15 @@ def _member_positions(spark: SparkSession, root: str, city: str) -> DataFrame:
 
 
 def area_member_reach(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
-    """Per area: distinct members responding to groups based there."""
+    """Per area: distinct members responding to groups based there.
+
+    Members are made distinct per position, then per area, and counted
+    (nulls are not members): no distinct-count expansion.
+    """
     per_pos = _member_positions(spark, root, city).select("_lon", "_lat", "member_id").distinct()
     tagged = tag_points(per_pos, read_areas(spark, root), "_lon", "_lat")
-    return tagged.groupBy("neighbourhood").agg(F.countDistinct("member_id").alias("members"))
+    return (tagged.select("neighbourhood", "member_id").distinct()
+            .groupBy("neighbourhood").agg(F.count("member_id").alias("members")))
 
 
 def approx_members_per_area(spark: SparkSession, root: str, city: str = DEFAULT_CITY,
@@ -258,8 +270,9 @@ def area_topic_counts(spark: SparkSession, root: str, city: str = DEFAULT_CITY)
              .groupBy("group_id", "_lon", "_lat", F.col("t.urlkey").alias("urlkey"))
              .agg(F.min("t.topic_name").alias("topic_name")))
     tagged = tag_points(pairs, read_areas(spark, root), "_lon", "_lat")
-    return (tagged.groupBy("neighbourhood", "urlkey")
-            .agg(F.min("topic_name").alias("topic_name"), F.countDistinct("group_id").alias("groups")))
+    per_group = tagged.groupBy("neighbourhood", "urlkey", "group_id").agg(F.min("topic_name").alias("topic_name"))
+    return (per_group.groupBy("neighbourhood", "urlkey")
+            .agg(F.min("topic_name").alias("topic_name"), F.count(F.lit(1)).alias("groups")))
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
