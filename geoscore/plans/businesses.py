@@ -104,14 +104,14 @@ def centre_area_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def rating_shrinkage(spark: SparkSession, root: str, m: float = 10.0) -> DataFrame:
     """Mean rating per area pulled toward the city mean by ``m`` pseudo-businesses.
 
-    The city mean is a global aggregate joined back as one row, so no value
-    travels through the driver.
+    The city mean comes from the per-area sums, so the businesses are read
+    once and no value travels through the driver.
     """
     rows = business_collection(spark, root)
     per_area = rows.groupBy("neighbourhood").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"),
-                                                 F.sum("rating").alias("_sum"))
-    # one-row global mean, joined on a constant key (an equi-join with a single-row side)
-    city = rows.agg(F.avg("rating").alias("_c")).withColumn("_k", F.lit(1))
+                                                 F.sum("rating").alias("_sum"), F.count("rating").alias("_rated"))
+    # the city mean from the per-area sums: one row, joined on a constant key
+    city = (per_area.agg((F.sum("_sum") / F.sum("_rated")).alias("_c")).withColumn("_k", F.lit(1)))
     shrunk = (F.col("_sum") + F.lit(float(m)) * F.col("_c")) / (F.col("n") + F.lit(float(m)))
     return (per_area.withColumn("_k", F.lit(1)).join(F.broadcast(city), on="_k", how="inner")
             .select("neighbourhood", "n", "avg_rating", shrunk.alias("shrunk_rating")))

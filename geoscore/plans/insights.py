@@ -47,9 +47,11 @@ def response_forecast(spark: SparkSession, root: str, city: str = "Toronto") ->
     rows = rows.withColumn("_ms", to_double(F.col("mtime"))).where(F.col("_ms").isNotNull())
     # hour of the week from epoch milliseconds (UTC, Sunday 00:00 is 0; the epoch fell on a Thursday)
     hour_of_week = F.pmod(F.floor(F.col("_ms") / 3600000) + 96, F.lit(HOURS_PER_WEEK)).alias("hour_of_week")
-    per_pos = rows.groupBy("_lon", "_lat", hour_of_week).agg(F.count(F.lit(1)).alias("_n"))
+    per_pos = rows.groupBy("_lon", "_lat", hour_of_week).agg(F.count(F.lit(1)).alias("_n"),
+                                                             F.min("_ms").alias("_lo"), F.max("_ms").alias("_hi"))
     tagged = tag_points(per_pos, read_areas(spark, root), "_lon", "_lat")
-    span = (rows.agg(((F.max("_ms") - F.min("_ms")) / (7 * 86400 * 1000.0)).alias("_w"))
+    # the history's span from the per-position extremes: one pass over the records
+    span = (per_pos.agg(((F.max("_hi") - F.min("_lo")) / (7 * 86400 * 1000.0)).alias("_w"))
             .select(F.greatest(F.lit(1.0), F.col("_w")).alias("weeks"), F.lit(1).alias("_k")))
     per_hour = tagged.groupBy("neighbourhood", "hour_of_week").agg(F.sum("_n").alias("_n"))
     per_area = per_hour.groupBy("neighbourhood").agg(

@@ -171,13 +171,14 @@ def group_directory(spark: SparkSession, root: str) -> DataFrame:
 def heavy_groups_approx(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Groups sending at least ``min_share`` of all records, with their share.
 
-    Counts are exact and distributed (partial aggregation per group); the
-    total is a one-row aggregate joined on a constant key.
+    One pass over the records: exact per-group counts (combined map-side),
+    and the total summed from those counts as a one-row table joined on a
+    constant key.
     """
     rows = flat_rows(spark, root, columns=("group_id",)).where(F.col("group_id").isNotNull())
-    per_group = rows.groupBy("group_id").agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    total = rows.agg(F.count(F.lit(1)).alias("_t")).withColumn("_k", F.lit(1))
-    return (per_group.join(F.broadcast(total), on="_k")
+    per_group = rows.groupBy("group_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_group.agg(F.sum("_n").alias("_t")).withColumn("_k", F.lit(1))
+    return (per_group.withColumn("_k", F.lit(1)).join(F.broadcast(total), on="_k")
             .select("group_id", (F.col("_n") / F.col("_t")).alias("share_estimate"))
             .where(F.col("share_estimate") >= F.lit(min_share)))
 
