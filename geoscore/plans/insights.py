@@ -34,14 +34,8 @@ def business_hotspots(spark: SparkSession, root: str, k: int = 10, seed: int = 4
             .select(F.col("hotspot").cast("int"), "longitude", "latitude", "businesses"))
 
 
-def response_forecast(spark: SparkSession, root: str, city: str = "Toronto") -> DataFrame:
-    """Expected responses per area next week, from an hour-of-week seasonal mean.
-
-    History: city records with a response, by the RSVP's own time. For each
-    area and hour of the week the expected count is the mean over the weeks
-    the history spans; the area's forecast sums its 168 hours. The span is a
-    one-row aggregate joined on a constant key.
-    """
+def _hourly_history(spark: SparkSession, root: str, city: str) -> tuple[DataFrame, DataFrame]:
+    """Responses per area and hour of the week, and the one-row span of the history in weeks."""
     rows = (_city_positions(spark, root, city, extra=("mtime",), columns=("response",))
             .where(F.col("response").isNotNull()))
     rows = rows.withColumn("_ms", to_double(F.col("mtime"))).where(F.col("_ms").isNotNull())
@@ -54,6 +48,27 @@ def response_forecast(spark: SparkSession, root: str, city: str = "Toronto") ->
     span = (per_pos.agg(((F.max("_hi") - F.min("_lo")) / (7 * 86400 * 1000.0)).alias("_w"))
             .select(F.greatest(F.lit(1.0), F.col("_w")).alias("weeks"), F.lit(1).alias("_k")))
     per_hour = tagged.groupBy("neighbourhood", "hour_of_week").agg(F.sum("_n").alias("_n"))
+    return per_hour, span
+
+
+def area_response_profile(spark: SparkSession, root: str, city: str = "Toronto") -> DataFrame:
+    """Expected responses per area and hour of the week: the mean over the weeks the history spans."""
+    per_hour, span = _hourly_history(spark, root, city)
+    return (per_hour.withColumn("_k", F.lit(1)).join(F.broadcast(span), "_k")
+            .select("neighbourhood", F.col("hour_of_week").cast("int"),
+                    F.col("_n").alias("history_responses"),
+                    (F.col("_n") / F.col("weeks")).alias("expected_responses")))
+
+
+def response_forecast(spark: SparkSession, root: str, city: str = "Toronto") -> DataFrame:
+    """Expected responses per area next week, from an hour-of-week seasonal mean.
+
+    History: city records with a response, by the RSVP's own time. For each
+    area and hour of the week the expected count is the mean over the weeks
+    the history spans; the area's forecast sums its 168 hours. The span is a
+    one-row aggregate joined on a constant key.
+    """
+    per_hour, span = _hourly_history(spark, root, city)
     per_area = per_hour.groupBy("neighbourhood").agg(
         F.sum("_n").alias("history_responses"),
         F.max_by("hour_of_week", F.struct("_n", F.negative("hour_of_week"))).alias("peak_hour_of_week"))

@@ -371,3 +371,19 @@ def test_rejects_are_exactly_the_calls_that_do_not_count(spark):
         if r["http_status"] != 200 or not ok:
             failed.add(r["request_id"])
     assert {r["request_id"] for r in catalog.catalog_rejects(spark, root).collect()} == failed
+
+
+def test_response_profile_adds_up_to_the_forecast(spark):
+    root = data_dir("sf0.01")
+    profile = insights.area_response_profile(spark, root).collect()
+    forecast = {r["neighbourhood"]: r for r in insights.response_forecast(spark, root).collect()}
+    sums = defaultdict(float)
+    counts = Counter()
+    for r in profile:
+        assert 0 <= r["hour_of_week"] < 168
+        sums[r["neighbourhood"]] += r["expected_responses"]
+        counts[r["neighbourhood"]] += r["history_responses"]
+    assert set(sums) == set(forecast)
+    for area, f in forecast.items():
+        assert counts[area] == f["history_responses"]
+        assert math.isclose(sums[area], f["expected_next_week"], rel_tol=1e-9)
