@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -157,7 +158,12 @@ def _final_changelog(spark: SparkSession, updates: DataFrame, name: str, key: tu
                      values: tuple[str, ...]) -> DataFrame:
     folder = _run_folder(spark, name)
     start_changelog(updates, f"{folder}/changelog", f"{folder}/checkpoint", available_now=True).awaitTermination()
-    return sinks.latest_rows(sinks.read_changelog(spark, f"{folder}/changelog"), key, values)
+    try:
+        log = sinks.read_changelog(spark, f"{folder}/changelog")
+    except AnalysisException:
+        # an empty topic ran no micro-batch: no changelog, no rows
+        log = spark.createDataFrame([], updates.schema).withColumn(sinks.BATCH_COLUMN, F.lit(0).cast("bigint"))
+    return sinks.latest_rows(log, key, values)
 
 
 def rsvp_stream_changelog(spark: SparkSession, root: str, city: str = "Toronto") -> DataFrame:
@@ -204,6 +210,12 @@ def start_live_scorecard(spark: SparkSession, envelopes: DataFrame, root: str, f
                          f"{folder}/business_metrics")
     sinks.write_snapshot(metrics.area_incubators(incubators.incubator_collection(spark, root)),
                          f"{folder}/incubator_metrics")
+    # the scorecard exists from the start, with no responses counted yet
+    no_responses = spark.createDataFrame([], "neighbourhood string, sum_responses bigint")
+    sinks.write_snapshot(metrics.score(metrics.merge_metrics(spark.read.parquet(f"{folder}/business_metrics"),
+                                                             no_responses,
+                                                             spark.read.parquet(f"{folder}/incubator_metrics"))),
+                         f"{folder}/scorecard")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession

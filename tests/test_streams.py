@@ -100,3 +100,16 @@ def test_hourly_stream_equals_batch(spark):
              .agg(F.count("response").alias("responses"),
                   F.count(F.when(F.col("response") == "yes", 1)).alias("yes_responses")))
     assert rows_of(rs.rsvp_windowed_area_counts(spark, root)) == rows_of(batch)
+
+
+def test_empty_topic_gives_empty_counts_and_a_scorecard(spark, scratch):
+    root = data_dir("sf0.01")
+    empty = os.path.join(scratch, "empty-topic")
+    spark.read.parquet(os.path.join(root, "rsvp_messages.parquet")).limit(0).write.parquet(empty)
+    stream = rs.topic_stream(spark, empty)
+    assert rs._final_changelog(spark, rs.running_counts(stream), "empty", counts.COUNT_KEY,
+                               ("response_count",)).count() == 0
+    folder = os.path.join(scratch, "live")
+    rs.start_live_scorecard(spark, rs.topic_stream(spark, empty), root, folder, available_now=True).awaitTermination()
+    card = spark.read.parquet(os.path.join(folder, "scorecard"))
+    assert card.count() > 0 and card.where(F.col("sum_responses") != 0).count() == 0
