@@ -266,7 +266,7 @@ def compact_changelog(spark: SparkSession, changelog: DataFrame, table: str,
         rows = pending.where(F.col("batch_id").between(group[0], group[-1]))
         sinks.upsert_batch(spark, rows, group[-1], table, counts.COUNT_KEY, "batch_id")
     current = sinks.read_current(spark, table)
-    return current if current is not None else changelog.limit(0)
+    return current if current is not None else changelog.where(F.lit(False))
 
 
 def changelog_compaction(spark: SparkSession, root: str) -> DataFrame:
