@@ -37,3 +37,12 @@ def read_table(spark: SparkSession, root: str, name: str, parallel: bool = False
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
     df = reader.parquet(table_path(root, name))
     return spread(df) if parallel else df
+
+
+def register_tables(spark: SparkSession, root: str, names: tuple[str, ...] | None = None) -> list[str]:
+    """Register the stored tables as temporary views, for SQL over the same data."""
+    registered = []
+    for name in names or tuple(TABLE_SCHEMAS):
+        read_table(spark, root, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered

@@ -290,7 +290,8 @@ def invalid_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def start_publish(lines: DataFrame, checkpoint_path: str, servers: str | None = None, topic: str | None = None,
-                  out_path: str | None = None, rejects_path: str | None = None) -> StreamingQuery:
+                  out_path: str | None = None, rejects_path: str | None = None,
+                  available_now: bool = False) -> StreamingQuery:
     """Publish each valid line as one unkeyed message; invalid lines go to a reject folder.
 
     With ``servers`` and ``topic`` the messages go to Kafka (the connector must
@@ -307,4 +308,7 @@ def start_publish(lines: DataFrame, checkpoint_path: str, servers: str | None =
             invalid_lines(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={int(batch_id)}")
         batch.unpersist()
 
-    return lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(publish).start()
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_path)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.foreachBatch(publish).start()

@@ -48,3 +48,27 @@ def test_feature_collection_round_trip(spark, scratch):
         got = {r["feature_index"]: (r["area_name"], r["longitude"], r["latitude"], json.loads(r["geometry"]))
                for r in df.collect()}
         assert got == want
+
+
+def test_tables_as_sql_views(spark):
+    from geoscore.sources.tables import register_tables
+    register_tables(spark, data_dir("odd"), ("areas", "listings"))
+    n = spark.sql("SELECT count(*) AS n FROM listings l JOIN areas a ON a.feature_index = 0").first()["n"]
+    assert n == len(pq.read_table(os.path.join(data_dir("odd"), "listings.parquet")))
+
+
+def test_republish_stream_keeps_valid_objects_only(spark, scratch):
+    from geoscore.streaming import rsvp_streams as rs
+    src = os.path.join(scratch, "lines")
+    os.makedirs(src)
+    # made-up RSVP lines for the test: two valid objects, one array, one truncated, one empty
+    with open(os.path.join(src, "part-0.txt"), "w") as fh:
+        fh.write('{"response": "yes", "group": {"group_city": "Toronto"}}\n[1, 2]\n{"response": \n\n'
+                 '{"response": "no"}\n')
+    lines = spark.readStream.text(src)
+    out, rejects = os.path.join(scratch, "out"), os.path.join(scratch, "rejects")
+    rs.start_publish(lines, os.path.join(scratch, "ckpt"), out_path=out, rejects_path=rejects,
+                     available_now=True).awaitTermination()
+    published = [json.loads(r["value"]) for r in spark.read.text(out).collect()]
+    assert sorted(p["response"] for p in published) == ["no", "yes"]
+    assert sorted(r["reason"] for r in spark.read.parquet(rejects).collect()) == ["empty", "not_json", "not_object"]
