@@ -106,3 +106,36 @@ GROUP BY a.feature_index, b.feature_index
 """
 
 AREA_CENTRES_SQL = "SELECT feature_index, area_name, longitude, latitude FROM areas"
+
+_PARTS_CTE = """
+geo AS (
+  SELECT feature_index, area_name, json_extract_string(geometry, '$.type') AS gtype,
+         CASE WHEN json_extract_string(geometry, '$.type') = 'Polygon'
+              THEN [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])]
+              WHEN json_extract_string(geometry, '$.type') = 'MultiPolygon'
+              THEN CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]) END AS parts
+  FROM areas)
+"""
+
+AREA_POLYGONS_SQL = "WITH " + _PARTS_CTE + """,
+p AS (SELECT feature_index, area_name, parts, unnest(range(1, len(parts) + 1)) AS pi FROM geo),
+r AS (SELECT feature_index, area_name, parts, pi, unnest(range(1, len(parts[pi]) + 1)) AS ri FROM p)
+SELECT feature_index, area_name, CAST(pi - 1 AS INTEGER) AS part_index, CAST(ri - 1 AS INTEGER) AS ring_index,
+       parts[pi][ri] AS coords
+FROM r
+"""
+
+AREA_POLYGON_CHECKS_SQL = "WITH " + _PARTS_CTE + """,
+rings AS (SELECT feature_index, flatten(parts) AS rs, list_transform(parts, lambda p: p[1]) AS outer_rings, gtype, parts
+          FROM geo)
+SELECT feature_index, parts IS NOT NULL AS parse_ok, gtype AS geom_type,
+       CAST(len(parts) AS INTEGER) AS n_parts, CAST(len(rs) AS INTEGER) AS n_rings,
+       CAST(list_sum(list_transform(rs, lambda r: len(r))) AS BIGINT) AS n_positions,
+       CAST(len(list_filter(rs, lambda r: len(r) > 0 AND r[1] <> r[len(r)])) AS INTEGER) AS unclosed_rings,
+       CAST(len(list_filter(rs, lambda r: len(r) < 4)) AS INTEGER) AS short_rings,
+       CAST(len(list_filter(outer_rings, lambda r:
+         list_sum(list_transform(range(1, len(r) + 1), lambda i:
+           r[i][1] * r[CASE WHEN i = len(r) THEN 1 ELSE i + 1 END][2]
+           - r[CASE WHEN i = len(r) THEN 1 ELSE i + 1 END][1] * r[i][2])) < 0)) AS INTEGER) AS clockwise_outer
+FROM rings
+"""

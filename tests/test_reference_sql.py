@@ -46,6 +46,8 @@ CASES = {
     "centre_area_mismatch": (businesses.centre_area_mismatch, businesses.CENTRE_AREA_MISMATCH_SQL),
     "listing_quality": (businesses.listing_quality, businesses.LISTING_QUALITY_SQL),
     "conform_changelog": (publish.conform_changelog, publish.CONFORM_CHANGELOG_SQL),
+    "area_polygons": (areas.area_polygons, areas.AREA_POLYGONS_SQL),
+    "area_polygon_checks": (areas.area_polygon_checks, areas.AREA_POLYGON_CHECKS_SQL),
 }
 
 
