@@ -102,7 +102,8 @@ def polygon_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataF
 
 
 def _index_row_bytes() -> Column:
-    per_cand = F.transform("_cands", lambda c: F.size(c["edges"]) * 40 + F.coalesce(F.length(c["area_name"]), F.lit(0)) + 64)
+    per_cand = F.transform("_cands", lambda c: F.size(c["edges"]) * 40
+                           + F.coalesce(F.length(c["area_name"]), F.lit(0)) + 64)
     return F.aggregate(per_cand, F.lit(0), lambda a, b: a + b) + 32
 
 
