@@ -67,7 +67,8 @@ def feature_json(name: F.Column, geometry: F.Column) -> F.Column:
 def _segments(areas: DataFrame) -> DataFrame:
     """Distinct undirected segments of each feature: consecutive ring positions, ends ordered."""
     rings = area_src.area_rings(areas).select("feature_index", "coords")
-    idx = F.when(F.size("coords") >= 2, F.sequence(F.lit(0), F.size("coords") - 2)).otherwise(F.array().cast("array<int>"))
+    idx = (F.when(F.size("coords") >= 2, F.sequence(F.lit(0), F.size("coords") - 2))
+           .otherwise(F.array().cast("array<int>")))
     pairs = rings.select("feature_index", F.explode(F.transform(
         idx,
         lambda i: F.struct(F.struct(F.col("coords")[i][0].alias("x"), F.col("coords")[i][1].alias("y")).alias("a"),
@@ -96,8 +97,10 @@ def area_adjacency(spark: SparkSession, root: str) -> DataFrame:
 AREA_ADJACENCY_SQL = "WITH " + AREA_EDGES_CTE + """,
 seg AS (
   SELECT DISTINCT feature_index,
-         CASE WHEN (x1, y1) <= (x2, y2) THEN x1 ELSE x2 END AS px, CASE WHEN (x1, y1) <= (x2, y2) THEN y1 ELSE y2 END AS py,
-         CASE WHEN (x1, y1) <= (x2, y2) THEN x2 ELSE x1 END AS qx, CASE WHEN (x1, y1) <= (x2, y2) THEN y2 ELSE y1 END AS qy
+         CASE WHEN (x1, y1) <= (x2, y2) THEN x1 ELSE x2 END AS px,
+         CASE WHEN (x1, y1) <= (x2, y2) THEN y1 ELSE y2 END AS py,
+         CASE WHEN (x1, y1) <= (x2, y2) THEN x2 ELSE x1 END AS qx,
+         CASE WHEN (x1, y1) <= (x2, y2) THEN y2 ELSE y1 END AS qy
   FROM area_edge0)
 SELECT a.feature_index AS feature_a, b.feature_index AS feature_b, count(*) AS shared_segments
 FROM seg a JOIN seg b ON a.px = b.px AND a.py = b.py AND a.qx = b.qx AND a.qy = b.qy
