@@ -46,10 +46,18 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
-    """The live topic; needs the Spark Kafka connector on the classpath."""
-    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+                       min_partitions: int | None = None) -> DataFrame:
+    """The live topic; needs the Spark Kafka connector on the classpath.
+
+    ``min_partitions`` splits each micro-batch's offset ranges into at least
+    that many tasks, so JSON parsing is not limited to the topic's partitions.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    if min_partitions:
+        reader = reader.option("minPartitions", int(min_partitions))
+    return reader.load()
 
 
 def table_stream(spark: SparkSession, root: str, name: str = "rsvp_messages") -> DataFrame:
