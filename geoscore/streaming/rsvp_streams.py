@@ -218,24 +218,25 @@ def start_live_scorecard(spark: SparkSession, envelopes: DataFrame, root: str, f
                          f"{folder}/business_metrics")
     sinks.write_snapshot(metrics.area_incubators(incubators.incubator_collection(spark, root)),
                          f"{folder}/incubator_metrics")
-    # the scorecard exists from the start, with no responses counted yet
-    no_responses = spark.createDataFrame([], "neighbourhood string, sum_responses bigint")
-    sinks.write_snapshot(metrics.score(metrics.merge_metrics(spark.read.parquet(f"{folder}/business_metrics"),
-                                                             no_responses,
-                                                             spark.read.parquet(f"{folder}/incubator_metrics"))),
-                         f"{folder}/scorecard")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        sinks.upsert_batch(s, batch, batch_id, f"{folder}/current_counts", counts.COUNT_KEY, "response_count")
+    def refresh(s: SparkSession) -> None:
+        """Replace the scorecard from the current counts (none yet: no responses)."""
         current = sinks.read_current(s, f"{folder}/current_counts")
         if current is None:
-            return
-        responses = metrics.area_responses(tag_points(current, read_areas(s, root), "group_lon", "group_lat"))
+            responses = s.createDataFrame([], "neighbourhood string, sum_responses bigint")
+        else:
+            responses = metrics.area_responses(tag_points(current, read_areas(s, root), "group_lon", "group_lat"))
         merged = metrics.merge_metrics(s.read.parquet(f"{folder}/business_metrics"), responses,
                                        s.read.parquet(f"{folder}/incubator_metrics"))
         sinks.write_snapshot(metrics.score(merged), f"{folder}/scorecard")
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        sinks.upsert_batch(s, batch, batch_id, f"{folder}/current_counts", counts.COUNT_KEY, "response_count")
+        refresh(s)
+
+    # the scorecard exists from the start, also after a restart with nothing new to read
+    refresh(spark)
     writer = (running_counts(envelopes, city).writeStream.outputMode("update")
               .option("checkpointLocation", f"{folder}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

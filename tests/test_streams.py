@@ -113,3 +113,37 @@ def test_empty_topic_gives_empty_counts_and_a_scorecard(spark, scratch):
     rs.start_live_scorecard(spark, rs.topic_stream(spark, empty), root, folder, available_now=True).awaitTermination()
     card = spark.read.parquet(os.path.join(folder, "scorecard"))
     assert card.count() > 0 and card.where(F.col("sum_responses") != 0).count() == 0
+
+
+def _grow_topic(spark, scratch, root, name):
+    """Yield a topic glob that gains one more file of the stored records per step."""
+    parts = _split_topic(spark, root, os.path.join(scratch, f"{name}-src"))
+    topic = os.path.join(scratch, f"{name}-topic")
+    os.makedirs(topic)
+    for i, p in enumerate(parts):
+        os.symlink(p, os.path.join(topic, f"part{i}"))
+        yield os.path.join(topic, "*")
+
+
+def test_dedup_state_survives_restarts(spark, scratch):
+    root = data_dir("sf0.01")
+    ckpt, log = os.path.join(scratch, "ckpt"), os.path.join(scratch, "log")
+    for glob in _grow_topic(spark, scratch, root, "dedup"):
+        updates = rs.running_counts_deduped(rs.topic_stream(spark, glob))
+        rs.start_changelog(updates, log, ckpt, available_now=True).awaitTermination()
+    final = sinks.latest_rows(sinks.read_changelog(spark, log), counts.COUNT_KEY, ("response_count",))
+    assert rows_of(final) == rows_of(rs.rsvp_stream_dedup(spark, root))
+
+
+def test_live_scorecard_survives_restarts(spark, scratch):
+    root = data_dir("sf0.01")
+    folder = os.path.join(scratch, "live")
+    def run(glob):
+        rs.start_live_scorecard(spark, rs.topic_stream(spark, glob), root, folder,
+                                available_now=True).awaitTermination()
+    glob = None
+    for glob in _grow_topic(spark, scratch, root, "live"):
+        run(glob)
+    run(glob)  # a restart with nothing new to read keeps the scorecard
+    card = spark.read.parquet(os.path.join(folder, "scorecard"))
+    assert rows_of(card) == rows_of(scorecard.area_scorecard_live(spark, root))
