@@ -28,8 +28,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="replace the Parquet table at this path with the result")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master; omit to use the submitting cluster's")
+    parser.add_argument("--checkpoint-dir", help="shared folder for stream checkpoints and lineage cuts "
+                                                 "(spark.checkpoint.dir), needed by stream and graph jobs")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
+    if args.checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = resolve(args.job)(spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
