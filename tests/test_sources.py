@@ -72,3 +72,10 @@ def test_republish_stream_keeps_valid_objects_only(spark, scratch):
     published = [json.loads(r["value"]) for r in spark.read.text(out).collect()]
     assert sorted(p["response"] for p in published) == ["no", "yes"]
     assert sorted(r["reason"] for r in spark.read.parquet(rejects).collect()) == ["empty", "not_json", "not_object"]
+
+
+def test_command_line_writes_a_job_result(spark, scratch):
+    from geoscore.__main__ import main
+    out = os.path.join(scratch, "centres")
+    main(["plans.areas.area_centres", data_dir("odd"), "--out", out])
+    assert spark.read.parquet(out).count() == len(pq.read_table(os.path.join(data_dir("odd"), "areas.parquet")))
