@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
@@ -27,8 +28,9 @@ def _split_topic(spark, root, folder, parts=3):
     return paths
 
 
-def test_changelog_stream_equals_batch_counts(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_changelog_stream_equals_batch_counts(spark, folder):
+    root = data_dir(folder)
     assert rows_of(rs.rsvp_stream_changelog(spark, root)) == rows_of(rsvp.rsvp_counts(spark, root))
 
 
