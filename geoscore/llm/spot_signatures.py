@@ -35,7 +35,7 @@ from geoscore.llm.common import _pieces, read, texts
 
 CHAIN = 2
 GAP = 8
-SHORT_CHARS = 64
+SHORT_CHARS = 200
 SKETCH = 96
 LEAST = 0.02
 # Common function words of English, German, French and Spanish.
