@@ -5,9 +5,9 @@ the smallest label among itself and its neighbours, then jumps to the label
 of its label (a label is always a vertex of the same component, whose own
 label is no larger). Jumping lets labels travel doubling distances, so the
 number of rounds grows with the logarithm of the component diameter rather
-than the diameter itself. Each round is one Spark job plus a check; lineage is
-cut with ``checkpoint()`` (into the cluster's checkpoint folder) every few
-rounds, so a lost executor never replays the whole history.
+than the diameter itself. Rounds go on until no label changes. Each one ends in
+``checkpoint()``, into the cluster's checkpoint folder, so a lost executor never
+replays earlier rounds and nothing stays cached.
 """
 
 from __future__ import annotations
@@ -15,27 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
-
 
 def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id", src: str = "src",
-                         dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+                         dst: str = "dst") -> DataFrame:
     """``[id, component]``: the smallest vertex id of each vertex's component.
 
     ``edges`` whose ends are not both vertices are ignored.
     """
-    v = vertices.select(F.col(vid).alias("id")).distinct()
+    v = vertices.select(F.col(vid).alias("id")).distinct().checkpoint()
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     e = (e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-         .join(v.withColumnRenamed("id", "a"), "a").join(v.withColumnRenamed("id", "b"), "b").distinct())
-    # Rounds work on data as small as the graph: keep it in as many partitions as
-    # the cluster has cores, hashed by vertex id, so the edge-label join needs no
-    # shuffle. The inputs are materialized once, so rounds never recompute them.
-    n = vertices.sparkSession.sparkContext.defaultParallelism
-    v = v.repartition(n, "id").checkpoint()
-    e = e.repartition(n, "a").checkpoint()
+         .join(v.withColumnRenamed("id", "a"), "a").join(v.withColumnRenamed("id", "b"), "b").distinct().checkpoint())
     labels = v.select("id", F.col("id").alias("component"))
-    for round_no in range(max_rounds):
+    while True:
         offers = (e.join(labels.withColumnRenamed("id", "a"), "a")
                   .select(F.col("b").alias("id"), "component", F.lit(None).cast(labels.schema["id"].dataType)
                           .alias("old")))
@@ -44,13 +36,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
                 .agg(F.min("component").alias("component"), F.max("old").alias("old")))
         parent = step.select(F.col("id").alias("component"), F.col("component").alias("_up"))
         jumped = (step.join(parent, "component", "left")
-                  .select("id", F.least("component", F.coalesce("_up", "component")).alias("component"), "old"))
-        jumped = jumped.repartition(n, "id")
-        jumped = jumped.checkpoint() if (round_no + 1) % CHECKPOINT_EVERY == 0 else jumped.persist()
-        # a full count materializes every partition of this round before the last is dropped
-        changed = jumped.where(F.col("component") < F.col("old")).count()
-        labels.unpersist()
+                  .select("id", F.least("component", F.coalesce("_up", "component")).alias("component"), "old")
+                  .checkpoint())
         labels = jumped.select("id", "component")
-        if changed == 0:
-            break
-    return labels
+        if jumped.where(F.col("component") < F.col("old")).isEmpty():
+            return labels
