@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from geoscore.operators.joins import maybe_broadcast
 from geoscore.sources.tables import table_path
 
 PIECE_BYTES = 4_000_000
@@ -61,3 +62,20 @@ def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], dict | None], sche
                     yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in schema], schema=schema)
 
     return df.mapInArrow(run, from_arrow_schema(schema))
+
+
+def keep_texts(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray], text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text ``keep`` marks True. No shuffle brings texts and marks together."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in _pieces(batch, text_col):
+                yield piece.filter(pa.array(np.asarray(keep(piece[text_col].to_pylist()), bool)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the documents in ``ids``, which go to every task while they are few."""
+    ids = ids.select("doc_id").distinct().checkpoint()
+    return docs.join(maybe_broadcast(ids, F.lit(16)), "doc_id", "left_anti").select(docs.columns)

@@ -46,7 +46,7 @@ _HASH = xxhash.xxh3_64_intdigest
 def words(text: str | None) -> np.ndarray:
     """Hashes of the text's words."""
     found = _WORD.findall((text or "").lower())
-    return np.fromiter((_HASH(w.encode()) for w in found), np.uint64, len(found))
+    return np.fromiter(map(_HASH, found), np.uint64, len(found))
 
 
 def _slot(code: np.ndarray) -> np.ndarray:
@@ -125,18 +125,21 @@ class Index:
             return []
         place = np.minimum(np.searchsorted(self.vocabulary, code), len(self.vocabulary) - 1)
         weight = self.weight[_slot(code)]
-        inside = np.where(self.vocabulary[place] == code, weight, 0)
+        inside = np.where(self.vocabulary[place] == code, weight, np.float32(0))
         length = min(WINDOW, len(code))
-        start = np.unique(np.r_[np.arange(0, len(code) - length + 1, STEP), len(code) - length])
-        mass, known = (np.r_[0, np.cumsum(x.astype(np.float64) ** 2)] for x in (weight, inside))
-        mass, known = mass[start + length] - mass[start], known[start + length] - known[start]
+        start = np.append(np.arange(0, len(code) - length, STEP), len(code) - length)
+        sums = np.zeros((2, len(code) + 1))
+        np.cumsum(np.stack((weight, inside)) ** 2, axis=1, dtype=np.float64, out=sums[:, 1:])
+        mass, known = sums[:, start + length] - sums[:, start]
         near = known >= COSINE ** 2 * np.maximum(mass, 1e-9)
+        if not near.any():
+            return []
         start, mass = start[near], mass[near]
         best: dict[int, tuple[float, float]] = {}
-        for lo in range(0, len(start), 256):
-            at = start[lo:lo + 256, None] + np.arange(length)
-            vector = np.einsum("wl,wlr->wr", inside[at], self.latent[place[at]], optimize=True)
-            cosine = vector @ self.query.T / np.sqrt(mass[lo:lo + 256, None])
+        for lo in range(0, len(start), 64):
+            at = start[lo:lo + 64, None] + np.arange(length)
+            vector = (inside[at][:, None, :] @ self.latent[place[at]])[:, 0]
+            cosine = vector @ self.query.T / np.sqrt(mass[lo:lo + 64, None])
             for window, passage in zip(*np.nonzero(cosine >= COSINE)):
                 k = int(self.owner[passage])
                 item = self.items[k]

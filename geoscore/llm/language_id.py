@@ -118,8 +118,9 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageFilt
 
     seen = (map_texts(sample, count, pa.schema([("gram", pa.int64()), ("lang", pa.int32()), ("n", pa.int64())]))
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
-    kept = (seen.withColumn("share", share).where(F.col("n") >= MIN_COUNT)
+    total = seen.groupBy("lang").agg(F.sum("n").alias("total"))
+    kept = (seen.join(F.broadcast(total), "lang").withColumn("share", F.col("n") / F.col("total"))
+            .where(F.col("n") >= MIN_COUNT)
             .withColumn("top", F.max("share").over(Window.partitionBy("gram")))
             .where(F.col("share") >= F.col("top") * DOMINANCE)
             .groupBy("gram", F.floor(F.col("lang") / 64).cast("int").alias("part"))
