@@ -56,9 +56,8 @@ def _slot(code: np.ndarray) -> np.ndarray:
 def word_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency by hash slot, over all documents."""
     def work(piece: pa.RecordBatch) -> dict:
-        seen = np.zeros(SLOTS, np.int64)
-        for text in piece["text"].to_pylist():
-            seen[np.unique(_slot(words(text)))] += 1
+        found = [w for text in piece["text"].to_pylist() for w in set(_WORD.findall((text or "").lower()))]
+        seen = np.bincount(_slot(np.fromiter(map(_HASH, found), np.uint64, len(found))), minlength=SLOTS)
         slot = np.flatnonzero(seen)
         return {"slot": slot, "n": seen[slot]}
 
