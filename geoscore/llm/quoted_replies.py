@@ -49,7 +49,7 @@ def split_quotes(messages: DataFrame) -> DataFrame:
         _level(x).alias("level"), F.regexp_replace(x, _MARKS, "").alias("text"), x.rlike(r"(?i)^on .*\bwrote:\s*$").alias("intro")))
     levels = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["level"])))
     return (messages.withColumn("lines", F.filter(lines, lambda x: (x["level"] > 0) | ~x["intro"]))
-            .select("scope", "message", F.trim(_at_level(F.col("lines"), F.lit(0))).alias("text"),
+            .select("scope", "message", F.regexp_replace(_at_level(F.col("lines"), F.lit(0)), r"^\s+|\s+$", "").alias("text"),
                     F.transform(F.filter(levels, lambda n: n > 0), lambda n: F.struct(
                         n.alias("level"), _at_level(F.col("lines"), n).alias("text"))).alias("quotes")))
 
