@@ -107,7 +107,7 @@ def train_classes(training: DataFrame, singles: np.ndarray, sample: int = SAMPLE
     weights = np.zeros((FEATURES, CLASSES), np.float32)
     share = min(1.0, sample / max(1, training.count()))
     picked = (training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= int(share * 1_000_003))
-              .repartition(TASKS, "doc_id"))
+              .repartition(TASKS))
     for _ in range(ROUNDS):
         start = training.sparkSession.sparkContext.broadcast(weights)
 
