@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
     """``[doc_id, n, same, bits, first]``: set size, hash of the set, its bitmap and its first shingles."""
     last = docs.sparkSession.sparkContext.broadcast(_repeated(docs))
 
-    def one(found: np.ndarray) -> tuple[int, int, bytes, np.ndarray]:
+    def one(found: np.ndarray) -> tuple[int, int, np.ndarray, np.ndarray]:
         bits = np.zeros(BITS, bool)
         bits[(found % np.uint64(BITS)).astype(np.int64)] = True
         if len(last.value):
@@ -98,14 +99,14 @@ def _sketches(docs: DataFrame) -> DataFrame:
             ordered = found
         first = ordered[:len(found) - -(-LEAST * len(found) // 100) + 1] if len(found) else found
         same = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
-        return len(found), same, np.packbits(bits).tobytes(), first.view(np.int64)
+        return len(found), same, np.packbits(bits).view(np.int64), first.view(np.int64)
 
     def work(piece: pa.RecordBatch) -> dict:
         made = list(zip(*map(one, map(shingles, piece["text"].to_pylist()))))
         return {"doc_id": piece["doc_id"], **dict(zip(("n", "same", "bits", "first"), made))}
 
     return map_texts(docs, work, pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("same", pa.int64()),
-                                            ("bits", pa.binary()), ("first", pa.list_(pa.int64()))]))
+                                            ("bits", pa.list_(pa.int64())), ("first", pa.list_(pa.int64()))]))
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -117,8 +118,26 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_texts(chosen, work, pa.schema([("id", pa.int64()), ("found", pa.list_(pa.int64()))]))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``[a, b]`` whose sets reach the similarity."""
+def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs ``[a, b]`` whose sizes and bitmaps allow the similarity."""
+    def end(name: str) -> DataFrame:
+        return classes.select(F.col("id").alias(name), F.col("n").alias("n_" + name), F.col("bits").alias("bits_" + name))
+
+    def ones(bits: Column) -> Column:
+        return F.aggregate(bits, F.lit(0), lambda total, x: total + F.bit_count(x))
+
+    spare = F.least(*(F.col("n_" + c) - ones(F.col("bits_" + c)) for c in "ab"))
+    common = ones(F.zip_with("bits_a", "bits_b", lambda x, y: x.bitwiseAND(y)))
+    return (pairs.join(end("a"), "a").join(end("b"), "b")
+            .where(100 * F.least("n_a", "n_b") >= LEAST * F.greatest("n_a", "n_b"))
+            .where(100 * (common + spare) >= LEAST * F.greatest("n_a", "n_b")).select("a", "b"))
+
+
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``[a, b]`` whose whole sets reach the similarity; only their documents' sets are made."""
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    sets = _sets(docs, wanted).checkpoint()
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("of_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("found").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -181,7 +200,7 @@ def _across(buckets: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFr
         def traverse(rows: pa.Table) -> pa.RecordBatch:
             key = np.stack([rows[c].to_numpy() for c in ("key", "one", "two")])
             edge = np.flatnonzero(np.r_[True, (key[:, 1:] != key[:, :-1]).any(axis=0), True])
-            bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(rows), -1)
+            bits = pc.list_flatten(rows["bits"]).to_numpy().view(np.uint64).reshape(len(rows), -1)
             ids, size, group = (rows[c].to_numpy() for c in ("id", "n", "component"))
             pairs = [(ids[lo + i], ids[lo + j]) for lo, hi in zip(edge, edge[1:])
                      for i, j in tree_pairs(bits[lo:hi], size[lo:hi], group[lo:hi])]
@@ -216,11 +235,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .where("pivot < top").drop("top").checkpoint())
     buckets = postings.join(maybe_broadcast(shared, F.lit(32)), "key").checkpoint()
     members = buckets.select("id").distinct().checkpoint()
-    sets = _sets(source, members).checkpoint()
     stars = buckets.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = _similar(stars, sets).checkpoint()
+    links = _similar(_possible(stars, classes), source).checkpoint()
     groups = connected_components(members, links, src="a", dst="b")
-    rest = _similar(_across(buckets.select("key", "id"), groups, classes), sets).checkpoint()
+    rest = _similar(_across(buckets.select("key", "id"), groups, classes), source).checkpoint()
     if not rest.isEmpty():
         groups = connected_components(members, links.unionByName(rest), src="a", dst="b")
     # only classes with copies or links need a lookup
