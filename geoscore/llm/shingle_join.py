@@ -8,8 +8,9 @@ estimated: filters only leave out pairs that cannot reach it.
 2. Similar sets must share one of their first shingles (a fifth of the set and
    one more) in any order common to all. Shingles that repeat across documents
    come last in that order, so passages shared by many rarely bring them together.
-3. In each bucket of classes that share such a shingle, all are compared with
-   the first. In a group of copies this links most, and no pair among them is needed.
+3. Each class is compared with one other: the smallest id among all buckets of
+   classes that share such a shingle with it. In a group of copies this links
+   most, and no pair among them is needed.
 4. Classes that are in one bucket but not linked yet go to a signature tree.
    Its nodes hold the OR of their members' token bitmaps and their range of
    sizes. Traversing the tree against itself drops pairs of nodes whose largest
@@ -235,7 +236,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .where("pivot < top").drop("top").checkpoint())
     buckets = postings.join(maybe_broadcast(shared, F.lit(32)), "key").checkpoint()
     members = buckets.select("id").distinct().checkpoint()
-    stars = buckets.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    # one pair for each class: what the first of its buckets' firsts does not link is left to the tree
+    stars = buckets.groupBy(F.col("id").alias("b")).agg(F.min("pivot").alias("a")).where("a < b").select("a", "b")
     links = _similar(_possible(stars, classes), source).checkpoint()
     groups = connected_components(members, links, src="a", dst="b")
     rest = _similar(_across(buckets.select("key", "id"), groups, classes), source).checkpoint()
