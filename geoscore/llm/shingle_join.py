@@ -42,7 +42,7 @@ from geoscore.operators.joins import maybe_broadcast
 WORDS = 5
 LEAST = 80
 REPEATED = 1 << 17
-BITS = 1024
+BITS = 2048
 LEAF = 8
 PART = 1_000
 _HASH = xxhash.xxh3_64_intdigest
@@ -130,8 +130,7 @@ def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     spare = F.least(*(F.col("n_" + c) - ones(F.col("bits_" + c)) for c in "ab"))
     common = ones(F.zip_with("bits_a", "bits_b", lambda x, y: x.bitwiseAND(y)))
     return (pairs.join(end("a"), "a").join(end("b"), "b")
-            .where(100 * F.least("n_a", "n_b") >= LEAST * F.greatest("n_a", "n_b"))
-            .where(100 * (common + spare) >= LEAST * F.greatest("n_a", "n_b")).select("a", "b"))
+            .where((100 + LEAST) * F.least(common + spare, "n_a", "n_b") >= LEAST * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -150,7 +149,8 @@ def tree_pairs(bits: np.ndarray, size: np.ndarray, group: np.ndarray) -> list[tu
     """Pairs of rows of different groups that may be similar, by dual traversal of a signature tree.
 
     A common shingle sets the same bit in both bitmaps. So the overlap is at most the number of common bits
-    and of the shingles that share a bit with others in their own set.
+    and of the shingles that share a bit with others in their own set. The similarity needs an overlap of
+    LEAST / (100 + LEAST) of both sizes together.
     """
     order = np.argsort(size, kind="stable")
     bits, size, group = bits[order], size[order], group[order]
@@ -168,13 +168,13 @@ def tree_pairs(bits: np.ndarray, size: np.ndarray, group: np.ndarray) -> list[tu
         a, b = todo.pop()
         (bits_a, low_a, high_a, spare_a, group_a), (bits_b, low_b, high_b, spare_b, group_b) = node(*a), node(*b)
         possible = min(high_a, high_b, int(np.bitwise_count(bits_a & bits_b).sum()) + min(spare_a, spare_b))
-        if 100 * possible < LEAST * max(low_a, low_b) or (group_a is not None and group_a == group_b):
+        if (100 + LEAST) * possible < LEAST * (low_a + low_b) or (group_a is not None and group_a == group_b):
             continue
         if a[1] - a[0] <= LEAF and b[1] - b[0] <= LEAF:
             x, y = np.arange(*a)[:, None], np.arange(*b)[None, :]
             most = np.minimum(np.bitwise_count(bits[x] & bits[y]).sum(axis=2) + np.minimum(spare[x], spare[y]),
                               np.minimum(size[x], size[y]))
-            hit = (100 * most >= LEAST * np.maximum(size[x], size[y])) & (group[x] != group[y]) & (x < y)
+            hit = ((100 + LEAST) * most >= LEAST * (size[x] + size[y])) & (group[x] != group[y]) & (x < y)
             found += [(int(order[i + a[0]]), int(order[j + b[0]])) for i, j in zip(*np.nonzero(hit))]
             continue
         halves = [[(lo, (lo + hi) // 2), ((lo + hi) // 2, hi)] if hi - lo > LEAF else [(lo, hi)] for lo, hi in (a, b)]
