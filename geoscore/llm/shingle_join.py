@@ -4,7 +4,7 @@ A document's set holds its distinct shingles of five words. Two documents link
 if their sets reach a Jaccard similarity of ``LEAST`` percent. Nothing is
 estimated: filters only leave out pairs that cannot reach it.
 
-1. Documents with equal sets become one class, aggregated before the shuffle.
+1. Documents with equal sets become one class, for which one of them stands.
 2. Similar sets must share one of their first shingles (a fifth of the set and
    one more) in any order common to all. Shingles that repeat across documents
    come last in that order, so passages shared by many rarely bring them together.
@@ -227,10 +227,13 @@ def _across(buckets: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFr
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``[doc_id, n_shingles, component_id]``: the smallest id among the documents linked with each one."""
     source = texts(docs)
-    sketches = _sketches(source).checkpoint()
-    classes = (sketches.where("n > 0").groupBy("same", "n")
-               .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bits").alias("bits"),
-                    F.first("first").alias("first")).checkpoint())
+    sketches = _sketches(source).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    filled = sketches.where("n > 0 and doc_id is not null")
+    # one row stands for each set; bitmaps and first shingles stay where they are while copied sets are few
+    copied = (filled.groupBy("same", "n").agg(F.min_by("row", "doc_id").alias("chosen"), F.count("*").alias("copies"))
+              .where("copies > 1").checkpoint())
+    classes = (filled.join(maybe_broadcast(copied, F.lit(32)), ["same", "n"], "left")
+               .where("chosen is null or row = chosen").withColumnRenamed("doc_id", "id"))
     postings = classes.select("id", F.explode("first").alias("key"))
     shared = (postings.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("top"))
               .where("pivot < top").drop("top").checkpoint())
@@ -244,8 +247,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     if not rest.isEmpty():
         groups = connected_components(members, links.unionByName(rest), src="a", dst="b")
     # only classes with copies or links need a lookup
-    known = (classes.select("same", "n", "id", "copies").join(groups, "id", "left")
-             .where("copies > 1 or component < id")
+    known = (classes.select("same", "n", "id", "chosen").join(groups, "id", "left")
+             .where("chosen is not null or component < id")
              .select("same", "n", F.coalesce("component", "id").alias("component")))
     return (sketches.select("doc_id", "n", "same").join(maybe_broadcast(known, F.lit(40)), ["same", "n"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
