@@ -68,23 +68,31 @@ def on_any_edge(edges: Column, lon: Column, lat: Column) -> Column:
                     & (lat >= F.least(e["y1"], e["y2"])) & (lat <= F.greatest(e["y1"], e["y2"])))
 
 
-def ray_crossings(edges: Column, lon: Column, lat: Column) -> Column:
-    """Number of edges that a ray from the point towards +longitude crosses.
+def crossed_rings(edges: Column, lon: Column, lat: Column) -> Column:
+    """Ring number of each edge that a ray from the point towards +longitude crosses.
 
     Uses the sign of the cross product instead of the intersection abscissa,
     so there is no division.
     """
-    return F.size(F.filter(edges, lambda e: ((e["y1"] > lat) != (e["y2"] > lat))
-                           & ((_cross(e, lon, lat) > 0) == (e["y2"] > e["y1"]))))
+    crossed = F.filter(edges, lambda e: ((e["y1"] > lat) != (e["y2"] > lat))
+                       & ((_cross(e, lon, lat) > 0) == (e["y2"] > e["y1"])))
+    return F.transform(crossed, lambda e: e["ring"])
 
 
 def strictly_inside(edges: Column, lon: Column, lat: Column) -> Column:
-    """Even-odd containment with boundary points excluded.
+    """Strictly inside the outer ring (number 0) and strictly outside each hole.
 
-    ``edges`` holds every ring of one part (holes included), or at least
-    every edge that can meet a rightward ray from the point.
+    Each ring is judged by its own crossings, so holes may overlap or leave
+    the outer ring. ``edges`` holds every ring of one part, or at least every
+    edge that can meet a rightward ray from the point.
     """
-    return (~on_any_edge(edges, lon, lat)) & (F.pmod(ray_crossings(edges, lon, lat), F.lit(2)) == 1)
+    def odd(rings: Column, ring: Column) -> Column:
+        return F.size(F.filter(rings, lambda r: r == ring)) % 2 == 1
+
+    # the one-element list binds the crossings, which are then computed once
+    inside = F.exists(F.array(crossed_rings(edges, lon, lat)), lambda rings: odd(rings, F.lit(0))
+                      & ~F.exists(rings, lambda r: (r > 0) & odd(rings, r)))
+    return inside & ~on_any_edge(edges, lon, lat)
 
 
 def signed_ring_area(ring: Column) -> Column:

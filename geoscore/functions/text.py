@@ -35,11 +35,35 @@ def full_address(street: Column, suffix: str = CITY_SUFFIX) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """Text to double; null when it is not a finite number."""
-    d = text.try_cast("double")
+    """Text to double; null when it is not a finite decimal number (a type suffix as in ``1.5d`` is not one)."""
+    number = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    d = F.when(number, text.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def to_long(text: Column) -> Column:
     """Text holding an integer to bigint; null otherwise."""
     return F.when(text.rlike(r"^\s*[+-]?\d+\s*$"), F.trim(text).try_cast("bigint"))
+
+
+def _one_value(text: Column) -> Column:
+    # within a list and within an object: text after the value breaks one or the other
+    return ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+            & F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull())
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one JSON object and nothing else; never null.
+
+    Spark's JSON functions ignore text after the value and take single quotes,
+    and VARIANT refuses repeated member names, so no single one of them tells.
+    """
+    strict = F.from_json(text, "_corrupt string", {"columnNameOfCorruptRecord": "_corrupt",
+                                                   "allowSingleQuotes": "false"})
+    return F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & strict["_corrupt"].isNull() & _one_value(text), F.lit(False))
+
+
+def is_json_value(text: Column) -> Column:
+    """True when the text is one JSON value of any kind and nothing else; never null."""
+    return is_json_object(text) | F.coalesce(~text.rlike(r"^[ \t\n\r]*\{") & F.try_parse_json(text).isNotNull()
+                                             & _one_value(text), F.lit(False))

@@ -19,10 +19,11 @@ def latest_counts(changelog: DataFrame, key: tuple[str, ...] = COUNT_KEY) -> Dat
 
     The newest row is the one with the greatest ``batch_id``; repeated rows of
     that batch are one, and if rows of the batch still differ the largest
-    count wins. A replayed batch therefore changes nothing. The max of a
-    struct is computed map-side, so a hot key does not load one task.
+    count wins. A replayed batch therefore changes nothing. Both steps are hash
+    aggregates that start map-side, so no row is sorted and a hot key does not
+    load one task.
     """
-    newest = F.max(F.struct("batch_id", "response_count")).alias("_n")
-    return (changelog.groupBy(*key).agg(newest)
-            .select(*key, F.col("_n.response_count").alias("response_count"),
-                    F.col("_n.batch_id").alias("batch_id")))
+    order = F.coalesce("batch_id", F.lit(-(1 << 63)))
+    return (changelog.groupBy(*key, "batch_id").agg(F.max("response_count").alias("response_count"))
+            .groupBy(*key).agg(F.max_by("response_count", order).alias("response_count"),
+                               F.max("batch_id").alias("batch_id")))

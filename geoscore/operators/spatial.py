@@ -12,7 +12,7 @@ nested-loop join. Both joins here become equi-joins on grid cells instead:
   up its single cell with a left equi-join, so each input row yields exactly
   one output row and no aggregation is needed: the tag works on streams and
   keeps duplicate rows. The containment test is an even-odd ray count over
-  the candidate edges, with points on any edge excluded.
+  the candidate edges of each ring, with points on any edge excluded.
 * Radius search. Each centre is exploded to the cells its search circle
   covers; points join on their own cell and are filtered on the haversine
   distance.
@@ -72,7 +72,7 @@ def polygon_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataF
                          F.array_min(xs).alias("xmin"), F.array_max(xs).alias("xmax"),
                          F.array_min(ys).alias("ymin"), F.array_max(ys).alias("ymax"))
     rings = parts.select("feature_index", "area_name", "part_no", "xmin", "xmax", "ymin", "ymax",
-                         F.explode("rings").alias("ring"))
+                         F.posexplode("rings").alias("ring_no", "ring"))
     n = F.size("ring")
     closed = (F.when((n >= 2) & (F.col("ring")[0] != F.col("ring")[n - 1]),
                      F.concat(F.col("ring"), F.array(F.col("ring")[0])))
@@ -80,9 +80,9 @@ def polygon_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataF
     rings = rings.withColumn("ring", closed).where(F.size("ring") >= 2)
     m = F.size("ring")
     pairs = F.arrays_zip(F.slice("ring", 1, m - 1).alias("a"), F.slice("ring", 2, m - 1).alias("b"))
-    e = (rings.select("feature_index", "area_name", "part_no", "xmin", "xmax", "ymin", "ymax",
+    e = (rings.select("feature_index", "area_name", "part_no", "ring_no", "xmin", "xmax", "ymin", "ymax",
                       F.explode(pairs).alias("e"))
-         .select("feature_index", "area_name", "part_no", "xmin", "xmax", "ymin", "ymax",
+         .select("feature_index", "area_name", "part_no", "ring_no", "xmin", "xmax", "ymin", "ymax",
                  F.col("e.a")[0].alias("x1"), F.col("e.a")[1].alias("y1"),
                  F.col("e.b")[0].alias("x2"), F.col("e.b")[1].alias("y2")))
     row_lo = F.greatest(F.floor((F.least("y1", "y2") - eps) / cell), F.floor(F.col("ymin") / cell))
@@ -95,14 +95,14 @@ def polygon_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataF
     per_part = (e.groupBy("_gx", "_gy", "feature_index", "part_no")
                 .agg(F.first("area_name").alias("area_name"), F.first("xmin").alias("xmin"),
                      F.first("xmax").alias("xmax"), F.first("ymin").alias("ymin"), F.first("ymax").alias("ymax"),
-                     F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")))
+                     F.collect_list(F.struct("x1", "y1", "x2", "y2", F.col("ring_no").alias("ring"))).alias("edges")))
     cand = F.struct("feature_index", "area_name", "xmin", "xmax", "ymin", "ymax", "edges")
     return (per_part.groupBy("_gx", "_gy")
             .agg(F.sort_array(F.collect_list(cand), asc=False).alias("_cands")))
 
 
 def _index_row_bytes() -> Column:
-    per_cand = F.transform("_cands", lambda c: F.size(c["edges"]) * 40
+    per_cand = F.transform("_cands", lambda c: F.size(c["edges"]) * 48
                            + F.coalesce(F.length(c["area_name"]), F.lit(0)) + 64)
     return F.aggregate(per_cand, F.lit(0), lambda a, b: a + b) + 32
 
@@ -113,7 +113,12 @@ class PolygonIndex(NamedTuple):
     cell: float
 
 
-_cell_sizes: dict[tuple[int, float, int], float] = {}
+def _layer_key(areas: DataFrame) -> tuple[int, int]:
+    """The layer's plan and the files it reads: a replaced or extended layer has another key."""
+    return areas.semanticHash(), hash(tuple(sorted(areas.inputFiles())))
+
+
+_cell_sizes: dict[tuple[tuple[int, int], float, int], float] = {}
 
 
 def index_cell_size(areas: DataFrame, min_cell: float = DEFAULT_CELL_DEG,
@@ -122,7 +127,7 @@ def index_cell_size(areas: DataFrame, min_cell: float = DEFAULT_CELL_DEG,
 
     One small aggregate over the layer, measured once per distinct plan.
     """
-    key = (areas.semanticHash(), float(min_cell), int(cells_per_side))
+    key = (_layer_key(areas), float(min_cell), int(cells_per_side))
     if key not in _cell_sizes:
         pos = F.flatten(F.col("rings"))
         xs = F.transform(pos, lambda p: p[0])
@@ -139,7 +144,7 @@ def index_cell_size(areas: DataFrame, min_cell: float = DEFAULT_CELL_DEG,
 # subplan, so Spark builds and broadcasts the index once and reuses it. The
 # oldest entries are dropped beyond a few, so long-running streams (a session
 # per micro-batch) do not accumulate them.
-_prepared: OrderedDict[tuple[int, int, float, int], tuple[object, PolygonIndex]] = OrderedDict()
+_prepared: OrderedDict[tuple[int, tuple[int, int], float, int], tuple[object, PolygonIndex]] = OrderedDict()
 _PREPARED_KEEP = 16
 
 
@@ -151,7 +156,7 @@ def prepared_index(areas: DataFrame, cell_deg: float | None = None,
     """
     cell = float(cell_deg) if cell_deg else index_cell_size(areas)
     session = areas.sparkSession
-    key = (id(session), areas.semanticHash(), cell, int(broadcast_limit))
+    key = (id(session), _layer_key(areas), cell, int(broadcast_limit))
     # the entry keeps its session alive, so its id cannot be reused by another session
     if key not in _prepared or _prepared[key][0] is not session:
         table = maybe_broadcast(polygon_index(areas, cell), _index_row_bytes(), broadcast_limit)
@@ -222,12 +227,21 @@ def radius_join(centres: DataFrame, points: DataFrame, radius_m: float = 2000.0,
     cell = float(cell_deg) if cell_deg else max(span, 1e-6)
     clat = F.col("_clat")
     pole = F.least(F.lit(89.999999), F.abs(clat) + F.lit(span))
-    lon_span = F.lit(span) / F.cos(F.radians(pole))
+    lon_span = F.least(F.lit(180.0), F.lit(span) / F.cos(F.radians(pole)))
+
+    def columns(turn: int) -> Column:
+        return F.sequence(F.floor((F.col("_clon") + turn - lon_span) / cell),
+                          F.floor((F.col("_clon") + turn + lon_span) / cell))
+
+    # a circle that crosses longitude 180 goes on at the other side
+    none = F.array().cast("array<bigint>")
+    reached = F.array_distinct(F.concat(
+        columns(0), F.when(F.col("_clon") + lon_span >= 180, columns(-360)).otherwise(none),
+        F.when(F.col("_clon") - lon_span <= -180, columns(360)).otherwise(none)))
     c = (centres.select(F.col(centre_key).alias("_ckey"), F.col(centre_lon).cast("double").alias("_clon"),
                         F.col(centre_lat).cast("double").alias("_clat"))
          .where(F.col("_clon").isNotNull() & F.col("_clat").isNotNull())
-         .withColumn("_gx", F.explode(F.sequence(F.floor((F.col("_clon") - lon_span) / cell),
-                                                 F.floor((F.col("_clon") + lon_span) / cell))))
+         .withColumn("_gx", F.explode(reached))
          .withColumn("_gy", F.explode(F.sequence(F.floor((clat - span) / cell), F.floor((clat + span) / cell)))))
     c = maybe_broadcast(c, F.lit(48), broadcast_limit)
     p = (points.where(F.col(point_lon).isNotNull() & F.col(point_lat).isNotNull())

@@ -49,8 +49,8 @@ def area_polygon_checks(spark: SparkSession, root: str) -> DataFrame:
 def area_geojson_features(spark: SparkSession, root: str) -> DataFrame:
     """Each feature as minimal GeoJSON text ``{"type":"Feature","id":name,"geometry":G}``.
 
-    The geometry text is embedded unchanged, so type and coordinates are the
-    feature's own.
+    The geometry text is embedded with its line breaks made spaces, so type and
+    coordinates are the feature's own and a feature takes one line.
     """
     a = area_src.read_areas(spark, root)
     return a.select("feature_index", feature_json(F.col("area_name"), F.col("geometry")).alias("feature"))
@@ -61,7 +61,7 @@ def feature_json(name: F.Column, geometry: F.Column) -> F.Column:
     id_json = F.to_json(F.struct(name.alias("id")), {"ignoreNullFields": "false"})
     # id_json is {"id":...} on one line; keep the member and splice in the geometry
     id_member = F.regexp_extract(id_json, r"^\{(.*)\}$", 1)
-    return F.concat(F.lit('{"type":"Feature",'), id_member, F.lit(',"geometry":'), geometry, F.lit("}"))
+    return F.concat(F.lit('{"type":"Feature",'), id_member, F.lit(',"geometry":'), F.regexp_replace(geometry, r"[\r\n]+", " "), F.lit("}"))
 
 
 def _segments(areas: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,10 @@ def business_hotspots(spark: SparkSession, root: str, k: int = 10, seed: int = 4
            .where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
                   & ~((F.col("longitude") == 0) & (F.col("latitude") == 0)))
            .select("business_id", "longitude", "latitude"))
-    features = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features").transform(pts)
+    # a degree of longitude is shorter than one of latitude: scale it, so that distances are those on the ground
+    middle = pts.agg(F.avg("latitude")).first()[0] or 0.0
+    scaled = pts.withColumn("east", F.col("longitude") * math.cos(math.radians(middle)))
+    features = VectorAssembler(inputCols=["east", "latitude"], outputCol="features").transform(scaled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="hotspot").fit(features)
     return (model.transform(features).groupBy("hotspot")
             .agg(F.avg("longitude").alias("longitude"), F.avg("latitude").alias("latitude"),

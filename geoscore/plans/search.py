@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoscore.functions.text import is_json_object
 from geoscore.operators.spatial import tag_points
 from geoscore.plans.sql_common import AREA_EDGES_CTE, tag_cte
 from geoscore.sources.areas import read_areas
@@ -16,21 +17,21 @@ from geoscore.sources.tables import read_table
 
 
 def responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "search_responses", parallel=True)
+    return read_table(spark, root, "search_responses")
 
 
 def parsed_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Responses with the body parsed once into ``_v`` (a VARIANT, null when not JSON).
+    """Responses with the body parsed once into ``_v`` (a VARIANT, null when not one JSON object).
 
     The parse sits in a generator so that filters on it are not pushed below
     it and evaluated a second time.
     """
-    parsed = F.array(F.struct(F.try_parse_json(F.col("body")).alias("_v")))
+    parsed = F.array(F.struct(F.when(is_json_object(F.col("body")), F.try_parse_json(F.col("body"))).alias("_v")))
     return responses(spark, root).select("*", F.inline(parsed))
 
 
 def _is_object() -> Column:
-    return F.col("_v").isNotNull() & F.col("body").rlike(r"^[ \t\n\r]*\{")
+    return F.col("_v").isNotNull()
 
 
 def _has_error() -> Column:

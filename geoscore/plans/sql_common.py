@@ -25,11 +25,12 @@ area_geo AS (
 area_part AS (
   SELECT feature_index, area_name, unnest(range(1, len(parts) + 1)) AS part_no, parts FROM area_geo),
 area_ring AS (
-  SELECT feature_index, area_name, part_no, unnest(parts[part_no]) AS ring FROM area_part),
+  SELECT feature_index, area_name, part_no, unnest(range(1, len(parts[part_no]) + 1)) AS ring_no,
+         unnest(parts[part_no]) AS ring FROM area_part),
 area_pos AS (
-  SELECT feature_index, area_name, part_no, ring, unnest(range(1, len(ring))) AS i FROM area_ring),
+  SELECT feature_index, area_name, part_no, ring_no, ring, unnest(range(1, len(ring))) AS i FROM area_ring),
 area_edge0 AS (
-  SELECT feature_index, area_name, part_no,
+  SELECT feature_index, area_name, part_no, ring_no,
          ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2 FROM area_pos),
 area_edges AS (
   SELECT e.*, b.bx0, b.bx1, b.by0, b.by1
@@ -45,8 +46,8 @@ def tag_cte(out: str, src: str, lon: str, lat: str) -> str:
     cross = f"(e.x2 - e.x1) * (s.{lat} - e.y1) - (e.y2 - e.y1) * (s.{lon} - e.x1)"
     return f"""
 {out}_src AS (SELECT *, row_number() OVER () AS _rid FROM {src}),
-{out}_pp AS (
-  SELECT s._rid, e.feature_index, e.area_name, e.part_no,
+{out}_ring AS (
+  SELECT s._rid, e.feature_index, e.area_name, e.part_no, e.ring_no,
          bool_or({cross} = 0
                  AND s.{lon} BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
                  AND s.{lat} BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge,
@@ -54,10 +55,14 @@ def tag_cte(out: str, src: str, lon: str, lat: str) -> str:
                   THEN 1 ELSE 0 END) AS crossings
   FROM {out}_src s JOIN area_edges e
     ON s.{lon} > e.bx0 AND s.{lon} < e.bx1 AND s.{lat} > e.by0 AND s.{lat} < e.by1
-  GROUP BY s._rid, e.feature_index, e.area_name, e.part_no),
+  GROUP BY s._rid, e.feature_index, e.area_name, e.part_no, e.ring_no),
+{out}_pp AS (
+  SELECT _rid, feature_index, area_name,
+         bool_and(NOT on_edge AND crossings % 2 = CASE WHEN ring_no = 1 THEN 1 ELSE 0 END) AS inside
+  FROM {out}_ring GROUP BY _rid, feature_index, area_name, part_no),
 {out}_hit AS (
   SELECT _rid, arg_max(area_name, feature_index) AS nb FROM {out}_pp
-  WHERE NOT on_edge AND crossings % 2 = 1 GROUP BY _rid),
+  WHERE inside GROUP BY _rid),
 {out} AS (
   SELECT s.* EXCLUDE (_rid), coalesce(h.nb, 'NA') AS neighbourhood
   FROM {out}_src s LEFT JOIN {out}_hit h USING (_rid))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoscore.functions.text import to_double
+from geoscore.functions.text import is_json_object, is_json_value, to_double
 
 _S = T.StringType()
 
@@ -83,21 +83,13 @@ def message_schema(fields: tuple[str, ...] | None = None) -> T.StructType:
     return T.StructType(top)
 
 
-CORRUPT = "_corrupt"
-
-
 def parse_message(value: Column, schema: T.StructType = RSVP_SCHEMA) -> Column:
-    """The RSVP struct; null fields for empty, truncated or non-object values.
+    """The RSVP struct; null unless the payload is one JSON object.
 
-    The JSON reader would keep the fields read before a truncation; the
-    corrupt-record column flags such values in the same pass, and a flagged
-    value that is not valid JSON is discarded whole. Valid JSON that merely
-    mismatches the schema keeps the fields that fit.
+    An object that merely mismatches the schema keeps the fields that fit.
     """
     text = decoded_text(value)
-    with_flag = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, _S)])
-    parsed = F.from_json(text, with_flag, {"columnNameOfCorruptRecord": CORRUPT})
-    return F.when(parsed[CORRUPT].isNull() | F.try_parse_json(text).isNotNull(), parsed)
+    return F.when(is_json_object(text), F.from_json(text, schema))
 
 
 def with_message(records: DataFrame, schema: T.StructType = RSVP_SCHEMA) -> DataFrame:
@@ -145,18 +137,14 @@ def quarantine_reason(value: Column) -> Column:
     """
     raw = value.cast("string")
     text = F.make_valid_utf8(raw)
-    parsed = F.try_parse_json(text)
-    is_object = text.rlike(r"^[ \t\n\r]*\{")
-    group = F.try_variant_get(parsed, "$.group", "variant")
     return (F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
             .when(~F.is_valid_utf8(raw), F.lit("not_utf8"))
-            .when(parsed.isNull(), F.lit("not_json"))
-            .when(~is_object, F.lit("not_object"))
-            .when(group.isNull() | F.is_variant_null(group), F.lit("no_group")))
+            .when(~is_json_value(text), F.lit("not_json"))
+            .when(~text.rlike(r"^[ \t\n\r]*\{"), F.lit("not_object"))
+            .when(F.get_json_object(text, "$.group").isNull(), F.lit("no_group")))
 
 
 def publishable(value: Column) -> Column:
     """True when the payload is strict UTF-8 holding one JSON object."""
     raw = value.cast("string")
-    return (value.isNotNull() & F.is_valid_utf8(raw) & F.try_parse_json(raw).isNotNull()
-            & raw.rlike(r"^[ \t\n\r]*\{"))
+    return value.isNotNull() & F.is_valid_utf8(raw) & is_json_object(raw)

@@ -15,28 +15,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan over the cluster when it has fewer partitions than cores.
-
-    A small table stored as one row group scans as one task; its per-row work
-    (JSON parsing, containment tests) would then run on one core. Large
-    tables already split into many partitions and are left alone, so this
-    adds no shuffle at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, root: str, name: str, parallel: bool = False) -> DataFrame:
-    """The table's Parquet scan; ``parallel`` spreads a scan of few splits (for per-row heavy work).
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table's Parquet scan.
 
     Known tables are read with their declared schema; others infer it.
     """
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
-    df = reader.parquet(table_path(root, name))
-    return spread(df) if parallel else df
+    return reader.parquet(table_path(root, name))
 
 
 def register_tables(spark: SparkSession, root: str, names: tuple[str, ...] | None = None) -> list[str]:

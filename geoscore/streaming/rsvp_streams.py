@@ -81,16 +81,25 @@ def running_counts(envelopes: DataFrame, city: str = "Toronto") -> DataFrame:
     return counts.response_counts(src.with_group_position(city_records(envelopes, city)))
 
 
-def running_counts_deduped(envelopes: DataFrame, city: str = "Toronto") -> DataFrame:
-    """Running counts in which each RSVP version (rsvp_id, mtime) counts once.
+VERSION = ("rsvp_id", "mtime")
 
-    Deduplication state keeps every version seen, so copies arriving any time
-    later are still dropped; it grows with versions, not with deliveries.
+
+def earliest_records(envelopes: DataFrame, city: str = "Toronto") -> DataFrame:
+    """The earliest record of each RSVP version (rsvp_id, mtime): by broker time, partition and offset.
+
+    The state keeps one record a version, so it grows with versions, not with
+    deliveries. A copy that arrives later but was sent earlier replaces it.
     """
-    rows = (city_records(envelopes, city, extra=("rsvp_id", "mtime"))
-            .where(F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull())
-            .dropDuplicates(["rsvp_id", "mtime"]))
-    return counts.response_counts(src.with_group_position(rows))
+    rows = (city_records(envelopes, city, extra=VERSION)
+            .where(F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull()))
+    first = F.min(F.struct("broker_time", "partition", "offset", *POSITION)).alias("first")
+    return rows.groupBy(*VERSION).agg(first)
+
+
+def deduped_counts(changelog: DataFrame) -> DataFrame:
+    """Response counts over the newest state of each version in a changelog of ``earliest_records``."""
+    versions = sinks.latest_rows(changelog, VERSION, ("first",))
+    return counts.response_counts(src.with_group_position(versions.select("first.*")))
 
 
 def tagged_records(envelopes: DataFrame, areas: DataFrame, city: str = "Toronto",
@@ -162,16 +171,20 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/geoscore-runs/{name}-{uuid.uuid4().hex}"
 
 
-def _final_changelog(spark: SparkSession, updates: DataFrame, name: str, key: tuple[str, ...],
-                     values: tuple[str, ...]) -> DataFrame:
+def _changelog(spark: SparkSession, updates: DataFrame, name: str) -> DataFrame:
+    """Run ``updates`` over all that is stored and return the changelog written."""
     folder = _run_folder(spark, name)
     start_changelog(updates, f"{folder}/changelog", f"{folder}/checkpoint", available_now=True).awaitTermination()
     try:
-        log = sinks.read_changelog(spark, f"{folder}/changelog")
+        return sinks.read_changelog(spark, f"{folder}/changelog")
     except AnalysisException:
         # an empty topic ran no micro-batch: no changelog, no rows
-        log = spark.createDataFrame([], updates.schema).withColumn(sinks.BATCH_COLUMN, F.lit(0).cast("bigint"))
-    return sinks.latest_rows(log, key, values)
+        return spark.createDataFrame([], updates.schema).withColumn(sinks.BATCH_COLUMN, F.lit(0).cast("bigint"))
+
+
+def _final_changelog(spark: SparkSession, updates: DataFrame, name: str, key: tuple[str, ...],
+                     values: tuple[str, ...]) -> DataFrame:
+    return sinks.latest_rows(_changelog(spark, updates, name), key, values)
 
 
 def rsvp_stream_changelog(spark: SparkSession, root: str, city: str = "Toronto") -> DataFrame:
@@ -181,9 +194,9 @@ def rsvp_stream_changelog(spark: SparkSession, root: str, city: str = "Toronto")
 
 
 def rsvp_stream_dedup(spark: SparkSession, root: str, city: str = "Toronto") -> DataFrame:
-    """Final running counts with each RSVP version counted once."""
-    return _final_changelog(spark, running_counts_deduped(table_stream(spark, root), city), "rsvp_stream_dedup",
-                            counts.COUNT_KEY, ("response_count",))
+    """Final counts with each RSVP version counted once, through its earliest record."""
+    updates = earliest_records(table_stream(spark, root), city)
+    return deduped_counts(_changelog(spark, updates, "rsvp_stream_dedup"))
 
 
 def area_responses_stream(spark: SparkSession, root: str, city: str = "Toronto") -> DataFrame:

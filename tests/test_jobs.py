@@ -34,15 +34,18 @@ def layer():
 
 
 def _inside_part(rings, x, y):
-    crossings = 0
-    for ring in rings:
+    # strictly inside the outer ring, which is the first, and strictly outside each hole
+    for number, ring in enumerate(rings):
+        crossings = 0
         for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
             c = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
             if c == 0 and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2):
                 return False
             if (y1 > y) != (y2 > y) and (c > 0) == (y2 > y1):
                 crossings += 1
-    return crossings % 2 == 1
+        if crossings % 2 != (number == 0):
+            return False
+    return True
 
 
 def area_of(layer, x, y):

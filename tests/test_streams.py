@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
@@ -59,7 +60,8 @@ def test_dedup_stream_counts_each_version_once(spark):
     root = data_dir("sf0.01")
     rows = (rsvp.flat_rows(spark, root, extra=("rsvp_id", "mtime"))
             .where((F.col("group_city") == "Toronto") & F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull())
-            .dropDuplicates(["rsvp_id", "mtime"]))
+            .withColumn("nth", F.row_number().over(Window.partitionBy("rsvp_id", "mtime")
+                                                   .orderBy("broker_time", "partition", "offset"))).where("nth = 1"))
     assert rows_of(rs.rsvp_stream_dedup(spark, root)) == rows_of(rsvp.keyed_counts(rows))
 
 
@@ -131,10 +133,9 @@ def test_dedup_state_survives_restarts(spark, scratch):
     root = data_dir("sf0.01")
     ckpt, log = os.path.join(scratch, "ckpt"), os.path.join(scratch, "log")
     for glob in _grow_topic(spark, scratch, root, "dedup"):
-        updates = rs.running_counts_deduped(rs.topic_stream(spark, glob))
+        updates = rs.earliest_records(rs.topic_stream(spark, glob))
         rs.start_changelog(updates, log, ckpt, available_now=True).awaitTermination()
-    final = sinks.latest_rows(sinks.read_changelog(spark, log), counts.COUNT_KEY, ("response_count",))
-    assert rows_of(final) == rows_of(rs.rsvp_stream_dedup(spark, root))
+    assert rows_of(rs.deduped_counts(sinks.read_changelog(spark, log))) == rows_of(rs.rsvp_stream_dedup(spark, root))
 
 
 def test_live_scorecard_survives_restarts(spark, scratch):
