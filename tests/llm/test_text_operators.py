@@ -203,6 +203,12 @@ def test_line_dedup(spark, docs, no_docs):
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
 
+def test_a_row_stored_twice_keeps_its_lines(spark):
+    text = "alpha beta gamma delta epsilon zeta\nfirst second third fourth fifth sixth"
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["text"]) for r in line_dedup.dedup_lines(rows).collect()) == [(1, text), (1, text), (2, "")]
+
+
 # language model
 
 def test_base_scores_equal_counts(docs, no_docs):
