@@ -12,6 +12,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from geoscore.llm import (bpe, decontamination, language_id, language_model, line_dedup, line_quality, main_text,
                           quoted_replies, shingle_join, spot_signatures)
 
@@ -198,7 +199,7 @@ def test_line_dedup(spark, docs, no_docs):
     got = by_id(line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")))
     assert [got[k]["text"] for k in range(1, 9)] == [
         f"{line}\nshort", "short\nshort", "own words that stay in here", "", "", rows[5][1], None, ""]
-    assert [k for k in range(1, 9) if got[k]["emptied"]] == [2, 4, 5]
+    assert [k for k in range(1, 9) if got[k]["emptied"]] == [4, 5]
     assert set(by_id(line_dedup.dedup_lines(docs))) == IDS
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
@@ -209,6 +210,14 @@ def test_a_row_stored_twice_keeps_its_lines(spark):
     assert sorted((r["doc_id"], r["text"]) for r in line_dedup.dedup_lines(rows).collect()) == [(1, text), (1, text), (2, "")]
 
 
+def test_documents_go_only_if_nothing_is_left(spark):
+    licence = "this text may be copied by all who name its author"
+    rows = [(1, licence), (2, f"{licence}\n春の海ひねもすのたりのたりかな"), (3, f"{licence}\n\n \t"), (4, f"milk\n{licence}\nbread")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: licence, 2: "春の海ひねもすのたりのたりかな", 4: "milk\nbread"}
+
+
 # language model
 
 def test_base_scores_equal_counts(docs, no_docs):
