@@ -198,12 +198,32 @@ def test_line_dedup(spark, docs, no_docs):
             (4, line.replace("zeta ", "")), (5, "extra " + line), (6, line.replace("beta gamma delta epsilon", "b g d e")), (7, None), (8, "")]
     got = by_id(line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")))
     assert [got[k]["text"] for k in range(1, 9)] == [
-        f"{line}\nshort", "short\nshort", "own words that stay in here", "", "", rows[5][1], None, ""]
-    assert [k for k in range(1, 9) if got[k]["emptied"]] == [4, 5]
+        f"{line}\nshort", "", "own words that stay in here", "", "", rows[5][1], None, ""]
+    assert [k for k in range(1, 9) if got[k]["emptied"]] == [2, 4, 5]
     assert set(by_id(line_dedup.dedup_lines(docs))) == IDS
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
 
+def test_every_line_with_one_changed_run_is_found(spark):
+    rows = []
+    for n in (5, 6, 7, 8, 9, 10, 11, 12, 13, 15, 18, 20, 21, 25, 30, 41, 81, 161):
+        run = max(1, n // 20)
+        for start, (old, new) in itertools.product(range(n + 1), ((run, run), (run, 0), (0, run))):
+            # every pair has words of its own
+            words = [f"p{len(rows)}w{k}" for k in range(n)]
+            changed = words[:start] + [f"p{len(rows)}x{k}" for k in range(new)] + words[start + old:]
+            if start + old <= n and len(changed) >= line_dedup.MIN_WORDS:
+                rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(changed))]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == set(range(1, len(rows), 2))
+
+
+def test_short_lines_go_as_exact_repeats_only(spark):
+    rows = [(1, "Read more here\n春の海ひねもす"), (2, "read  more here\n\nRead more there\n春の海ひねもす")]
+    got = by_id(line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[2]["text"] == "\nRead more there"
+
+
 def test_a_row_stored_twice_keeps_its_lines(spark):
     text = "alpha beta gamma delta epsilon zeta\nfirst second third fourth fifth sixth"
     rows = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
