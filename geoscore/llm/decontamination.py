@@ -13,8 +13,10 @@ A candidate is confirmed by the longest common subsequence of the item's words
 and the text around the window: if it covers ``COPY`` of the item, or ``ANSWER``
 of it while the item's last line stands there word for word.
 
-The items are taken in blocks of ``BLOCK``, with one pass over the corpus each,
-so a task holds few latent vectors however many items there are. Only letters
+The items are taken in blocks of at most ``RANK`` passages, with one pass over the
+corpus each, so a task holds few latent vectors however many items there are. An
+item of more passages is a block of its own. There is a latent dimension for
+every passage of a block, so that none is lost in the projection. Only letters
 and digits count, in lower case. Null and empty texts hold no passages, and
 items without words are never found.
 """
@@ -36,7 +38,7 @@ from geoscore.llm.common import map_texts, read, texts
 WINDOW, STEP = 16, 4
 COSINE = 0.6
 COPY, ANSWER = 0.75, 0.5
-BLOCK, RANK = 200, 512
+RANK = 512
 SLOTS = 1 << 18
 POWER_ROUNDS = 2
 _WORD = re.compile(r"[^\W_]+")
@@ -97,7 +99,7 @@ class Index:
     def fit(self, spark: SparkSession) -> None:
         """Randomised SVD; the passages are dealt out and only their summed products come back."""
         rows = self.matrix()
-        rank = min(RANK, *rows.shape)
+        rank = min(rows.shape)
         basis = np.linalg.qr(np.random.default_rng(7).standard_normal((rows.shape[1], rank)).astype(np.float32))[0]
         parts = [(part.tobytes(),) for part in np.array_split(rows, min(len(rows), 4))]
         dealt = spark.createDataFrame(parts, "rows binary").repartition(len(parts))
@@ -175,7 +177,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("cosine", pa.float64()), ("common", pa.float64())])
     found = spark.createDataFrame([], "doc_id long, item_id long, cosine double, common double")
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    weight, block = None, []
+    weight, block, room = None, [], RANK
 
     def search_block(found: DataFrame) -> DataFrame:
         index = Index(block, weight)
@@ -193,9 +195,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     for row in items.sort("item_id", "text").toLocalIterator():
         weight = word_weights(source) if weight is None else weight
+        size = sum(1 for _ in _passages(words(row["text"])))
+        if block and size > room:
+            found, block, room = search_block(found), [], RANK
         block.append(tuple(row))
-        if len(block) == BLOCK:
-            found, block = search_block(found), []
+        room -= size
     return search_block(found) if block else found
 
 

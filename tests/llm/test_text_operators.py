@@ -269,6 +269,14 @@ def test_leaks(spark, docs, no_docs):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_items_are_found(spark):
+    draw = random.Random(9)
+    items = [" ".join(f"v{draw.randrange(20_000)}" for _ in range(300)) for _ in range(60)]
+    docs = spark.createDataFrame([(k, f"before it {text} after it") for k, text in enumerate(items)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, docs.select(F.col("doc_id").alias("item_id"), "text"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, k) for k in range(60)]
+
+
 # replies
 
 def test_reply_conversations(spark):
