@@ -11,7 +11,8 @@ vector.
 
 A candidate is confirmed by the longest common subsequence of the item's words
 and the text around the window: if it covers ``COPY`` of the item, or ``ANSWER``
-of it while the item's last line stands there word for word.
+of it while the item's last line stands there word for word. So does any run of
+``RUN`` words that both have in common, whatever share of a long item it is.
 
 The items are taken in blocks of at most ``RANK`` passages, with one pass over the
 corpus each, so a task holds few latent vectors however many items there are. An
@@ -38,6 +39,7 @@ from geoscore.llm.common import map_texts, read, texts
 WINDOW, STEP = 16, 4
 COSINE = 0.6
 COPY, ANSWER = 0.75, 0.5
+RUN = 24
 RANK = 512
 SLOTS = 1 << 18
 POWER_ROUNDS = 2
@@ -70,6 +72,14 @@ def word_weights(docs: DataFrame) -> np.ndarray:
     return np.log((n.max(initial=0) + 2) / (n + 1)).astype(np.float32)
 
 
+def _runs(code: np.ndarray) -> np.ndarray:
+    """Hash of the RUN words from each place on."""
+    found = np.zeros(max(0, len(code) - RUN + 1), np.uint64)
+    for k in range(RUN if len(found) else 0):
+        found = found * np.uint64(0x9E3779B97F4A7C15) + code[k:k + len(found)]
+    return found
+
+
 def _passages(code: np.ndarray) -> Iterator[np.ndarray]:
     """Passages that cover an item; the last one ends with it."""
     for start in range(0, max(1, len(code) - WINDOW // 2), WINDOW):
@@ -83,6 +93,7 @@ class Index:
     def __init__(self, items: list[tuple[int, str]], weight: np.ndarray):
         self.items = [(i, words(t), words((t or "").strip().split("\n")[-1])) for i, t in items]
         self.items = [x for x in self.items if len(x[1])]
+        self.runs = [np.unique(_runs(x[1])) for x in self.items]
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x[1] for x in self.items)]))
         self.weight = weight
         self.owner = np.array([k for k, x in enumerate(self.items) for _ in _passages(x[1])], np.int64)
@@ -149,7 +160,8 @@ class Index:
                 first = start[lo + window]
                 around = code[max(0, first - len(item[1])):first + length + len(item[1])]
                 common = common_words(item[1], around) / len(item[1])
-                if common >= COPY or (common >= ANSWER and _stands_in(item[2], around)):
+                if (common >= COPY or (common >= ANSWER and _stands_in(item[2], around))
+                        or np.isin(_runs(around), self.runs[k]).any()):
                     best[k] = max(best.get(k, (0.0, 0.0)), (float(min(1, cosine[window, passage])), common), key=lambda x: x[1])
         return [(self.items[k][0], *found) for k, found in sorted(best.items())]
 

@@ -277,6 +277,15 @@ def test_long_items_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(k, k) for k in range(60)]
 
 
+def test_half_of_a_long_item_is_found(spark):
+    draw = random.Random(10)
+    item = [f"v{draw.randrange(20_000)}" for _ in range(200)]
+    docs = spark.createDataFrame([(1, " ".join(item[:100])), (2, " ".join(item[60:100] + ["own"] * 90)), (3, " ".join(item[:12]))],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, " ".join(item[:150]) + "\n" + " ".join(item[150:]))], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in decontamination.find_leaks(docs, benchmark).collect()) == [1, 2]
+
+
 # replies
 
 def test_reply_conversations(spark):
