@@ -1,8 +1,10 @@
 """Conversations from messages that quote each other.
 
 Lines that start with ``>`` are quotes; the number of marks is their level. The
-text of each level is normalised (case, white space) and hashed, as a whole and
-by paragraph, as are the words that every message adds itself. A message
+text of each level is normalised (case, white space) and hashed: as a whole, by
+unbroken run of lines, by paragraph and by line, so that quotes of parts with
+answers in between are found too. So are the words that every message adds
+itself. A message
 answers the newest earlier one whose own words it quotes: at the lowest level
 that is found, with the longest passage. Messages can quote each other within
 one ``scope`` (a mailing list, a channel) only.
@@ -35,36 +37,39 @@ def _at_level(lines: Column, level: Column) -> Column:
     return F.array_join(F.transform(own, lambda x: x["text"]), "\n")
 
 
+def _runs_at_level(lines: Column, level: Column) -> Column:
+    """The same with a form feed in place of every other line, so that unbroken runs stay apart."""
+    return F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["text"]).otherwise("\f")), "\n")
+
+
 def passages(text: Column) -> Column:
-    """Hash and length of a text's passages: its paragraphs and the whole."""
-    parts = F.array_distinct(F.concat(F.split(text, r"\n\s*\n"), F.array(text)))
+    """Hash and length of a text's passages: the whole, its runs between form feeds, its paragraphs and lines."""
+    parts = F.array_distinct(F.concat(F.split(text, "\f"), F.split(text, r"\n\s*\n"), F.split(text, "\n"), F.array(text)))
     plain = F.transform(parts, lambda p: F.trim(F.regexp_replace(F.lower(p), r"\s+", " ")))
     return F.transform(F.array_distinct(F.filter(plain, lambda p: p != "")),
                        lambda p: F.struct(F.xxhash64(p).alias("hash"), F.length(p).alias("size")))
 
 
 def split_quotes(messages: DataFrame) -> DataFrame:
-    """``[scope, message, text, quotes]``: own words, and the text of each quote level."""
+    """``[scope, message, text, levels]``: own words, and the runs of lines of each level, own words included."""
     lines = F.transform(F.split("text", "\n", -1), lambda x: F.struct(
         _level(x).alias("level"), F.regexp_replace(x, _MARKS, "").alias("text"), x.rlike(r"(?i)^on .*\bwrote:\s*$").alias("intro")))
     levels = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["level"])))
     return (messages.withColumn("lines", F.filter(lines, lambda x: (x["level"] > 0) | ~x["intro"]))
             .select("scope", "message", F.regexp_replace(_at_level(F.col("lines"), F.lit(0)), r"^\s+|\s+$", "").alias("text"),
-                    F.transform(F.filter(levels, lambda n: n > 0), lambda n: F.struct(
-                        n.alias("level"), _at_level(F.col("lines"), n).alias("text"))).alias("quotes")))
+                    F.transform(levels, lambda n: F.struct(
+                        n.alias("level"), _runs_at_level(F.col("lines"), n).alias("text"))).alias("levels")))
 
 
 def link_replies(split: DataFrame) -> DataFrame:
     """``[scope, message, parent]`` of the messages that quote an earlier one."""
-    own = (split.select("scope", "message", F.explode(passages(F.col("text"))).alias("p"))
-           .select("scope", "message", "p.hash", "p.size", F.lit(0).alias("level")))
-    quoted = (split.select("scope", "message", F.explode("quotes").alias("q"))
-              .select("scope", "message", "q.level", F.explode(passages(F.col("q.text"))).alias("p"))
-              .select("scope", "message", "p.hash", "p.size", "level"))
+    said = (split.select("scope", "message", F.explode("levels").alias("q"))
+            .select("scope", "message", "q.level", F.explode(passages(F.col("q.text"))).alias("p"))
+            .select("scope", "message", "p.hash", "p.size", "level"))
     # the newest original before each quote, without pairing all equal passages
     before = Window.partitionBy("scope", "hash").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
     source = F.last(F.when(F.col("level") == 0, F.col("message")), ignorenulls=True).over(before)
-    found = own.unionByName(quoted).withColumn("source", source).where("level > 0 and source is not null")
+    found = said.withColumn("source", source).where("level > 0 and source is not null")
     return found.groupBy("scope", "message").agg(
         F.max_by("source", F.struct(-F.col("level"), "size", "source")).alias("parent"))
 

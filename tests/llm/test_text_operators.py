@@ -299,3 +299,14 @@ def test_reply_conversations(spark):
         (1, 0, None), (1, 1, 1), (1, 2, 2), (1, 1, 1), (5, 0, None), (6, 0, None)]
     assert [got["l", k]["text"] for k in (2, 3, 6)] == ["Yes, at noon.", "Fine.", None]
     assert got["m", 2]["parent"] is None
+
+
+def test_quotes_with_answers_in_between(spark):
+    # an invented mail thread
+    rows = [("l", 1, "Shall we meet?\n\nWho brings the\nold map?"), ("l", 2, "Unrelated."),
+            ("l", 3, "> Shall we meet?\nYes.\n> Who brings the\n> old map?\nI do."), ("l", 4, "> old map?\nWhich one?"),
+            ("l", 5, ">> Who brings the\n>> old map?\n> I do.\nGood.")]
+    got = {r["message"]: r for r in quoted_replies.reply_conversations(
+        spark.createDataFrame(rows, "scope string, message long, text string")).collect()}
+    assert [got[k]["parent"] for k in range(1, 6)] == [None, None, 1, 1, 3]
+    assert got[3]["text"] == "Yes.\nI do."
