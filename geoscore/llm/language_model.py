@@ -7,10 +7,11 @@ softmax over hashed features: the word before, the two words before together,
 the second and third word before alone (skips), and the ending before. Within a
 class, a token has its smoothed relative frequency.
 
-All counts come from all training texts, so they grow with the corpus. The
-softmax weights are fitted on at most ``SAMPLE`` training documents, picked by a
-hash of the id: in each round, every task improves the current weights on its
-share of them, and their mean is the next round's start.
+Counts and softmax weights come from all training texts. In each round, every
+task improves the current weights on its share of about ``TASK_TOKENS`` tokens,
+and each row's mean change over the tasks that met it is added for the next
+round. The table of weights has a row or more for each distinct training token,
+so it grows with the corpus; it must fit into the memory of a task.
 
 The most frequent ``HEAD`` tokens' counts go to every task; all other tokens of
 a text are looked up by a join. Tokens are lower-cased (A-Z) words between ASCII
@@ -28,14 +29,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoscore.llm.common import map_texts, read, remainder, texts
+from geoscore.llm.common import _pieces, map_texts, read, remainder, texts
 
 HEAD = 1 << 17
-SAMPLE = 3_000
-ROUNDS, TASKS = 3, 6
+ROUNDS, TASK_TOKENS = 3, 1 << 22
 SINGLES, ENDINGS = 15, 16
 CLASSES = SINGLES + ENDINGS + 1
-FEATURES = 1 << 14
+LEAST_FEATURES, CHUNK = 1 << 14, 1 << 12
 BATCH = 2_048
 _HASH = xxhash.xxh3_64_intdigest
 _END = np.uint64(_HASH(b""))
@@ -57,13 +57,14 @@ def tokens(batch: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return code, np.where(code == _END, _END_CLASS, ending), count
 
 
-def _features(code: np.ndarray, ending: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Weight rows of every token's five context features; texts start without a context."""
+def _features(code: np.ndarray, ending: np.ndarray, count: np.ndarray, size: int) -> np.ndarray:
+    """Rows, in a table of ``size``, of every token's five context features; texts start without a context."""
+    shift = np.uint64(65 - size.bit_length())
     place = np.arange(len(code)) - np.repeat(np.cumsum(count) - count, count)
     one, two, three = (np.where(place >= k, np.roll(code, k), np.uint64(0)) for k in (1, 2, 3))
     before = np.where(place >= 1, np.roll(ending, 1), CLASSES).astype(np.uint64)
     parts = (one, one + two * _MIX[1], two, three, before)
-    return np.stack([((p + np.uint64(k + 1)) * _MIX[k] >> np.uint64(50)).astype(np.int64) for k, p in enumerate(parts)], axis=1)
+    return np.stack([((p + np.uint64(k + 1)) * _MIX[k] >> shift).astype(np.int64) for k, p in enumerate(parts)], axis=1)
 
 
 def _log_classes(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -83,11 +84,10 @@ def _class_of(code: np.ndarray, ending: np.ndarray, singles: np.ndarray) -> np.n
     return np.where(singles[at] == code, ENDINGS + 1 + at, ending)
 
 
-def improve(weights: np.ndarray, batch: list[str], singles: np.ndarray) -> np.ndarray:
-    """One pass of gradient steps, scaled by each row's past gradients."""
-    weights, past = weights.copy(), np.full(len(weights), 1e-3, np.float32)
+def improve(weights: np.ndarray, past: np.ndarray, batch: list[str | None], singles: np.ndarray) -> None:
+    """One pass of gradient steps, scaled by each row's past gradients; changes both arrays."""
     code, ending, count = tokens(batch)
-    rows, target = _features(code, ending, count), _class_of(code, ending, singles)
+    rows, target = _features(code, ending, count, len(weights)), _class_of(code, ending, singles)
     for lo in range(0, len(code), BATCH):
         own, want = rows[lo:lo + BATCH], target[lo:lo + BATCH]
         slope = np.exp(_log_classes(weights, own))
@@ -99,26 +99,46 @@ def improve(weights: np.ndarray, batch: list[str], singles: np.ndarray) -> np.nd
         at = at[order][first]
         past[at] += (total ** 2).mean(axis=1)
         weights[at] -= 0.1 * total / np.sqrt(past[at])[:, None]
-    return weights
 
 
-def train_classes(training: DataFrame, singles: np.ndarray, sample: int = SAMPLE) -> np.ndarray:
-    """Class weights: rounds of parallel passes over shares of the sample, averaged."""
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
-    share = min(1.0, sample / max(1, training.count()))
-    picked = (training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= int(share * 1_000_003))
-              .repartition(TASKS))
+def _mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean change of each row over the tasks that changed it, by chunk of the table."""
+    sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for chunk, rows, change in zip(*(batch[name].to_pylist() for name in ("chunk", "rows", "change"))):
+            total, n = sums.setdefault(chunk, (np.zeros((CHUNK, CLASSES), np.float32), np.zeros((CHUNK, 1), np.float32)))
+            at = np.frombuffer(rows, np.int16)
+            total[at] += np.frombuffer(change, np.float16).reshape(-1, CLASSES)
+            n[at] += 1
+    for chunk, (total, n) in sums.items():
+        yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int32()), "change": [(total / np.maximum(n, 1)).tobytes()]})
+
+
+def train_classes(training: DataFrame, singles: np.ndarray, n_tokens: int, distinct: int) -> np.ndarray:
+    """Class weights: rounds of parallel passes over all training texts, averaged."""
+    weights = np.zeros((max(LEAST_FEATURES, 1 << distinct.bit_length()), CLASSES), np.float32)
+    # a task's changes are as large as the table, so tasks follow the text and not its partitions
+    dealt = training.coalesce(math.ceil((n_tokens + 1) / TASK_TOKENS))
     for _ in range(ROUNDS):
         start = training.sparkSession.sparkContext.broadcast(weights)
 
         def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            batch = [t for b in batches for t in b["text"].to_pylist()]
-            if batch:
-                yield pa.RecordBatch.from_pydict({"weights": [improve(start.value, batch, singles).tobytes()]})
-
-        made = [np.frombuffer(r["weights"], np.float32) for r in picked.mapInArrow(run, "weights binary").collect()]
-        if made:
-            weights = np.mean(made, axis=0, dtype=np.float32).reshape(weights.shape)
+            own, past = start.value.copy(), np.full(len(start.value), 1e-3, np.float32)
+            for batch in batches:
+                for piece in _pieces(batch, "text"):
+                    improve(own, past, piece["text"].to_pylist(), singles)
+            for lo in range(0, len(own), CHUNK):
+                at = np.flatnonzero(past[lo:lo + CHUNK] > np.float32(1e-3))
+                if len(at):
+                    change = (own[lo + at] - start.value[lo + at]).astype(np.float16)
+                    yield pa.RecordBatch.from_pydict({"chunk": pa.array([lo // CHUNK], pa.int32()),
+                                                      "rows": [at.astype(np.int16).tobytes()], "change": [change.tobytes()]})
+
+        made = (dealt.mapInArrow(run, "chunk int, rows binary, change binary").repartition("chunk")
+                .mapInArrow(_mean_changes, "chunk int, change binary"))
+        weights = weights.copy()
+        for r in made.toLocalIterator():
+            weights[r["chunk"] * CHUNK:(r["chunk"] + 1) * CHUNK] += np.frombuffer(r["change"], np.float32).reshape(-1, CLASSES)
         start.unpersist()
     return weights
 
@@ -167,12 +187,13 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
     for r in by_ending:
         inside[r["ending"]] = math.log10(r["n"] + r["v"] + 1)
     inside[_END_CLASS] = math.log10(max(1, sum(r["n"] for r in by_ending if r["ending"] == _END_CLASS)) + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((train_classes(training, singles), head, np.log10(head_n + 1.0)))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (train_classes(training, singles, total or 0, distinct or 0), head, np.log10(head_n + 1.0)))
 
     def work(piece: pa.RecordBatch) -> dict:
         weights, head, head_log = shared.value
         code, ending, count = tokens(piece["text"].to_pylist())
-        rows, target = _features(code, ending, count), _class_of(code, ending, singles)
+        rows, target = _features(code, ending, count, len(weights)), _class_of(code, ending, singles)
         model = np.concatenate([
             _log_classes(weights, rows[lo:lo + BATCH])[np.arange(len(rows[lo:lo + BATCH])), target[lo:lo + BATCH]]
             for lo in range(0, len(code), BATCH)]).astype(np.float64) / math.log(10)

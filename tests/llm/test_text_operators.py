@@ -253,6 +253,14 @@ def test_base_scores_equal_counts(docs, no_docs):
     assert language_model.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_contexts_of_all_texts_are_learned(spark):
+    # the first word, met in five texts only, tells the second
+    said = [(k, f"k{k % 4_000} {('alpha', 'beta')[k % 2]}") for k in range(20_000)]
+    asked = [(20_000 + k, f"k{k} {('beta', 'alpha')[k % 2]}") for k in range(4_000)]
+    got = by_id(language_model.score_texts(spark.createDataFrame(said + asked, "doc_id long, text string"), F.col("doc_id") < 20_000))
+    assert np.mean([got[k]["score"] > got[20_000 + k]["score"] for k in range(4_000)]) > 0.95
+
+
 # benchmark passages
 
 def test_leaks(spark, docs, no_docs):
