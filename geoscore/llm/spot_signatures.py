@@ -2,16 +2,15 @@
 
 Common words are anchors. Each one starts a signature: the anchor and the next
 ``CHAIN`` content words after it. Articles keep these chains when text around
-them changes. In stretches without common words every ``GAP``-th word after the
-last anchor is one too, so that lists and languages without a word list get
-signatures as well. A signature that occurs again counts again. A text of fewer
-than ``SHORT_CHARS`` code points is signed by its character trigrams.
+them changes. The first word is an anchor, and in stretches without common words
+every ``GAP``-th word after the last anchor, so that short texts, lists and
+languages without a word list get signatures as well. A signature that occurs
+again counts again.
 
-A fingerprint lists the set's length and its ``SKETCH`` smallest signature
-hashes, in hex: all of them for sets up to that size, an even sample of larger
-ones. Two fingerprints are compared by Jaccard similarity. Sets are
-partitioned by length, and pairs from partitions so far apart that the
-similarity cannot reach ``LEAST`` are given 0 without a comparison.
+A fingerprint lists the hashes of all signatures, in hex. Two fingerprints are
+compared by the Jaccard similarity of their whole sets. Sets are partitioned by
+length, and pairs from partitions so far apart that the similarity cannot reach
+``LEAST`` are given 0 without a comparison.
 
 Null texts count as empty. Two empty texts are alike (1), an empty and another
 text are not (0).
@@ -35,8 +34,6 @@ from geoscore.llm.common import _pieces, read, texts
 
 CHAIN = 2
 GAP = 8
-SHORT_CHARS = 200
-SKETCH = 96
 LEAST = 0.02
 # Common function words of English, German, French and Spanish.
 ANCHORS = """a an and are as at be by for from has in is it of on or that the this to was were will with
@@ -56,14 +53,13 @@ def _mixed(code: np.ndarray) -> np.ndarray:
 
 def signatures(text: str) -> np.ndarray:
     """The set of signature hashes, ascending."""
-    if len(text) < SHORT_CHARS:
-        grams = {text[k:k + 3] for k in range(max(1, len(text) - 2))} if text else set()
-        return np.unique(np.array([_HASH(g.encode("utf-8", "replace")) for g in grams], np.uint64))
     words = _WORD.findall(text.lower())
+    if not words:
+        return np.array([_HASH(text.encode("utf-8", "replace"))] if text else [], np.uint64)
     code = np.fromiter((_HASH(w.encode()) for w in words), np.uint64, len(words))
     at = np.searchsorted(_COMMON, code)
     common = _COMMON[np.minimum(at, len(_COMMON) - 1)] == code
-    anchor = _filled(np.flatnonzero(common), len(code))
+    anchor = _filled(np.union1d(0, np.flatnonzero(common)), len(code))
     content = np.flatnonzero(~common)
     # a chain that runs past the end of the text is completed with zeros
     chain = np.concatenate([code[content], np.zeros(CHAIN, np.uint64)])
@@ -71,8 +67,6 @@ def signatures(text: str) -> np.ndarray:
     found = code[anchor]
     for k in range(CHAIN):
         found = _mixed(found + chain[np.minimum(after + k, len(content))])
-    if not len(found):
-        return np.array([_HASH(text.encode("utf-8", "replace"))], np.uint64)
     found = np.sort(found)
     first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
     again = np.arange(len(found)) - np.repeat(first, np.diff(np.r_[first, len(found)]))
@@ -81,27 +75,25 @@ def signatures(text: str) -> np.ndarray:
 
 def _filled(anchor: np.ndarray, words: int) -> np.ndarray:
     """Anchors with every GAP-th word between them added, counted from the one before."""
-    before = np.r_[-1, anchor]
-    extra = (np.diff(np.r_[before, words]) - 1) // GAP
+    extra = (np.diff(np.r_[anchor, words]) - 1) // GAP
     nth = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
-    return np.sort(np.r_[anchor, np.repeat(before, extra) + nth * GAP]).astype(np.int64)
+    return np.sort(np.r_[anchor, np.repeat(anchor, extra) + nth * GAP]).astype(np.int64)
 
 
 def fingerprint(found: np.ndarray) -> str:
-    """Length of the set and its smallest hashes, cut to their upper 32 bits."""
-    return f"{len(found):x}:" + (found[:SKETCH] >> np.uint64(32)).astype(">u4").tobytes().hex()
+    """All signature hashes."""
+    return found.astype(">u8").tobytes().hex()
 
 
 def likeness(one: str, other: str) -> float:
-    """Jaccard similarity of two fingerprints' signature sets, estimated from their smallest hashes."""
+    """Jaccard similarity of two fingerprints' signature sets."""
     if one == other:
         return 1.0
-    (n, a), (m, b) = ((int(size, 16), np.frombuffer(bytes.fromhex(rest), ">u4")) for size, rest in
-                      (one.split(":"), other.split(":")))
-    if not n or not m or abs(_length_class(n) - _length_class(m)) > 1:
+    a, b = (np.frombuffer(bytes.fromhex(x), ">u8").astype(np.uint64) for x in (one, other))
+    if not len(a) or not len(b) or abs(_length_class(len(a)) - _length_class(len(b))) > 1:
         return 0.0
-    both = np.union1d(a, b)[:max(SKETCH, 1) if max(n, m) > SKETCH else None]
-    return float(np.isin(np.intersect1d(a, b), both).sum() / len(both))
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / (len(a) + len(b) - common)
 
 
 def _length_class(size: int) -> int:

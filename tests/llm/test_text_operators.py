@@ -190,6 +190,24 @@ def test_fingerprints(docs, no_docs):
     assert spot_signatures.robustness(no_docs).count() == 0
 
 
+def test_likeness_is_that_of_whole_sets():
+    draw = random.Random(11)
+    words = [draw.choice(("the", "of", "and", *(f"w{k}" for k in range(500)))) for _ in range(6_000)]
+    prints = []
+    for text in (words, [*words[:3_000], "the", "other", "word", *words[3_000:]], words[:4_500]):
+        prints.append((set(spot_signatures.signatures(" ".join(text)).tolist()), spot_signatures.fingerprint(
+            spot_signatures.signatures(" ".join(text)))))
+    for (a, one), (b, other) in itertools.combinations(prints, 2):
+        assert one != other and spot_signatures.likeness(one, other) == len(a & b) / len(a | b)
+
+
+def test_short_and_long_texts_are_signed_alike():
+    text = ("the river and the old mill were quiet that evening as the boats came in from the sea with fish for the market "
+            "and a few of the men sang on the way to the inn by the bridge where it was warm an")
+    one, other = (spot_signatures.fingerprint(spot_signatures.signatures(t)) for t in (text[:199], text + " hour or so later"))
+    assert len(text) < 200 < len(text) + 17 and spot_signatures.likeness(one, other) > 0.7
+
+
 # lines
 
 def test_line_dedup(spark, docs, no_docs):
