@@ -10,8 +10,9 @@ class, a token has its smoothed relative frequency.
 Counts and softmax weights come from all training texts. In each round, every
 task improves the current weights on its share of about ``TASK_TOKENS`` tokens,
 and each row's mean change over the tasks that met it is added for the next
-round. The table of weights has a row or more for each distinct training token,
-so it grows with the corpus; it must fit into the memory of a task.
+round. The table of weights has a row or more for each token that training texts
+repeat, as a context met once tells nothing about other texts. So it grows with
+the corpus; it must fit into the memory of a task.
 
 The most frequent ``HEAD`` tokens' counts go to every task; all other tokens of
 a text are looked up by a join. Tokens are lower-cased (A-Z) words between ASCII
@@ -114,9 +115,9 @@ def _mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int32()), "change": [(total / np.maximum(n, 1)).tobytes()]})
 
 
-def train_classes(training: DataFrame, singles: np.ndarray, n_tokens: int, distinct: int) -> np.ndarray:
+def train_classes(training: DataFrame, singles: np.ndarray, n_tokens: int, repeated: int) -> np.ndarray:
     """Class weights: rounds of parallel passes over all training texts, averaged."""
-    weights = np.zeros((max(LEAST_FEATURES, 1 << distinct.bit_length()), CLASSES), np.float32)
+    weights = np.zeros((max(LEAST_FEATURES, 1 << repeated.bit_length()), CLASSES), np.float32)
     # a task's changes are as large as the table, so tasks follow the text and not its partitions
     dealt = training.coalesce(math.ceil((n_tokens + 1) / TASK_TOKENS))
     for _ in range(ROUNDS):
@@ -139,7 +140,7 @@ def train_classes(training: DataFrame, singles: np.ndarray, n_tokens: int, disti
         weights = weights.copy()
         for r in made.toLocalIterator():
             weights[r["chunk"] * CHUNK:(r["chunk"] + 1) * CHUNK] += np.frombuffer(r["change"], np.float32).reshape(-1, CLASSES)
-        start.unpersist()
+        start.destroy()
     return weights
 
 
@@ -178,7 +179,8 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
     source = texts(docs)
     training = source.where(in_training)
     counts = count_tokens(training).checkpoint()
-    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
+    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v"),
+                                             F.count_if(F.col("n") > 1).alias("repeated")).collect()
     total, distinct = sum(r["n"] for r in by_ending), sum(r["v"] for r in by_ending)
     head, head_n = _frequent(counts)
     top = np.argsort(-head_n[head != _END], kind="stable")[:SINGLES]
@@ -188,7 +190,7 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
         inside[r["ending"]] = math.log10(r["n"] + r["v"] + 1)
     inside[_END_CLASS] = math.log10(max(1, sum(r["n"] for r in by_ending if r["ending"] == _END_CLASS)) + 1)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (train_classes(training, singles, total or 0, distinct or 0), head, np.log10(head_n + 1.0)))
+        (train_classes(training, singles, total, sum(r["repeated"] for r in by_ending)), head, np.log10(head_n + 1.0)))
 
     def work(piece: pa.RecordBatch) -> dict:
         weights, head, head_log = shared.value
