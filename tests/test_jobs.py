@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from tables import data_dir, rows_of
 from geoscore.operators.conform import CHANGELOG_RULES, conform
 from geoscore.plans import areas, businesses, catalog, insights, publish, rsvp, scorecard
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from geoscore.plans import businesses, rsvp, scorecard
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck, duck_rows, rows_of
+from tables import data_dir, duck, duck_rows, rows_of
 from geoscore.plans import areas, businesses, catalog, incubators, publish, rsvp, scorecard, search
 
 CASES = {

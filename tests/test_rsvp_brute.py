@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir, rows_of
+from tables import data_dir, rows_of
 from geoscore.plans import rsvp
 
 

@@ -8,7 +8,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from conftest import data_dir
+from tables import data_dir
 from geoscore.sources.areas import read_feature_collection, read_feature_lines
 from geoscore.sources.sheet import read_sheet_csv
 

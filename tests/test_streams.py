@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from tables import data_dir, rows_of
 from geoscore.operators import counts
 from geoscore.plans import rsvp, scorecard
 from geoscore.streaming import rsvp_streams as rs

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from tables import rows_of
 from geoscore.functions.text import is_json_object, is_json_value, to_double
 from geoscore.operators import counts
 from geoscore.operators.spatial import radius_join, tag_points
