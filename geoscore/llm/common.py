@@ -38,25 +38,25 @@ def remainder(id_col: Column, modulus: int) -> Column:
     return F.crc32(id_col.cast("string")) % modulus
 
 
-def _pieces(batch: pa.RecordBatch, by: str) -> Iterator[pa.RecordBatch]:
+def _pieces(batch: pa.RecordBatch, by: str, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     if not batch.num_rows:
         return
     column = batch.column(by)
     length = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
     size = pc.fill_null(length, 0).to_numpy(zero_copy_only=False)
-    piece = np.maximum(np.cumsum(size, dtype=np.int64) // PIECE_BYTES, np.arange(len(size)) // PIECE_ROWS)
+    piece = np.maximum(np.cumsum(size, dtype=np.int64) // piece_bytes, np.arange(len(size)) // PIECE_ROWS)
     starts = np.flatnonzero(np.diff(piece, prepend=-1))
     for lo, hi in zip(starts, [*starts[1:], len(size)]):
         yield batch.slice(lo, hi - lo)
 
 
 def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], dict | None], schema: pa.Schema,
-              by: str = "text") -> DataFrame:
+              by: str = "text", piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Apply ``work`` to pieces bounded by the length of column ``by``; it returns columns by name, None for no rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in _pieces(batch, by):
+            for piece in _pieces(batch, by, piece_bytes):
                 out = work(piece)
                 if out is not None:
                     yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in schema], schema=schema)

@@ -37,9 +37,12 @@ FILE_A = "byte_bpe_50k.json"
 FILE_B = "piece_bpe_32k.model"
 # pairs with their counts that are sent to every executor: some 60 MB
 FREQUENT_PAIRS = 1_000_000
-# words that a task remembers, and their characters: about 200 MB
-KNOWN_WORDS = 500_000
-KNOWN_CHARS = 10_000_000
+# words that a task remembers, and their characters: about 100 MB
+KNOWN_WORDS = 200_000
+KNOWN_CHARS = 4_000_000
+# new words, and bytes of text, that are aligned at a time
+LEARNED_WORDS = 50_000
+ALIGNED_BYTES = 1_000_000
 # a group with more links is counted by distinct ids instead of link by link
 LISTED_LINKS = 256
 
@@ -138,8 +141,8 @@ class Aligner:
         if len(self._known) > KNOWN_WORDS or self._chars > KNOWN_CHARS:
             self._forget()
         new = list(set().union(*words) - self._known.keys())
-        if new:
-            self._learn(new)
+        for k in range(0, len(new), LEARNED_WORDS):
+            self._learn(new[k:k + LEARNED_WORDS])
         at = [list(map(self._known.__getitem__, w)) for w in words]
         count = np.array([len(w) for w in at], np.int64)
         row, flat = np.repeat(np.arange(len(texts)), count), np.fromiter(chain.from_iterable(at), np.int64, count.sum())
@@ -190,7 +193,7 @@ def align_texts(docs: DataFrame, file_a: str = FILE_A, file_b: str = FILE_B, fol
         return {"doc_id": piece["doc_id"], **out}
 
     listed = ("groups_sha256" if digest else "groups", pa.string())
-    return map_texts(texts(docs), work, pa.schema([*_COUNTS, listed, *_PAIRS]))
+    return map_texts(texts(docs), work, pa.schema([*_COUNTS, listed, *_PAIRS]), piece_bytes=ALIGNED_BYTES)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
