@@ -56,43 +56,39 @@ def ring_edges(ring: Column) -> Column:
     return F.when(unclosed, F.concat(with_inner, closing)).otherwise(with_inner)
 
 
-def _cross(e, lon: Column, lat: Column) -> Column:
-    # z of (edge vector) x (point - edge start): 0 on the edge's line,
-    # positive when the point is left of the edge.
-    return (e["x2"] - e["x1"]) * (lat - e["y1"]) - (e["y2"] - e["y1"]) * (lon - e["x1"])
+# Where a cell's reference point lies in the cell: off any round coordinate, so that a line from
+# a point of the cell to it meets no vertex and the point itself lies on no edge.
+REFERENCE_X, REFERENCE_Y = 0.5176380902050415, 0.4142135623730951
 
 
-def on_any_edge(edges: Column, lon: Column, lat: Column) -> Column:
-    return F.exists(edges, lambda e: (_cross(e, lon, lat) == 0)
-                    & (lon >= F.least(e["x1"], e["x2"])) & (lon <= F.greatest(e["x1"], e["x2"]))
-                    & (lat >= F.least(e["y1"], e["y2"])) & (lat <= F.greatest(e["y1"], e["y2"])))
+def reference_point(column: str, row: str, cell: float) -> tuple[str, str]:
+    """SQL for the longitude and latitude of a cell's reference point."""
+    return f"(({column} + {REFERENCE_X}D) * {cell!r}D)", f"(({row} + {REFERENCE_Y}D) * {cell!r}D)"
 
 
-def crossed_rings(edges: Column, lon: Column, lat: Column) -> Column:
-    """Ring number of each edge that a ray from the point towards +longitude crosses.
-
-    Uses the sign of the cross product instead of the intersection abscissa,
-    so there is no division.
-    """
-    crossed = F.filter(edges, lambda e: ((e["y1"] > lat) != (e["y2"] > lat))
-                       & ((_cross(e, lon, lat) > 0) == (e["y2"] > e["y1"])))
-    return F.transform(crossed, lambda e: e["ring"])
+def side_of_edge(edge: str, lon: str, lat: str) -> str:
+    """SQL that is 0 on the edge's line and positive when the point is left of the edge."""
+    return f"(({edge}.x2 - {edge}.x1) * ({lat} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({lon} - {edge}.x1))"
 
 
-def strictly_inside(edges: Column, lon: Column, lat: Column) -> Column:
-    """Strictly inside the outer ring (number 0) and strictly outside each hole.
+def inside_sql(part: str, lon: str, lat: str, ref_lon: str, ref_lat: str) -> str:
+    """SQL for: strictly inside the outer ring (number 0) of ``part`` and strictly outside each hole.
 
-    Each ring is judged by its own crossings, so holes may overlap or leave
-    the outer ring. ``edges`` holds every ring of one part, or at least every
-    edge that can meet a rightward ray from the point.
+    ``part.edges`` holds the edges that meet the point's cell and ``part.rings`` the rings around the cell's
+    reference point. A ring is around the point too unless the line between both crosses it an odd number of
+    times. Each ring is judged on its own, so holes may overlap or leave the outer ring.
     """
-    def odd(rings: Column, ring: Column) -> Column:
-        return F.size(F.filter(rings, lambda r: r == ring)) % 2 == 1
-
-    # the one-element list binds the crossings, which are then computed once
-    inside = F.exists(F.array(crossed_rings(edges, lon, lat)), lambda rings: odd(rings, F.lit(0))
-                      & ~F.exists(rings, lambda r: (r > 0) & odd(rings, r)))
-    return inside & ~on_any_edge(edges, lon, lat)
+    def ahead(x: str, y: str) -> str:
+        return f"(({ref_lon} - {lon}) * (e.{y} - {lat}) - ({ref_lat} - {lat}) * (e.{x} - {lon}) >= 0)"
+
+    between = f"({side_of_edge('e', lon, lat)} > 0) <> ({side_of_edge('e', ref_lon, ref_lat)} > 0)"
+    crossed = f"transform(filter({part}.edges, e -> {ahead('x1', 'y1')} <> {ahead('x2', 'y2')} AND {between}), e -> e.ring)"
+    on_edge = (f"exists({part}.edges, e -> {side_of_edge('e', lon, lat)} = 0 "
+               f"AND {lon} BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) "
+               f"AND {lat} BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))")
+    # the one-element list binds the rings, which are then computed once
+    return (f"(exists(array(concat({part}.rings, {crossed})), rings -> size(filter(rings, r -> r = 0)) % 2 = 1 "
+            f"AND NOT exists(rings, h -> h > 0 AND size(filter(rings, r -> r = h)) % 2 = 1)) AND NOT {on_edge})")
 
 
 def signed_ring_area(ring: Column) -> Column:

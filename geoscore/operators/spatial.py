@@ -3,16 +3,15 @@
 Spark has no spatial index, and a bare containment predicate plans as a
 nested-loop join. Both joins here become equi-joins on grid cells instead:
 
-* Point in polygon. Every polygon part is cut into the grid cells its bounding
-  box covers. Per cell, only the part's edges that can meet a rightward ray
-  from a point of that cell are kept (their latitude span touches the cell's
-  row and they reach the cell's west side); a part left with no such edge
-  cannot contain any point of the cell and is dropped. The parts of one cell
-  are collected into one candidate array, latest feature first. A point looks
-  up its single cell with a left equi-join, so each input row yields exactly
-  one output row and no aggregation is needed: the tag works on streams and
-  keeps duplicate rows. The containment test is an even-odd ray count over
-  the candidate edges of each ring, with points on any edge excluded.
+* Point in polygon. Every polygon part is cut into grid cells of a size that
+  suits the part. A cell wholly inside the part stores the area's name only, a
+  cell that the boundary meets stores the edges that meet it and which rings
+  lie around a reference point of the cell. The parts of one cell are collected
+  into one candidate array, latest feature first. A point looks up its single
+  cell with a left equi-join, so each input row yields exactly one output row
+  and no aggregation is needed: the tag works on streams and keeps duplicate
+  rows. In a boundary cell, the edges between the point and the reference point
+  tell which rings lie around the point; points on any edge are excluded.
 * Radius search. Each centre is exploded to the cells its search circle
   covers; points join on their own cell and are filtered on the haversine
   distance.
@@ -28,115 +27,124 @@ import math
 from collections import OrderedDict
 from typing import NamedTuple
 
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoscore.functions.geometry import EARTH_RADIUS_M, haversine_m, strictly_inside
+from geoscore.functions.geometry import EARTH_RADIUS_M, haversine_m, inside_sql, reference_point, side_of_edge
 from geoscore.operators.joins import DEFAULT_BROADCAST_LIMIT, maybe_broadcast
 from geoscore.sources.areas import with_parts
 
 # Smallest grid cell side in degrees for the polygon index (about 550 m of
-# latitude), and the most cells along the widest part: a layer of very large
-# polygons gets coarser cells instead of millions of cells per part.
+# latitude), the most cells along a part, and how much coarser the next size is.
 DEFAULT_CELL_DEG = 0.005
-MAX_CELLS_PER_SIDE = 128
+MAX_CELLS_PER_SIDE = 32
+CELL_STEP = 8
 # The value for a point that no feature contains.
 OUTSIDE = "NA"
 
 
-def polygon_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """Cell table ``[_gx, _gy, _cands]`` for point-in-polygon lookups.
+class IndexLevel(NamedTuple):
+    """The cells ``[_gx, _gy, _cands]`` of all parts that one cell size suits."""
+    table: DataFrame
+    cell: float
 
-    ``_cands`` is an array of ``struct<feature_index, area_name, xmin, xmax,
-    ymin, ymax, edges>``, one per polygon part that may contain a point of the
-    cell, ordered by ``feature_index`` descending so the first hit wins.
 
-    Each edge is exploded once into the grid rows its latitude span touches
-    and, within a row, into the cells from the part's west side up to the
-    edge's east end: exactly the cells whose points' rightward rays can meet
-    it. The work is linear in the size of the index, however many vertices a
-    part has.
-    """
-    cell = float(cell_deg)
-    eps = cell * 1e-6
-    spark = areas.sparkSession
-    parts = (with_parts(areas)
-             .select("feature_index", "area_name", F.posexplode("parts").alias("part_no", "rings"))
-             .repartition(spark.sparkContext.defaultParallelism))
-    # the part's box, from all its positions (one pass per part)
+def _boxed_parts(areas: DataFrame, min_cell: float) -> DataFrame:
+    """One row for each polygon part, with its west side and the cell size that suits it."""
     positions = F.flatten("rings")
-    xs = F.transform(positions, lambda p: p[0])
-    ys = F.transform(positions, lambda p: p[1])
-    parts = parts.select("feature_index", "area_name", "part_no", "rings",
-                         F.array_min(xs).alias("xmin"), F.array_max(xs).alias("xmax"),
-                         F.array_min(ys).alias("ymin"), F.array_max(ys).alias("ymax"))
-    rings = parts.select("feature_index", "area_name", "part_no", "xmin", "xmax", "ymin", "ymax",
-                         F.posexplode("rings").alias("ring_no", "ring"))
+    xs, ys = F.transform(positions, lambda p: p[0]), F.transform(positions, lambda p: p[1])
+    span = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
+    steps = F.ceil(F.log(float(CELL_STEP), span / (min_cell * MAX_CELLS_PER_SIDE)))
+    return (with_parts(areas)
+            .select("feature_index", "area_name", F.posexplode("parts").alias("part_no", "rings"))
+            .select("feature_index", "area_name", "part_no", "rings", F.array_min(xs).alias("xmin"),
+                    F.greatest(F.lit(0), F.coalesce(F.when(span > 0, steps), F.lit(0))).cast("int").alias("level")))
+
+
+def polygon_index(areas: DataFrame, min_cell: float = DEFAULT_CELL_DEG, level: int = 0) -> DataFrame:
+    """Cell table ``[_gx, _gy, _cands]`` of the parts whose cells are ``CELL_STEP ** level`` times ``min_cell`` wide.
+
+    ``_cands`` is an array of ``struct<feature_index, area_name, edges, rings>``, one for each part that may
+    contain a point of the cell, ordered by ``feature_index`` descending so the first hit wins. ``edges`` is
+    empty in a cell wholly inside the part. Otherwise it holds the edges that meet the cell, and ``rings`` the
+    numbers of the rings around the cell's reference point.
+
+    An edge is exploded into the cells it meets. Where it crosses the latitude of a row's reference points, it
+    also counts for the cells west of the crossing, which settles ``rings`` and finds the inner cells.
+    """
+    cell = float(min_cell) * CELL_STEP ** level
+    margin = cell * 1e-6
+    parts = (_boxed_parts(areas, float(min_cell)).where(F.col("level") == level)
+             .repartition(areas.sparkSession.sparkContext.defaultParallelism))
+    part = ("feature_index", "area_name", "part_no", "xmin")
+    rings = parts.select(*part, F.posexplode("rings").alias("ring_no", "ring"))
     n = F.size("ring")
-    closed = (F.when((n >= 2) & (F.col("ring")[0] != F.col("ring")[n - 1]),
-                     F.concat(F.col("ring"), F.array(F.col("ring")[0])))
+    closed = (F.when((n >= 2) & (F.col("ring")[0] != F.col("ring")[n - 1]), F.concat(F.col("ring"), F.array(F.col("ring")[0])))
               .otherwise(F.col("ring")))
     rings = rings.withColumn("ring", closed).where(F.size("ring") >= 2)
     m = F.size("ring")
     pairs = F.arrays_zip(F.slice("ring", 1, m - 1).alias("a"), F.slice("ring", 2, m - 1).alias("b"))
-    e = (rings.select("feature_index", "area_name", "part_no", "ring_no", "xmin", "xmax", "ymin", "ymax",
-                      F.explode(pairs).alias("e"))
-         .select("feature_index", "area_name", "part_no", "ring_no", "xmin", "xmax", "ymin", "ymax",
-                 F.col("e.a")[0].alias("x1"), F.col("e.a")[1].alias("y1"),
-                 F.col("e.b")[0].alias("x2"), F.col("e.b")[1].alias("y2")))
-    row_lo = F.greatest(F.floor((F.least("y1", "y2") - eps) / cell), F.floor(F.col("ymin") / cell))
-    row_hi = F.least(F.floor((F.greatest("y1", "y2") + eps) / cell), F.floor(F.col("ymax") / cell))
-    col_lo = F.floor(F.col("xmin") / cell)
-    col_hi = F.least(F.floor((F.greatest("x1", "x2") + eps) / cell), F.floor(F.col("xmax") / cell))
-    e = (e.where(row_lo <= row_hi)
-         .withColumn("_gy", F.explode(F.sequence(row_lo, row_hi)))
-         .withColumn("_gx", F.explode(F.sequence(col_lo, col_hi))))
-    per_part = (e.groupBy("_gx", "_gy", "feature_index", "part_no")
-                .agg(F.first("area_name").alias("area_name"), F.first("xmin").alias("xmin"),
-                     F.first("xmax").alias("xmax"), F.first("ymin").alias("ymin"), F.first("ymax").alias("ymax"),
-                     F.collect_list(F.struct("x1", "y1", "x2", "y2", F.col("ring_no").alias("ring"))).alias("edges")))
-    cand = F.struct("feature_index", "area_name", "xmin", "xmax", "ymin", "ymax", "edges")
+    ends = (rings.select(*part, "ring_no", F.explode(pairs).alias("p"))
+            .select(*part, F.struct(F.col("p.a")[0].alias("x1"), F.col("p.a")[1].alias("y1"), F.col("p.b")[0].alias("x2"),
+                                    F.col("p.b")[1].alias("y2"), F.col("ring_no").alias("ring")).alias("e"))
+            .withColumn("_gy", F.explode(F.sequence(F.floor((F.least("e.y1", "e.y2") - margin) / cell),
+                                                    F.floor((F.greatest("e.y1", "e.y2") + margin) / cell)))))
+
+    def lon_at(lat: Column) -> Column:
+        share = (lat - F.col("e.y1")) / F.nullif(F.col("e.y2") - F.col("e.y1"), F.lit(0.0))
+        return F.col("e.x1") + F.least(F.lit(1.0), F.greatest(F.lit(0.0), share)) * (F.col("e.x2") - F.col("e.x1"))
+
+    south, north = lon_at(F.col("_gy") * cell - margin), lon_at((F.col("_gy") + 1) * cell + margin)
+    level_edge = F.col("e.y1") == F.col("e.y2")
+    west = F.when(level_edge, F.least("e.x1", "e.x2")).otherwise(F.least(south, north))
+    east = F.when(level_edge, F.greatest("e.x1", "e.x2")).otherwise(F.greatest(south, north))
+    ref_lon, ref_lat = reference_point("_at", "_gy", cell)
+    # the column of the crossing counts only if its own reference point lies west of the edge
+    passed = F.expr(f"(({side_of_edge('e', ref_lon, ref_lat)} > 0) = (e.y2 > e.y1))")
+    first = F.floor((F.col("xmin") - margin) / cell)
+    ends = (ends.withColumns({"_at": F.floor(lon_at(F.expr(ref_lat)) / cell),
+                              "_met": F.sequence(F.floor((west - margin) / cell), F.floor((east + margin) / cell))})
+            .withColumn("_last", F.when(F.expr(f"(e.y1 > {ref_lat}) <> (e.y2 > {ref_lat})"),
+                                        F.col("_at") - F.when(passed, 0).otherwise(1))))
+    around = F.when(F.col("_last") >= first, F.sequence(first, F.col("_last"))).otherwise(F.array().cast("array<bigint>"))
+    cells = F.concat(F.transform("_met", lambda c: F.struct(c.alias("_gx"), F.lit(True).alias("met"))),
+                     F.transform(around, lambda c: F.struct(c.alias("_gx"), F.lit(False).alias("met"))))
+    per_part = (ends.select("feature_index", "area_name", "part_no", "_gy", "e", F.inline(cells))
+                .groupBy("_gx", "_gy", "feature_index", "part_no")
+                .agg(F.first("area_name").alias("area_name"), F.collect_list(F.when(F.col("met"), F.col("e"))).alias("edges"),
+                     F.collect_list(F.when(~F.col("met"), F.col("e.ring"))).alias("crossed")))
+    odd = F.filter(F.array_distinct("crossed"), lambda r: F.size(F.filter("crossed", lambda s: s == r)) % 2 == 1)
+    per_part = (per_part.select("_gx", "_gy", "feature_index", "area_name", "edges", odd.alias("rings"))
+                .where((F.size("edges") > 0) | (F.col("rings") == F.array(F.lit(0)))))
     return (per_part.groupBy("_gx", "_gy")
-            .agg(F.sort_array(F.collect_list(cand), asc=False).alias("_cands")))
+            .agg(F.sort_array(F.collect_list(F.struct("feature_index", "area_name", "edges", "rings")), asc=False)
+                 .alias("_cands")))
 
 
 def _index_row_bytes() -> Column:
-    per_cand = F.transform("_cands", lambda c: F.size(c["edges"]) * 48
+    per_cand = F.transform("_cands", lambda c: F.size(c["edges"]) * 48 + F.size(c["rings"]) * 4
                            + F.coalesce(F.length(c["area_name"]), F.lit(0)) + 64)
     return F.aggregate(per_cand, F.lit(0), lambda a, b: a + b) + 32
 
 
-class PolygonIndex(NamedTuple):
-    """A prepared cell table and the cell size it was cut with."""
-    table: DataFrame
-    cell: float
-
-
 def _layer_key(areas: DataFrame) -> tuple[int, int]:
     """The layer's plan and the files it reads: a replaced or extended layer has another key."""
     return areas.semanticHash(), hash(tuple(sorted(areas.inputFiles())))
 
 
-_cell_sizes: dict[tuple[tuple[int, int], float, int], float] = {}
+_levels: dict[tuple[tuple[int, int], float], list[int]] = {}
 
 
-def index_cell_size(areas: DataFrame, min_cell: float = DEFAULT_CELL_DEG,
-                    cells_per_side: int = MAX_CELLS_PER_SIDE) -> float:
-    """Cell side for a layer: ``min_cell``, or coarser so the widest part spans at most ``cells_per_side``.
+def index_levels(areas: DataFrame, min_cell: float = DEFAULT_CELL_DEG) -> list[int]:
+    """The levels of cell size that the layer's parts need: a few numbers, found once for each layer.
 
-    One small aggregate over the layer, measured once per distinct plan.
+    A part spans at most ``MAX_CELLS_PER_SIDE`` cells, so one very large polygon does not make the cells of
+    small ones coarse, and small ones do not cut it into millions of cells.
     """
-    key = (_layer_key(areas), float(min_cell), int(cells_per_side))
-    if key not in _cell_sizes:
-        pos = F.flatten(F.col("rings"))
-        xs = F.transform(pos, lambda p: p[0])
-        ys = F.transform(pos, lambda p: p[1])
-        span = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
-        widest = (with_parts(areas).select(F.explode("parts").alias("rings"))
-                  .agg(F.max(span).alias("w")).first()["w"])
-        _cell_sizes[key] = max(float(min_cell), float(widest or 0.0) / cells_per_side)
-    return _cell_sizes[key]
+    key = (_layer_key(areas), float(min_cell))
+    if key not in _levels:
+        _levels[key] = sorted(r["level"] for r in _boxed_parts(areas, float(min_cell)).select("level").distinct().collect())
+    return _levels[key]
 
 
 # Prepared indexes by session, area plan, cell size and limit. Handing every
@@ -144,65 +152,63 @@ def index_cell_size(areas: DataFrame, min_cell: float = DEFAULT_CELL_DEG,
 # subplan, so Spark builds and broadcasts the index once and reuses it. The
 # oldest entries are dropped beyond a few, so long-running streams (a session
 # per micro-batch) do not accumulate them.
-_prepared: OrderedDict[tuple[int, tuple[int, int], float, int], tuple[object, PolygonIndex]] = OrderedDict()
+_prepared: OrderedDict[tuple[int, tuple[int, int], float, int], tuple[object, list[IndexLevel]]] = OrderedDict()
 _PREPARED_KEEP = 16
 
 
 def prepared_index(areas: DataFrame, cell_deg: float | None = None,
-                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> PolygonIndex:
-    """``polygon_index`` marked for broadcast when its measured size allows.
-
-    Without ``cell_deg`` the cell size follows the layer (``index_cell_size``).
-    """
-    cell = float(cell_deg) if cell_deg else index_cell_size(areas)
+                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> list[IndexLevel]:
+    """``polygon_index`` of each level in use, marked for broadcast when its measured size allows."""
+    cell = float(cell_deg or DEFAULT_CELL_DEG)
     session = areas.sparkSession
     key = (id(session), _layer_key(areas), cell, int(broadcast_limit))
     # the entry keeps its session alive, so its id cannot be reused by another session
     if key not in _prepared or _prepared[key][0] is not session:
-        table = maybe_broadcast(polygon_index(areas, cell), _index_row_bytes(), broadcast_limit)
-        _prepared[key] = (session, PolygonIndex(table, cell))
+        levels = [IndexLevel(maybe_broadcast(polygon_index(areas, cell, k), _index_row_bytes(), broadcast_limit),
+                             cell * CELL_STEP ** k) for k in index_levels(areas, cell)]
+        _prepared[key] = (session, levels)
         while len(_prepared) > _PREPARED_KEEP:
             _prepared.popitem(last=False)
     return _prepared[key][1]
 
 
+def containing_sql(cands: str, lon: str, lat: str, cell: float) -> str:
+    """SQL for the latest feature of a cell's candidates that strictly contains the point, or null."""
+    ref_lon, ref_lat = reference_point(f"floor({lon} / {cell!r}D)", f"floor({lat} / {cell!r}D)", cell)
+    inside = inside_sql("c", lon, lat, ref_lon, ref_lat)
+    return (f"transform(slice(filter({cands}, c -> size(c.edges) = 0 OR {inside}), 1, 1), "
+            f"c -> struct(c.feature_index, c.area_name))")
+
+
+def latest_name_sql(hits: list[str]) -> str:
+    """SQL for the name of the latest of several levels' features, 'NA' if there is none."""
+    found = f"concat({', '.join(f'coalesce({h}, array())' for h in hits)})" if hits else "array()"
+    return f"coalesce(get(sort_array({found}, false), 0).area_name, '{OUTSIDE}')" if hits else f"'{OUTSIDE}'"
+
+
 def tag_points(points: DataFrame, areas: DataFrame, lon: str | Column, lat: str | Column,
                out: str = "neighbourhood", cell_deg: float | None = None,
-               broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, index: PolygonIndex | None = None) -> DataFrame:
+               broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, index: list[IndexLevel] | None = None) -> DataFrame:
     """Add ``out``: the name of the latest feature strictly containing the point.
 
     Points outside every feature, on a boundary, or with a null coordinate get
     ``'NA'``. One output row per input row, duplicates included; works on
-    streaming frames (a stream-static join without state).
+    streaming frames (a stream-static join without state). Each level of cell
+    size in the layer takes one join; a city's layer has one or two.
     """
     lon_c = (F.col(lon) if isinstance(lon, str) else lon).cast("double")
     lat_c = (F.col(lat) if isinstance(lat, str) else lat).cast("double")
     if index is None:
         index = prepared_index(areas, cell_deg, broadcast_limit)
-    cell = index.cell
-    # one projection and one join: every DataFrame call is an analysis pass on the driver
-    pts = points.select("*", lon_c.alias("_plon"), lat_c.alias("_plat"),
-                        F.floor(lon_c / cell).alias("_gx"), F.floor(lat_c / cell).alias("_gy"))
     keep = [F.col(f"`{c}`") for c in points.columns if c != out]
-    return (pts.join(index.table, on=["_gx", "_gy"], how="left")
-            .select(*keep, _containing_name().alias(out)))
-
-
-# The containment expression refers to columns by name only, so one instance
-# serves every join; building it takes hundreds of calls into the JVM.
-_containment: dict[int, Column] = {}
-
-
-def _containing_name() -> Column:
-    """Name of the first candidate part strictly containing (_plon, _plat), else 'NA'."""
-    key = id(SparkContext._gateway)
-    if key not in _containment:
-        plon, plat = F.col("_plon"), F.col("_plat")
-        hits = F.filter("_cands", lambda c: (plon > c["xmin"]) & (plon < c["xmax"])
-                        & (plat > c["ymin"]) & (plat < c["ymax"])
-                        & strictly_inside(c["edges"], plon, plat))
-        _containment[key] = F.coalesce(F.get(hits, 0)["area_name"], F.lit(OUTSIDE))
-    return _containment[key]
+    found = points.select("*", lon_c.alias("_plon"), lat_c.alias("_plat"),
+                          *[F.floor(x / level.cell).alias(f"_{g}{k}") for k, level in enumerate(index)
+                            for g, x in (("gx", lon_c), ("gy", lat_c))])
+    for k, level in enumerate(index):
+        table = level.table.withColumnsRenamed({"_gx": f"_gx{k}", "_gy": f"_gy{k}", "_cands": f"_cands{k}"})
+        found = found.join(table, on=[f"_gx{k}", f"_gy{k}"], how="left")
+    hits = [containing_sql(f"_cands{k}", "_plon", "_plat", level.cell) for k, level in enumerate(index)]
+    return found.select(*keep, F.expr(latest_name_sql(hits)).alias(out))
 
 
 # --------------------------------------------------------------------------- radius search
@@ -268,3 +274,27 @@ def nearest_k(pairs: DataFrame, k: int = 50, centre_key: str = "feature_index",
     w = Window.partitionBy(centre_key).orderBy(F.round(F.col(distance), 3), F.col(point_key))
     return (pairs.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k))
+
+
+# --------------------------------------------------------------------------- lookup for SQL users
+
+def register_area_function(spark: SparkSession, areas: DataFrame, name: str = "area_of",
+                           min_cell: float = DEFAULT_CELL_DEG) -> None:
+    """Let SQL queries of this session call ``name(lon, lat)``: the area of a point, as ``tag_points`` gives it.
+
+    The function looks the point's cell up in views over the polygon index, so Spark plans each call as
+    equi-joins on the cell. It follows the layer as it is now; register it again after the layer changed.
+    """
+    hits, cells, looked_up = [], ["lon DOUBLE", "lat DOUBLE"], ["lon", "lat"]
+    for k, level in enumerate(prepared_index(areas, min_cell)):
+        view = f"{name}_cells_{k}"
+        level.table.createOrReplaceTempView(view)
+        hits.append(containing_sql(f"cands{k}", "lon", "lat", level.cell))
+        cells.append(f"cands{k} {level.table.schema['_cands'].dataType.simpleString()}")
+        looked_up.append(f"(SELECT any_value(_cands) FROM {view} WHERE _gx = floor(lon / {level.cell!r}D) "
+                         f"AND _gy = floor(lat / {level.cell!r}D))")
+    # a function of its own, as the containment test takes no subqueries
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_in_cells({', '.join(cells)}) RETURNS STRING "
+              f"RETURN {latest_name_sql(hits)}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(lon DOUBLE, lat DOUBLE) RETURNS STRING "
+              f"RETURN {name}_in_cells({', '.join(looked_up)})")

@@ -223,21 +223,3 @@ def test_hot_cell_takes_the_shuffle_path_whole(spark):
     broadcast = {r["id"]: r["neighbourhood"] for r in tag_points(pts, areas, "lon", "lat").collect()}
     assert len(shuffled) == 3000 and shuffled == broadcast
     assert sum(v == "OVERLAP (004)" for v in shuffled.values()) >= 1000
-
-
-def test_cell_size_follows_the_layer(spark):
-    from geoscore.operators.spatial import index_cell_size, polygon_index
-    # a made-up layer with one very large polygon and one tiny one
-    big = {"type": "Polygon", "coordinates": [[[0, 0], [40, 0], [40, 20], [0, 20], [0, 0]]]}
-    tiny = {"type": "Polygon", "coordinates": [[[50, 0], [50.001, 0], [50.001, 0.001], [50, 0.001], [50, 0]]]}
-    areas = spark.createDataFrame([(0, "BIG", "b", 0.0, 0.0, json.dumps(big)), (1, "TINY", "t", 0.0, 0.0,
-                                                                               json.dumps(tiny))],
-                                  "feature_index bigint, area_name string, area_short_code string, "
-                                  "longitude double, latitude double, geometry string")
-    cell = index_cell_size(areas)
-    assert cell == 40 / 128
-    assert polygon_index(areas, cell).count() <= 128 * 128
-    pts = spark.createDataFrame([(10.0, 10.0), (39.99, 19.99), (40.0, 5.0), (50.0005, 0.0005), (45.0, 1.0)],
-                                "lon double, lat double")
-    got = [r["neighbourhood"] for r in tag_points(pts, areas, "lon", "lat").orderBy("lon", "lat").collect()]
-    assert got == ["BIG", "BIG", "NA", "NA", "TINY"]
