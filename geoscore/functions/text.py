@@ -12,7 +12,7 @@ MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                   "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 # Suffix that turns a street line into a full address of the city.
-CITY_SUFFIX = ", Toronto, Canada"
+CITY = "Toronto, Canada"
 
 
 def is_present(value: Column) -> Column:
@@ -29,9 +29,9 @@ def normalize_address(address: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(address), r"\s+", " "))
 
 
-def full_address(street: Column, suffix: str = CITY_SUFFIX) -> Column:
-    """Street line plus the city suffix; null when the street is null."""
-    return F.concat(street, F.lit(suffix))
+def full_address(street: Column, city: str = CITY) -> Column:
+    """Street line, comma and city; null when the street is null."""
+    return F.concat(street, F.lit(f", {city}"))
 
 
 def to_double(text: Column) -> Column:

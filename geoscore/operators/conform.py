@@ -43,6 +43,17 @@ BUSINESS_RULES = (
     ColumnRule("review_count", not_null=True, int_range=INT32),
 )
 
+# Declared columns of the stored tables of tagged RSVP counts and organizations.
+RESPONSE_RULES = (
+    ColumnRule("neighbourhood", max_length=100),
+    ColumnRule("group_name", max_length=1000),
+    ColumnRule("response_count", int_range=INT32),
+)
+ORGANIZATION_RULES = (
+    ColumnRule("neighbourhood", max_length=100),
+    ColumnRule("organization", max_length=1000),
+)
+
 # Declared columns of the stored scorecard table.
 SCORECARD_RULES = (
     ColumnRule("neighbourhood", not_null=True, max_length=1000),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoscore.functions.text import full_address, normalize_address
+from geoscore.functions.text import CITY, full_address, normalize_address
 
 
 def gazetteer_best(gazetteer: DataFrame) -> DataFrame:
@@ -25,12 +25,12 @@ def gazetteer_best(gazetteer: DataFrame) -> DataFrame:
                     "candidates"))
 
 
-def address_key(street: Column) -> Column:
+def address_key(street: Column, city: str = CITY) -> Column:
     """Join key of a street line: the full city address, normalized."""
-    return normalize_address(full_address(street))
+    return normalize_address(full_address(street, city))
 
 
-def geocode(rows: DataFrame, gazetteer: DataFrame, street: str = "street_address") -> DataFrame:
+def geocode(rows: DataFrame, gazetteer: DataFrame, street: str = "street_address", city: str = CITY) -> DataFrame:
     """Add ``latitude`` and ``longitude`` of each row's address; null when unmatched.
 
     A left join on the normalized address key, so unmatched rows stay
@@ -38,5 +38,5 @@ def geocode(rows: DataFrame, gazetteer: DataFrame, street: str = "street_address
     """
     best = (gazetteer_best(gazetteer).where(F.col("latitude").isNotNull())
             .select(F.col("address_key").alias("_akey"), "latitude", "longitude"))
-    return (rows.withColumn("_akey", address_key(F.col(street)))
+    return (rows.withColumn("_akey", address_key(F.col(street), city))
             .join(best, on="_akey", how="left").drop("_akey"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from geoscore.operators import geocode as geo
 from geoscore.operators import metrics
 from geoscore.operators.spatial import tag_points
-from geoscore.functions.text import clean_value, is_present
+from geoscore.functions.text import CITY, clean_value, is_present
 from geoscore.sources.areas import read_areas
 from geoscore.sources.tables import read_table
 from geoscore.plans.sql_common import AREA_EDGES_CTE, MISSING_LIST, NORMALIZE, ORGANIZATIONS_CTE, tag_cte
@@ -61,11 +61,11 @@ def geocode_misses(spark: SparkSession, root: str) -> DataFrame:
             .join(placed, on="address_key", how="left_anti"))
 
 
-def incubator_collection(spark: SparkSession, root: str) -> DataFrame:
+def incubator_collection(spark: SparkSession, root: str, city: str = CITY) -> DataFrame:
     """Kept sheet rows, geocoded and tagged with the containing area ('NA' when unplaced)."""
     rows = (with_address(sheet(spark, root))
             .select(clean_value(F.col("organization")).alias("organization"), "street_address"))
-    located = geo.geocode(rows, gazetteer(spark, root))
+    located = geo.geocode(rows, gazetteer(spark, root), city=city)
     tagged = tag_points(located, read_areas(spark, root), "longitude", "latitude")
     return tagged.select("organization", "neighbourhood")
 

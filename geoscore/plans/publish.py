@@ -14,7 +14,7 @@ from geoscore.operators.conform import (BUSINESS_RULES, CHANGELOG_RULES, SCORECA
                                         split_valid)
 from geoscore.plans import businesses, catalog, incubators, rsvp, scorecard, search
 from geoscore.sources.tables import read_table
-from geoscore.streaming.sinks import write_snapshot
+from geoscore.sources.versions import replace_table
 
 
 def conform_business_table(spark: SparkSession, root: str) -> DataFrame:
@@ -29,9 +29,11 @@ def conform_changelog(spark: SparkSession, root: str) -> DataFrame:
 
 def write_checked(rows: DataFrame, rules, path: str) -> None:
     """Write valid rows to ``path`` and rejects to ``path``_rejects, both replaced."""
-    valid, rejects = split_valid(conform(rows, rules))
-    write_snapshot(valid, path)
-    write_snapshot(rejects, path + "_rejects")
+    checked = conform(rows, rules).persist()
+    valid, rejects = split_valid(checked)
+    replace_table(valid, path)
+    replace_table(rejects, path + "_rejects")
+    checked.unpersist()
 
 
 def publish_scorecard(spark: SparkSession, root: str, out: str) -> None:
@@ -41,15 +43,18 @@ def publish_scorecard(spark: SparkSession, root: str, out: str) -> None:
 
 def publish_search_scorecard(spark: SparkSession, root: str, out: str) -> None:
     """The scorecard from saved search responses; failed calls are kept as rejects."""
-    write_snapshot(search.search_rejects(spark, root), out + "_search_rejects")
+    replace_table(search.search_rejects(spark, root), out + "_search_rejects")
     write_checked(scorecard.area_scorecard_from_search(spark, root), SCORECARD_RULES, out)
 
 
-def publish_tagged_tables(spark: SparkSession, root: str, out: str) -> None:
-    """Replace the tagged business, organization and RSVP-count tables below ``out``."""
-    write_checked(businesses.business_collection(spark, root), BUSINESS_RULES, f"{out}/businesses")
-    write_snapshot(incubators.incubator_collection(spark, root), f"{out}/organizations")
-    write_snapshot(rsvp.rsvp_area_enrichment(spark, root), f"{out}/rsvp_counts")
+def publish_live_scorecard(spark: SparkSession, root: str, out: str) -> None:
+    """The scorecard with responses counted from the message topic, rejects kept apart."""
+    write_checked(scorecard.area_scorecard_live(spark, root), SCORECARD_RULES, out)
+
+
+def publish_business_hits(spark: SparkSession, root: str, out: str) -> None:
+    """The tagged businesses of the saved search responses; rows that break the declaration are kept apart."""
+    write_checked(search.business_hits_tagged(spark, root), BUSINESS_RULES, out)
 
 
 def write_feature_lines(features: DataFrame, path: str, column: str = "feature") -> None:
@@ -63,8 +68,8 @@ def publish_map_layer(spark: SparkSession, root: str, out: str, metric: str = "a
 
 def publish_catalog(spark: SparkSession, root: str, out: str) -> None:
     """Replace the loaded neighbourhood records; failed catalog calls go to ``out``_rejects."""
-    write_snapshot(catalog.neighbourhood_catalog_load(spark, root), out)
-    write_snapshot(catalog.catalog_rejects(spark, root), out + "_rejects")
+    replace_table(catalog.neighbourhood_catalog_load(spark, root), out)
+    replace_table(catalog.catalog_rejects(spark, root), out + "_rejects")
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)

@@ -72,32 +72,42 @@ def area_scorecard_live(spark: SparkSession, root: str) -> DataFrame:
     return metrics.score(merged)
 
 
-def metric_long_format(spark: SparkSession, root: str) -> DataFrame:
+def long_format(scores: DataFrame) -> DataFrame:
     """One row per area and metric name, the value as double, as a map viewer selects them."""
-    s = area_scorecard(spark, root)
-    return s.unpivot("neighbourhood", [F.col(m).cast("double").alias(m) for m in METRICS], "metric", "value")
+    return scores.unpivot("neighbourhood", [F.col(m).cast("double").alias(m) for m in METRICS], "metric", "value")
 
 
-def top_areas(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def metric_long_format(spark: SparkSession, root: str) -> DataFrame:
+    """The scorecard in long format."""
+    return long_format(area_scorecard(spark, root))
+
+
+def best_areas(scores: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best real areas by combined score; 'NA' pools unplaced points and is excluded.
 
     A global top-k: Spark keeps ``k`` rows per partition before the final sort.
     """
-    s = area_scorecard(spark, root).where(F.col("neighbourhood") != F.lit(OUTSIDE))
-    top = s.orderBy(F.col("combined").desc(), F.col("neighbourhood").asc()).limit(k)
+    real = scores.where(F.col("neighbourhood") != F.lit(OUTSIDE))
+    top = real.orderBy(F.col("combined").desc(), F.col("neighbourhood").asc()).limit(k)
     # rank over the k kept rows only
     w = F.row_number().over(Window.orderBy(F.col("combined").desc(), F.col("neighbourhood").asc()))
     return top.select("neighbourhood", "combined", w.cast("int").alias("rank"))
 
 
-def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Per area feature: which of the three sources has no data there."""
-    areas = read_areas(spark, root).select("feature_index", "area_name")
-    b = businesses.business_collection(spark, root).select(F.col("neighbourhood").alias("area_name")).distinct() \
-        .withColumn("has_businesses", F.lit(True))
-    r = (rsvp.rsvp_area_enrichment(spark, root).where(F.col("response_count") > 0)
+def top_areas(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The best areas of the scorecard."""
+    return best_areas(area_scorecard(spark, root), k)
+
+
+def area_coverage(areas: DataFrame, business_rows: DataFrame, response_rows: DataFrame,
+                  organization_rows: DataFrame) -> DataFrame:
+    """Per area feature: which of the three tagged sources has no data there."""
+    areas = areas.select("feature_index", "area_name")
+    b = (business_rows.select(F.col("neighbourhood").alias("area_name")).distinct()
+         .withColumn("has_businesses", F.lit(True)))
+    r = (response_rows.where(F.col("response_count") > 0)
          .select(F.col("neighbourhood").alias("area_name")).distinct().withColumn("has_responses", F.lit(True)))
-    i = (incubators.incubator_collection(spark, root).where(F.col("organization").isNotNull())
+    i = (organization_rows.where(F.col("organization").isNotNull())
          .select(F.col("neighbourhood").alias("area_name")).distinct().withColumn("has_incubators", F.lit(True)))
     flags = ("has_businesses", "has_responses", "has_incubators")
     t = areas.join(b, "area_name", "left").join(r, "area_name", "left").join(i, "area_name", "left")
@@ -106,6 +116,12 @@ def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return t.withColumn("missing_sources", missing.cast("int"))
 
 
+def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of every area by the collected businesses, latest RSVP counts and organizations."""
+    return area_coverage(read_areas(spark, root), businesses.business_collection(spark, root),
+                         rsvp.rsvp_area_enrichment(spark, root), incubators.incubator_collection(spark, root))
+
+
 def unplaced_points(spark: SparkSession, root: str) -> DataFrame:
     """Per source: tagged rows and those that fall outside every area."""
     def count(df: DataFrame, source: str) -> DataFrame:
@@ -157,19 +173,23 @@ def adjacent_area_groups(spark: SparkSession, root: str) -> DataFrame:
             .select("feature_index", "area_name", F.col("component").alias("group_id"), "group_size"))
 
 
-def map_layer_export(spark: SparkSession, root: str, metric: str = "avg_rating") -> DataFrame:
+def map_features(scores: DataFrame, areas: DataFrame, metric: str = "avg_rating") -> DataFrame:
     """One map feature per scored area: the chosen metric and the area's original geometry."""
     from geoscore.plans.areas import feature_json
 
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
-    scores = area_scorecard(spark, root).select(F.col("neighbourhood").alias("area_name"),
-                                                F.col(metric).cast("double").alias("value"))
-    areas = read_areas(spark, root).select("feature_index", "area_name", "geometry")
-    return (areas.join(scores, "area_name", "inner")
+    values = scores.select(F.col("neighbourhood").alias("area_name"), F.col(metric).cast("double").alias("value"))
+    return (areas.select("feature_index", "area_name", "geometry").join(values, "area_name", "inner")
             .select("feature_index", "area_name", "value",
                     feature_json(F.col("area_name"), F.col("geometry")).alias("feature")))
 
+
+def map_layer_export(spark: SparkSession, root: str, metric: str = "avg_rating") -> DataFrame:
+    """The scorecard as map features."""
+    return map_features(area_scorecard(spark, root), read_areas(spark, root), metric)
+
+
 _SCORED_CTE = _SOURCES_CTE + score_ctes("b", "r", "i")
 
 METRIC_LONG_FORMAT_SQL = _SCORED_CTE + """

@@ -28,6 +28,7 @@ from geoscore.operators import counts, metrics
 from geoscore.operators.spatial import tag_points
 from geoscore.session import shared_dir
 from geoscore.sources import rsvp as src
+from geoscore.sources import versions
 from geoscore.sources.areas import read_areas
 from geoscore.sources.tables import table_path
 from geoscore.streaming import sinks
@@ -98,8 +99,8 @@ def earliest_records(envelopes: DataFrame, city: str = "Toronto") -> DataFrame:
 
 def deduped_counts(changelog: DataFrame) -> DataFrame:
     """Response counts over the newest state of each version in a changelog of ``earliest_records``."""
-    versions = sinks.latest_rows(changelog, VERSION, ("first",))
-    return counts.response_counts(src.with_group_position(versions.select("first.*")))
+    newest = sinks.latest_rows(changelog, VERSION, ("first",))
+    return counts.response_counts(src.with_group_position(newest.select("first.*")))
 
 
 def tagged_records(envelopes: DataFrame, areas: DataFrame, city: str = "Toronto",
@@ -227,21 +228,21 @@ def start_live_scorecard(spark: SparkSession, envelopes: DataFrame, root: str, f
     """
     from geoscore.plans import businesses, incubators
 
-    sinks.write_snapshot(metrics.area_businesses(businesses.business_collection(spark, root)),
+    versions.replace_table(metrics.area_businesses(businesses.business_collection(spark, root)),
                          f"{folder}/business_metrics")
-    sinks.write_snapshot(metrics.area_incubators(incubators.incubator_collection(spark, root)),
+    versions.replace_table(metrics.area_incubators(incubators.incubator_collection(spark, root)),
                          f"{folder}/incubator_metrics")
 
     def refresh(s: SparkSession) -> None:
         """Replace the scorecard from the current counts (none yet: no responses)."""
-        current = sinks.read_current(s, f"{folder}/current_counts")
+        current = versions.read_current(s, f"{folder}/current_counts")
         if current is None:
             responses = s.createDataFrame([], "neighbourhood string, sum_responses bigint")
         else:
             responses = metrics.area_responses(tag_points(current, read_areas(s, root), "group_lon", "group_lat"))
-        merged = metrics.merge_metrics(s.read.parquet(f"{folder}/business_metrics"), responses,
-                                       s.read.parquet(f"{folder}/incubator_metrics"))
-        sinks.write_snapshot(metrics.score(merged), f"{folder}/scorecard")
+        merged = metrics.merge_metrics(versions.read_current(s, f"{folder}/business_metrics"), responses,
+                                       versions.read_current(s, f"{folder}/incubator_metrics"))
+        versions.replace_table(metrics.score(merged), f"{folder}/scorecard")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -261,7 +262,7 @@ def live_scorecard_stream(spark: SparkSession, root: str) -> DataFrame:
     """The scorecard after the RSVP stream has consumed everything available."""
     folder = _run_folder(spark, "live_scorecard_stream")
     start_live_scorecard(spark, table_stream(spark, root), root, folder, available_now=True).awaitTermination()
-    return spark.read.parquet(f"{folder}/scorecard")
+    return versions.read_current(spark, f"{folder}/scorecard")
 
 
 # --------------------------------------------------------------------------- changelog compaction
@@ -278,8 +279,8 @@ def compact_changelog(spark: SparkSession, changelog: DataFrame, table: str,
     stopped run resumes from the last applied batch. ``batches_per_upsert=1``
     applies one upsert per batch.
     """
-    done = sinks.current_version(spark, table)
-    pending = changelog if done is None else changelog.where(F.col("batch_id") > F.lit(done))
+    done = versions.newest_version(spark, table)
+    pending = changelog if done is None else changelog.where(F.col("batch_id") > F.lit(done.number))
     # the pending batch ids are a small control list (one entry per micro-batch)
     ids = [r["batch_id"] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
     step = len(ids) if not batches_per_upsert else int(batches_per_upsert)
@@ -287,7 +288,7 @@ def compact_changelog(spark: SparkSession, changelog: DataFrame, table: str,
         group = ids[start:start + max(step, 1)]
         rows = pending.where(F.col("batch_id").between(group[0], group[-1]))
         sinks.upsert_batch(spark, rows, group[-1], table, counts.COUNT_KEY, "batch_id")
-    current = sinks.read_current(spark, table)
+    current = versions.read_current(spark, table)
     return current if current is not None else changelog.where(F.lit(False))
 
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from geoscore.sources.versions import read_current
 from tables import data_dir, rows_of
 from geoscore.operators.conform import CHANGELOG_RULES, conform
 from geoscore.plans import areas, businesses, catalog, insights, publish, rsvp, scorecard
@@ -203,9 +204,9 @@ def test_publish_replaces_rows_and_keeps_rejects(spark, scratch):
     out = os.path.join(scratch, "scorecard")
     publish.publish_scorecard(spark, root, out)
     publish.publish_scorecard(spark, root, out)
-    written = spark.read.parquet(out)
+    written = read_current(spark, out)
     assert written.count() == scorecard.area_scorecard(spark, root).count()
-    assert spark.read.parquet(out + "_rejects").count() == 0
+    assert read_current(spark, out + "_rejects").count() == 0
     # made-up changelog rows breaking each declared rule
     bad = spark.createDataFrame([("x" * 1001, "c" * 101, "maybe-not-10", None, 1.0, 2 ** 31, -1)],
                                 "group_name string, group_city string, response string, group_lat double, "

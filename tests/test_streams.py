@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from geoscore.sources.versions import read_current
 from tables import data_dir, rows_of
 from geoscore.operators import counts
 from geoscore.plans import rsvp, scorecard
@@ -115,7 +116,7 @@ def test_empty_topic_gives_empty_counts_and_a_scorecard(spark, scratch):
                                ("response_count",)).count() == 0
     folder = os.path.join(scratch, "live")
     rs.start_live_scorecard(spark, rs.topic_stream(spark, empty), root, folder, available_now=True).awaitTermination()
-    card = spark.read.parquet(os.path.join(folder, "scorecard"))
+    card = read_current(spark, os.path.join(folder, "scorecard"))
     assert card.count() > 0 and card.where(F.col("sum_responses") != 0).count() == 0
 
 
@@ -148,5 +149,5 @@ def test_live_scorecard_survives_restarts(spark, scratch):
     for glob in _grow_topic(spark, scratch, root, "live"):
         run(glob)
     run(glob)  # a restart with nothing new to read keeps the scorecard
-    card = spark.read.parquet(os.path.join(folder, "scorecard"))
+    card = read_current(spark, os.path.join(folder, "scorecard"))
     assert rows_of(card) == rows_of(scorecard.area_scorecard_live(spark, root))
