@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from geoscore.functions.geometry import geometry_type, signed_ring_area
 from geoscore.plans.sql_common import AREA_EDGES_CTE
+from geoscore.operators.spatial import tag_points
 from geoscore.sources import areas as area_src
+from geoscore.sources.features import read_features
 
 
 def area_polygons(spark: SparkSession, root: str) -> DataFrame:
@@ -15,6 +17,18 @@ def area_polygons(spark: SparkSession, root: str) -> DataFrame:
     return area_src.area_rings(area_src.read_areas(spark, root))
 
 
+def load_point_layer(spark: SparkSession, path: str, areas: DataFrame) -> DataFrame:
+    """The businesses of a GeoJSON point layer, in file order, tagged with the area that contains them.
+
+    The layer is one FeatureCollection of any size. A feature without a position is in no area ('NA').
+    """
+    shape = "properties struct<business_id: string, name: string, categories: array<string>>, geometry struct<coordinates: array<double>>"
+    f = read_features(spark, path).select("feature_index", F.from_json("feature", shape).alias("f"))
+    rows = f.select("feature_index", "f.properties.*", F.get("f.geometry.coordinates", F.lit(0)).alias("longitude"),
+                    F.get("f.geometry.coordinates", F.lit(1)).alias("latitude"))
+    return tag_points(rows, areas, "longitude", "latitude")
+
+
 def area_centres(spark: SparkSession, root: str) -> DataFrame:
     """Each feature's name and published centre, the points businesses are searched from."""
     return (area_src.read_areas(spark, root)

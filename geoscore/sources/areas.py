@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoscore.functions.geometry import geometry_parts
+from geoscore.sources.features import read_features
 from geoscore.sources.tables import read_table
 
 
@@ -41,35 +42,28 @@ def area_centres(areas: DataFrame) -> DataFrame:
     return areas.select("feature_index", "area_name", "longitude", "latitude")
 
 
-FEATURE_COLLECTION_SCHEMA = ("type string, features array<struct<type: string, "
-                             "properties: struct<AREA_NAME: string, LONGITUDE: double, LATITUDE: double, "
-                             "AREA_ID: bigint, AREA_SHORT_CODE: string>, geometry: string>>")
+_FEATURE = ("properties struct<AREA_NAME: string, LONGITUDE: double, LATITUDE: double, AREA_ID: bigint, "
+            "AREA_SHORT_CODE: string>, geometry string")
+
+
+def _area_columns(f: DataFrame) -> DataFrame:
+    return f.select("feature_index", F.col("properties.AREA_ID").alias("area_id"),
+                    F.col("properties.AREA_SHORT_CODE").alias("area_short_code"),
+                    F.col("properties.AREA_NAME").alias("area_name"),
+                    F.col("properties.LONGITUDE").alias("longitude"),
+                    F.col("properties.LATITUDE").alias("latitude"), "geometry")
 
 
 def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
-    """A GeoJSON FeatureCollection file as an area table, in file order.
+    """A GeoJSON FeatureCollection file of any size as an area table, in file order.
 
     Columns match the stored area table; ``geometry`` keeps each feature's
-    geometry as JSON text, Polygon or MultiPolygon alike. A whole-document
-    JSON file is read by one task; for large layers prefer one feature per
-    line (``read_feature_lines``).
+    geometry as JSON text, Polygon or MultiPolygon alike.
     """
-    doc = spark.read.schema(FEATURE_COLLECTION_SCHEMA).option("multiLine", True).json(path)
-    feats = doc.select(F.posexplode("features").alias("feature_index", "f"))
-    return feats.select(F.col("feature_index").cast("bigint"), F.col("f.properties.AREA_ID").alias("area_id"),
-                        F.col("f.properties.AREA_SHORT_CODE").alias("area_short_code"),
-                        F.col("f.properties.AREA_NAME").alias("area_name"),
-                        F.col("f.properties.LONGITUDE").alias("longitude"),
-                        F.col("f.properties.LATITUDE").alias("latitude"), F.col("f.geometry").alias("geometry"))
+    parsed = read_features(spark, path).select("feature_index", F.from_json("feature", _FEATURE).alias("f"))
+    return _area_columns(parsed.select("feature_index", "f.*"))
 
 
 def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Features stored one per line with an explicit ``feature_index``; splits across tasks."""
-    schema = ("feature_index bigint, properties struct<AREA_NAME: string, LONGITUDE: double, LATITUDE: double, "
-              "AREA_ID: bigint, AREA_SHORT_CODE: string>, geometry string")
-    f = spark.read.schema(schema).json(path)
-    return f.select("feature_index", F.col("properties.AREA_ID").alias("area_id"),
-                    F.col("properties.AREA_SHORT_CODE").alias("area_short_code"),
-                    F.col("properties.AREA_NAME").alias("area_name"),
-                    F.col("properties.LONGITUDE").alias("longitude"),
-                    F.col("properties.LATITUDE").alias("latitude"), "geometry")
+    """Features stored one per line with an explicit ``feature_index``."""
+    return _area_columns(spark.read.schema(f"feature_index bigint, {_FEATURE}").json(path))
