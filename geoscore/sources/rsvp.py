@@ -87,9 +87,17 @@ def parse_message(value: Column, schema: T.StructType = RSVP_SCHEMA) -> Column:
     """The RSVP struct; null unless the payload is one JSON object.
 
     An object that merely mismatches the schema keeps the fields that fit.
+    The parser ignores text after the value. So the payload is parsed as the
+    first of two list elements: the second one, which holds the payload's
+    length, is found in its place only if the payload is one whole value.
     """
-    text = decoded_text(value)
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    length = F.length(value).cast("string")
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", _S)]))
+    listed = F.from_json(F.concat(F.lit("["), decoded_text(value), F.lit(',{"_end":"'), length, F.lit('"}]')), marked,
+                         {"allowSingleQuotes": "false"})
+    # the one-element list binds the parsed payload, which is then computed once
+    alone = F.transform(F.array(listed), lambda x: F.when((F.size(x) == 2) & (F.get(x, F.lit(1))["_end"] == length), F.get(x, F.lit(0))))
+    return F.get(alone, F.lit(0))
 
 
 def with_message(records: DataFrame, schema: T.StructType = RSVP_SCHEMA) -> DataFrame:

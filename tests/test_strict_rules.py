@@ -77,6 +77,17 @@ def test_counting_quarantine_and_publishing_agree(spark):
     assert [tuple(r)[1:] for r in got.sort("i").collect()] == [("yes", True, None), bad, ("yes", True, None), bad, bad]
 
 
+def test_messages_are_single_whole_objects(spark):
+    # made-up payloads that break or imitate the list in which they are parsed
+    whole = '{"response": "yes", "venue": 5}'
+    payloads = {whole: "yes", f" {whole}\n": "yes", f"{whole},{whole}": None, f"{whole}]": None, f"{whole}] xx": None, f"{whole}}}": None,
+                f"{whole},": None, f'{whole},{{"_end":"here"}}]': None, f'{whole},{{"_end":"here"}}': None, f"[{whole}]": None, "3": None,
+                '"yes"': None, "null": None, "": None, " ": None, '{"response": "yes"': None, '{"response": "no", "response": "yes"}': "yes",
+                "{'response': 'yes'}": None, '{"response": yes}': None}
+    df = spark.createDataFrame([(p, bytearray(p.encode())) for p in payloads], "p string, value binary")
+    assert {r[0]: r[1] for r in df.select("p", src.parse_message(F.col("value"))["response"]).collect()} == payloads
+
+
 def test_numbers_carry_no_type_suffix(spark):
     texts = {"43.65": 43.65, " -79 ": -79.0, "1e3": 1000.0, ".5": 0.5, "43.65d": None, "1f": None, "NaN": None,
              "Infinity": None, "1e999": None, "": None, None: None}
