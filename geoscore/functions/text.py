@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
                   "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
-# Suffix that turns a street line into a full address of the city.
+# What follows a street line and a comma in a full address.
 CITY = "Toronto, Canada"
 
 

@@ -54,15 +54,17 @@ def merge_metrics_as_written(businesses: DataFrame, responses: DataFrame, incuba
             .select(F.col("_b").alias(AREA), "avg_rating", "sum_reviews", "sum_responses", "incubator_count"))
 
 
-def score(merged: DataFrame, max_bin: int = MAX_REVIEW_BIN, cap: int = RESPONSE_CAP) -> DataFrame:
+def score(merged: DataFrame, max_bin: int = MAX_REVIEW_BIN, cap: int = RESPONSE_CAP,
+          keep: tuple[str, ...] = ()) -> DataFrame:
     """Fill missing metrics with 0, cap responses, bin reviews and multiply.
 
-    The cap comes after the fill: ``least(NULL, cap)`` would be ``cap``.
+    The cap comes after the fill: ``least(NULL, cap)`` would be ``cap``. Columns in ``keep`` stay.
     """
     filled = merged.na.fill(0, subset=["avg_rating", "sum_reviews", "sum_responses", "incubator_count"])
     bin_ = review_bin(F.col("sum_reviews"), max_bin)
     resp = capped(F.col("sum_responses").cast("bigint"), cap)
     return filled.select(
+        *keep,
         AREA,
         resp.alias("sum_responses"),
         F.col("avg_rating").cast("double").alias("avg_rating"),

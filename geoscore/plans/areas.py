@@ -73,8 +73,8 @@ def area_geojson_features(spark: SparkSession, root: str) -> DataFrame:
 def feature_json(name: F.Column, geometry: F.Column) -> F.Column:
     """GeoJSON feature text keyed by ``name`` around the raw geometry text."""
     id_json = F.to_json(F.struct(name.alias("id")), {"ignoreNullFields": "false"})
-    # id_json is {"id":...} on one line; keep the member and splice in the geometry
-    id_member = F.regexp_extract(id_json, r"^\{(.*)\}$", 1)
+    # id_json is {"id":...}; drop its braces and splice in the geometry
+    id_member = F.substr(id_json, F.lit(2), F.length(id_json) - 2)
     return F.concat(F.lit('{"type":"Feature",'), id_member, F.lit(',"geometry":'), F.regexp_replace(geometry, r"[\r\n]+", " "), F.lit("}"))
 
 

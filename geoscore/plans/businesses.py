@@ -72,6 +72,17 @@ def point_in_polygon(spark: SparkSession, root: str) -> DataFrame:
     return tag_points(pts, read_areas(spark, root), "longitude", "latitude").select("business_id", "neighbourhood")
 
 
+def area_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Collected businesses per area and directory category, and their share of the area's businesses."""
+    categories = F.array_distinct(F.array_compact("categories"))
+    listed = read_table(spark, root, "listings").select("business_id", categories.alias("categories"))
+    found = business_collection(spark, root).select("business_id", "neighbourhood").join(listed, "business_id")
+    totals = found.groupBy("neighbourhood").agg(F.count(F.lit(1)).alias("_all"))
+    return (found.select("neighbourhood", F.explode("categories").alias("category")).groupBy("neighbourhood", "category")
+            .agg(F.count(F.lit(1)).alias("businesses")).join(totals, "neighbourhood")
+            .select("neighbourhood", "category", "businesses", (F.col("businesses") / F.col("_all")).alias("share")))
+
+
 def area_businesses(spark: SparkSession, root: str) -> DataFrame:
     """Per area: businesses, plain mean rating and total reviews of the collected businesses."""
     return metrics.area_businesses(business_collection(spark, root))

@@ -70,6 +70,39 @@ def incubator_collection(spark: SparkSession, root: str, city: str = CITY) -> Da
     return tagged.select("organization", "neighbourhood")
 
 
+def organization_sites(spark: SparkSession, root: str, city: str = CITY) -> DataFrame:
+    """Kept sheet rows with an organization: its name, a key for equal names, the address key and the area.
+
+    Names are equal if they differ in case and white space only.
+    """
+    rows = (with_address(sheet(spark, root))
+            .select(F.trim(F.regexp_replace(clean_value(F.col("organization")), r"\s+", " ")).alias("organization"),
+                    "street_address", clean_value(F.col("program_type")).alias("program_type"),
+                    clean_value(F.col("sector")).alias("sector"))
+            .where(F.col("organization").isNotNull()))
+    tagged = tag_points(geo.geocode(rows, gazetteer(spark, root), city=city), read_areas(spark, root), "longitude", "latitude")
+    return tagged.select("organization", F.lower("organization").alias("name_key"),
+                         geo.address_key(F.col("street_address"), city).alias("address_key"), "program_type", "sector", "neighbourhood")
+
+
+def organization_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Each organization once, with its sheet rows, sites and areas."""
+    sites = (organization_sites(spark, root).groupBy("name_key", "address_key", "neighbourhood")
+             .agg(F.min("organization").alias("organization"), F.count(F.lit(1)).alias("n")))
+    return (sites.groupBy("name_key")
+            .agg(F.min("organization").alias("organization"), F.sum("n").alias("sheet_rows"), F.count(F.lit(1)).alias("sites"),
+                 F.sort_array(F.collect_set("neighbourhood")).alias("neighbourhoods"))
+            .drop("name_key"))
+
+
+def area_programs(spark: SparkSession, root: str) -> DataFrame:
+    """Startup programs per area and type: distinct organizations and sites, and the sectors they serve."""
+    parts = F.filter(F.transform(F.split(F.coalesce("sector", F.lit("")), ";"), lambda p: F.trim(p)), lambda p: p != "")
+    return (organization_sites(spark, root).groupBy("neighbourhood", "program_type")
+            .agg(F.count_distinct("name_key").alias("organizations"), F.count_distinct("address_key").alias("sites"),
+                 F.sort_array(F.array_distinct(F.flatten(F.collect_set(parts)))).alias("sectors")))
+
+
 def area_incubators(spark: SparkSession, root: str) -> DataFrame:
     """Per area: organizations counted with repeats, and all tagged rows."""
     return metrics.area_incubators(incubator_collection(spark, root))

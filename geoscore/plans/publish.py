@@ -36,6 +36,14 @@ def write_checked(rows: DataFrame, rules, path: str) -> None:
     checked.unpersist()
 
 
+def scorecard_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the scorecard and of its as-written variant that break the stored table's declaration."""
+    cards = {"area_scorecard": scorecard.area_scorecard, "area_scorecard_as_written": scorecard.area_scorecard_as_written}
+    one, other = (split_valid(conform(rows(spark, root), SCORECARD_RULES))[1].select(F.lit(name).alias("scorecard"), "*")
+                  for name, rows in cards.items())
+    return one.unionByName(other)
+
+
 def publish_scorecard(spark: SparkSession, root: str, out: str) -> None:
     """Score the areas and replace the stored scorecard, rejects kept apart."""
     write_checked(scorecard.area_scorecard(spark, root), SCORECARD_RULES, out)

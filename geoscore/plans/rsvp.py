@@ -8,7 +8,7 @@ per position and partition rather than once per message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoscore.functions.text import to_double, to_long
@@ -81,6 +81,22 @@ def latest_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.latest_counts(changelog(spark, root))
 
 
+def changelog_reconciliation(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Keys whose stored count differs from a recount of the topic, or that only one side has.
+
+    Both sides are grouped together, so null keys meet and a hot key is combined before the shuffle.
+    """
+    none = F.lit(None).cast("bigint")
+    stored = (counts.latest_counts(changelog(spark, root)).where(F.col("group_city") == city)
+              .select(*counts.COUNT_KEY, F.col("response_count").alias("stored_count"), none.alias("topic_count")))
+    topic = rsvp_counts(spark, root, city).select(*counts.COUNT_KEY, none.alias("stored_count"),
+                                                  F.col("response_count").alias("topic_count"))
+    both = (stored.unionByName(topic).groupBy(*counts.COUNT_KEY)
+            .agg(F.max("stored_count").alias("stored_count"), F.max("topic_count").alias("topic_count")))
+    return (both.where(~F.col("stored_count").eqNullSafe(F.col("topic_count")))
+            .withColumn("difference", F.coalesce("topic_count", F.lit(0)) - F.coalesce("stored_count", F.lit(0))))
+
+
 def rsvp_area_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Newest count per changelog key, tagged with the area of the group position."""
     latest = counts.latest_counts(changelog(spark, root)).drop("batch_id")
@@ -106,18 +122,47 @@ def _mtime_number() -> Column:
     return to_double(F.col("mtime"))
 
 
-def rsvp_latest_state(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of each RSVP and the number of records it had.
+# Newest version of an RSVP: greatest mtime as a number, then latest broker time, partition and offset.
+_NEWEST = ("_m", "broker_time", "partition", "offset")
+
 
-    Newest: greatest mtime as a number, then latest broker time, then greatest
-    partition and offset; the max of a struct is a partial aggregate.
+def newest_versions(spark: SparkSession, root: str, fields: tuple[str, ...]) -> DataFrame:
+    """``fields`` of each RSVP's newest version, with its place in time and the number of its records.
+
+    The max of a struct is a partial aggregate, so a much repeated RSVP loads no single task.
     """
-    fields = ("response", "group_id", "group_name", "group_city", "group_lat", "group_lon", "member_id", "event_id")
     rows = flat_rows(spark, root, extra=("rsvp_id", "mtime"), columns=fields).where(F.col("rsvp_id").isNotNull())
     newest = F.max(F.struct(_mtime_number().alias("_m"), "broker_time", "partition", "offset", *fields))
     return (rows.groupBy("rsvp_id").agg(newest.alias("_v"), F.count(F.lit(1)).alias("versions"))
-            .select("rsvp_id", F.col("_v._m").cast("bigint").alias("mtime"),
-                    *[F.col(f"_v.{f}").alias(f) for f in fields], "versions"))
+            .select("rsvp_id", "_v.*", "versions"))
+
+
+def rsvp_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of each RSVP and the number of records it had."""
+    fields = ("response", "group_id", "group_name", "group_city", "group_lat", "group_lon", "member_id", "event_id")
+    return (newest_versions(spark, root, fields)
+            .select("rsvp_id", F.col("_m").cast("bigint").alias("mtime"), *fields, "versions"))
+
+
+def event_attendance(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Yes responses and expected attendees per event and area, ranked within the area.
+
+    Each RSVP counts through its newest version, and a yes brings its guests along. Events are added up by
+    group position before positions are tagged.
+    """
+    fields = ("response", "guests", "group_city", "group_lat", "group_lon", "event_id", "event_name")
+    yes = (newest_versions(spark, root, fields)
+           .where((F.col("group_city") == city) & (F.col("response") == "yes") & F.col("event_id").isNotNull()))
+    guests = F.greatest(F.lit(0), F.coalesce(to_long(F.col("guests")), F.lit(0)))
+    named = F.max(F.struct(*_NEWEST, "event_name"))
+    placed = (yes.groupBy("event_id", to_double(F.col("group_lon")).alias("_lon"), to_double(F.col("group_lat")).alias("_lat"))
+              .agg(F.count(F.lit(1)).alias("yes_responses"), F.sum(guests + 1).alias("attendees"), named.alias("_named")))
+    events = (tag_points(placed, read_areas(spark, root), "_lon", "_lat").groupBy("event_id", "neighbourhood")
+              .agg(F.max("_named")["event_name"].alias("event_name"), F.sum("yes_responses").alias("yes_responses"),
+                   F.sum("attendees").alias("attendees")))
+    area = Window.partitionBy("neighbourhood")
+    rank = F.row_number().over(area.orderBy(F.col("attendees").desc(), "event_id"))
+    return events.select("*", (F.col("attendees") / F.sum("attendees").over(area)).alias("area_share"), rank.alias("area_rank"))
 
 
 def rsvp_counts_deduped(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:

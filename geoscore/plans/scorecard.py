@@ -61,6 +61,38 @@ def area_scorecard_from_search(spark: SparkSession, root: str) -> DataFrame:
     return metrics.score(merged)
 
 
+def scorecard_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """One scorecard for each collection run, from the businesses that it found, next to the run before.
+
+    RSVP responses and organizations are the same in every run. ``centre_searched`` tells a low score from a
+    missing search. Runs stand in order of their first call; a run whose calls all failed has rows too.
+    """
+    calls = search.responses(spark, root)
+    order = F.row_number().over(Window.orderBy("run_started", "run_id"))
+    # one row a run
+    runs = calls.groupBy("run_id").agg(F.min("fetched_at").alias("run_started")).withColumn("_no", order)
+    areas = read_areas(spark, root)
+    hits = tag_points(search.latest_hits(spark, root, ("run_id", "business_id")), areas, "longitude", "latitude")
+    b = hits.groupBy("run_id", "neighbourhood").agg(F.avg("rating").alias("avg_rating"),
+                                                    F.sum("review_count").cast("bigint").alias("sum_reviews"))
+    fixed = (rsvp.area_responses(spark, root).select("neighbourhood", "sum_responses")
+             .join(incubators.area_incubators(spark, root).select("neighbourhood", "incubator_count"), "neighbourhood", "full"))
+    # every run has the areas of the fixed sources
+    listed = runs.agg(F.collect_list("run_id").alias("_runs"))
+    every = fixed.select("neighbourhood").join(F.broadcast(listed)).select(F.explode("_runs").alias("run_id"), "neighbourhood")
+    names = every.unionByName(b.select("run_id", "neighbourhood")).distinct()
+    merged = names.join(b, ["run_id", "neighbourhood"], "left").join(fixed, "neighbourhood", "left")
+    scored = metrics.score(merged, keep=("run_id",)).join(F.broadcast(runs), "run_id")
+    before = scored.select((F.col("_no") + 1).alias("_no"), "neighbourhood", F.col("combined").alias("_before"))
+    searched = (search.parsed_responses(spark, root).where(search.succeeded()).select("run_id", "feature_index").distinct()
+                .join(F.broadcast(areas.select("feature_index", F.col("area_name").alias("neighbourhood"))), "feature_index")
+                .select("run_id", "neighbourhood", F.lit(True).alias("_searched")).distinct())
+    return (scored.join(before, ["_no", "neighbourhood"], "left").join(searched, ["run_id", "neighbourhood"], "left")
+            .select("run_id", "run_started", "neighbourhood", "sum_responses", "avg_rating", "sum_reviews", "incubator_count",
+                    "combined", F.coalesce("_searched", F.lit(False)).alias("centre_searched"),
+                    F.when(F.col("_no") > 1, F.coalesce("_before", F.lit(0.0))).alias("previous_combined")))
+
+
 def live_response_rows(spark: SparkSession, root: str) -> DataFrame:
     """Response counts straight from the message topic, tagged by group position."""
     return tag_points(rsvp.rsvp_counts(spark, root), read_areas(spark, root), "group_lon", "group_lat")

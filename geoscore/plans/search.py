@@ -85,13 +85,13 @@ def search_response_unnest(spark: SparkSession, root: str) -> DataFrame:
     return _hits(spark, root).select(*UNNEST_COLUMNS)
 
 
-def latest_hits(spark: SparkSession, root: str) -> DataFrame:
-    """One hit per business id: from the latest fetched response, then the greatest request id."""
+def latest_hits(spark: SparkSession, root: str, key: tuple[str, ...] = ("business_id",)) -> DataFrame:
+    """One hit per ``key``, a business by default: from the latest fetched response, then the greatest request id."""
     hits = _hits(spark, root).where(F.col("business_id").isNotNull())
     newest = F.max(F.struct("fetched_at", "request_id", (-F.col("position")).alias("_p"),
                             "name", "rating", "review_count", "longitude", "latitude"))
-    return (hits.groupBy("business_id").agg(newest.alias("_h"))
-            .select("business_id", *[F.col(f"_h.{c}").alias(c)
+    return (hits.groupBy(*key).agg(newest.alias("_h"))
+            .select(*key, *[F.col(f"_h.{c}").alias(c)
                                      for c in ("name", "rating", "review_count", "longitude", "latitude")]))
 
 

@@ -100,6 +100,12 @@ def test_a_feature_takes_one_line(spark):
     assert "\n" not in made and "\r" not in made and json.loads(made)["geometry"]["coordinates"] == [1, 2]
 
 
+def test_features_carry_any_name(spark):
+    names = ["a\u2028b", "\u0085", "{}", '"}', "\\", "", None, "x\ny"]
+    made = spark.createDataFrame([(n,) for n in names], "n string").select("n", feature_json(F.col("n"), F.lit("{}"))).collect()
+    assert [json.loads(r[1]) for r in made] == [{"type": "Feature", "id": r["n"], "geometry": {}} for r in made]
+
+
 def test_newest_counts_are_hash_aggregated(spark, capsys):
     rows = [("g", "c", 1.0, 2.0, "yes", 3, 1), ("g", "c", 1.0, 2.0, "yes", 9, 2), ("g", "c", 1.0, 2.0, "yes", 8, 2),
             (None, "c", None, 2.0, "no", 5, 7), (None, "c", None, 2.0, "no", 4, None)]
