@@ -30,7 +30,8 @@ DOMINANCE = 0.25
 SLOTS_PER_GRAM = 8
 UNDETERMINED = "und"
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
-_LETTER = np.array([chr(c).isalpha() if not 0xD800 <= c < 0xE000 else False for c in range(0x10000)])
+# no letter has a code above these
+_LETTER = np.array([chr(c).isalpha() for c in range(0x40000)])
 
 
 def grams(batch: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,7 +42,7 @@ def grams(batch: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = [np.frombuffer(f" {(t or '').lower()} ".encode("utf-32-le", "replace"), np.uint32) for t in batch]
     row = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
     char = np.concatenate(codes) if codes else np.zeros(0, np.uint32)
-    letter = _LETTER[np.minimum(char, 0xFFFF)] | (char > 0xFFFF)
+    letter = _LETTER[np.minimum(char, len(_LETTER) - 1)]
     letters = np.bincount(row[letter], minlength=len(batch))
     keep = letter | np.concatenate([[True], letter[:-1] | (row[1:] != row[:-1])])
     char, row = np.where(letter, char, 32)[keep].astype(np.uint64), row[keep]

@@ -59,6 +59,12 @@ def test_tokens_of_odd_rows(docs, no_docs):
 
 # language
 
+def test_letters_of_all_planes():
+    # emoji, digits and signs are no letters; Gothic, rare Han characters and mathematical letters are
+    texts = ["\U0001f600 12 \U0001f680!", None, "", "\U00010330", "\U00020000a", "\U0001d400 \U0010ffff"]
+    assert language_id.grams(texts)[2].tolist() == [0, 0, 0, 1, 2, 1]
+
+
 def test_language(spark, docs, no_docs):
     said = {"en": "the weather and the river were with them that morning", "de": "der Fluss und das Wetter waren nicht schön"}
     labelled = spark.createDataFrame([(k, said[lang], lang) for k in range(40) for lang in said] + [(99, None, None)],
