@@ -110,15 +110,6 @@ def _sketches(docs: DataFrame) -> DataFrame:
                                             ("bits", pa.list_(pa.int64())), ("first", pa.list_(pa.int64()))]))
 
 
-def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``[id, found]``: whole shingle sets of the wanted documents."""
-    def work(piece: pa.RecordBatch) -> dict:
-        return {"id": piece["doc_id"], "found": [shingles(t).view(np.int64) for t in piece["text"].to_pylist()]}
-
-    chosen = docs.join(maybe_broadcast(wanted.select(F.col("id").alias("doc_id")), F.lit(16)), "doc_id", "left_semi")
-    return map_texts(chosen, work, pa.schema([("id", pa.int64()), ("found", pa.list_(pa.int64()))]))
-
-
 def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs ``[a, b]`` whose sizes and bitmaps allow the similarity."""
     def end(name: str) -> DataFrame:
@@ -134,15 +125,37 @@ def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``[a, b]`` whose whole sets reach the similarity; only their documents' sets are made."""
+    """The pairs ``[a, b]`` whose whole sets reach the similarity.
+
+    Texts travel, as they are smaller than their sets. The text of each ``a`` comes first and its partners follow, so
+    that a task holds one set at a time. An ``a`` with very many partners has them in several parts.
+    """
     pairs = pairs.checkpoint()
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = _sets(docs, wanted).checkpoint()
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("of_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("found").alias("of_b")), "b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (both.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
-            .where(f"100 * common >= {LEAST} * (total - common)").select("a", "b"))
+    load = pairs.groupBy("a").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")).checkpoint()
+    heads = (docs.join(maybe_broadcast(load.withColumnRenamed("a", "doc_id"), F.lit(24)), "doc_id")
+             .select(F.col("doc_id").alias("a"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                     F.lit(None).cast("long").alias("b"), "text"))
+    placed = (pairs.join(load, "a")
+              .select("a", F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part"), F.col("b").alias("doc_id")).checkpoint())
+    partners = docs.join(maybe_broadcast(placed, F.lit(32)), "doc_id").select("a", "part", F.col("doc_id").alias("b"), "text")
+    rows = heads.unionByName(partners).repartition("a", "part").sortWithinPartitions("a", "part", F.asc_nulls_first("b"))
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = np.zeros(0, np.uint64)
+        for batch in batches:
+            found = []
+            for a, b, text in zip(*(batch[name] for name in ("a", "b", "text"))):
+                own = shingles(text.as_py())
+                if not b.is_valid:
+                    head = own
+                    continue
+                common = len(np.intersect1d(head, own, assume_unique=True))
+                if 100 * common >= LEAST * (len(head) + len(own) - common):
+                    found.append((a.as_py(), b.as_py()))
+            yield pa.RecordBatch.from_pydict({"a": [p[0] for p in found], "b": [p[1] for p in found]}, schema=schema)
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
 def tree_pairs(bits: np.ndarray, size: np.ndarray, group: np.ndarray) -> list[tuple[int, int]]:
@@ -185,8 +198,11 @@ def tree_pairs(bits: np.ndarray, size: np.ndarray, group: np.ndarray) -> list[tu
 def _across(buckets: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFrame:
     """Candidate pairs ``[a, b]`` among the members of a bucket that are in different groups."""
     placed = buckets.join(groups, "id")
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-             .where("low < high").select("key", F.ceil(F.col("members") / PART).cast("int").alias("parts")))
+    # shingles of one passage often bring the same members together: one bucket stands for them
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+                                       F.bit_xor(F.xxhash64("id")).alias("who"), F.sum(F.xxhash64("id", F.lit(1)) % 2 ** 31).alias("sum"))
+             .where("low < high").groupBy("members", "who", "sum").agg(F.min("key").alias("key"))
+             .select("key", F.ceil(F.col("members") / PART).cast("int").alias("parts")))
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     rows = (placed.join(mixed, "key").join(classes.select("id", "n", "bits"), "id")
             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
