@@ -123,7 +123,7 @@ def _mtime_number() -> Column:
 
 
 # Newest version of an RSVP: greatest mtime as a number, then latest broker time, partition and offset.
-_NEWEST = ("_m", "broker_time", "partition", "offset")
+NEWEST = ("_m", "broker_time", "partition", "offset")
 
 
 def newest_versions(spark: SparkSession, root: str, fields: tuple[str, ...]) -> DataFrame:
@@ -154,7 +154,7 @@ def event_attendance(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -
     yes = (newest_versions(spark, root, fields)
            .where((F.col("group_city") == city) & (F.col("response") == "yes") & F.col("event_id").isNotNull()))
     guests = F.greatest(F.lit(0), F.coalesce(to_long(F.col("guests")), F.lit(0)))
-    named = F.max(F.struct(*_NEWEST, "event_name"))
+    named = F.max(F.struct(*NEWEST, "event_name"))
     placed = (yes.groupBy("event_id", to_double(F.col("group_lon")).alias("_lon"), to_double(F.col("group_lat")).alias("_lat"))
               .agg(F.count(F.lit(1)).alias("yes_responses"), F.sum(guests + 1).alias("attendees"), named.alias("_named")))
     events = (tag_points(placed, read_areas(spark, root), "_lon", "_lat").groupBy("event_id", "neighbourhood")

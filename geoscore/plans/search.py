@@ -77,7 +77,7 @@ def _hits(spark: SparkSession, root: str) -> DataFrame:
                        get("$.rating", "double").alias("rating"), get("$.review_count", "bigint").alias("review_count"),
                        get("$.coordinates.latitude", "double").alias("latitude"),
                        get("$.coordinates.longitude", "double").alias("longitude"),
-                       get("$.distance", "double").alias("distance_m"))
+                       get("$.distance", "double").alias("distance_m"), get("$.is_closed", "boolean").alias("is_closed"))
 
 
 def search_response_unnest(spark: SparkSession, root: str) -> DataFrame:
@@ -85,14 +85,13 @@ def search_response_unnest(spark: SparkSession, root: str) -> DataFrame:
     return _hits(spark, root).select(*UNNEST_COLUMNS)
 
 
-def latest_hits(spark: SparkSession, root: str, key: tuple[str, ...] = ("business_id",)) -> DataFrame:
-    """One hit per ``key``, a business by default: from the latest fetched response, then the greatest request id."""
+def latest_hits(spark: SparkSession, root: str, key: tuple[str, ...] = ("business_id",),
+                fields: tuple[str, ...] = ("name", "rating", "review_count", "longitude", "latitude")) -> DataFrame:
+    """``fields`` of one hit per ``key``, a business by default: from the latest fetched response, then the greatest request id."""
     hits = _hits(spark, root).where(F.col("business_id").isNotNull())
-    newest = F.max(F.struct("fetched_at", "request_id", (-F.col("position")).alias("_p"),
-                            "name", "rating", "review_count", "longitude", "latitude"))
-    return (hits.groupBy(*key).agg(newest.alias("_h"))
-            .select(*key, *[F.col(f"_h.{c}").alias(c)
-                                     for c in ("name", "rating", "review_count", "longitude", "latitude")]))
+    order = ("fetched_at", "request_id")
+    newest = F.max(F.struct(*order, (-F.col("position")).alias("_p"), *(c for c in fields if c not in order)))
+    return hits.groupBy(*key).agg(newest.alias("_h")).select(*key, *[F.col(f"_h.{c}").alias(c) for c in fields])
 
 
 def business_hits_tagged(spark: SparkSession, root: str) -> DataFrame:

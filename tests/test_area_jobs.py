@@ -14,17 +14,11 @@ from geoscore.operators.spatial import tag_points
 from geoscore.plans import businesses, catalog, incubators, profiles, publish, rsvp, scorecard, search
 from geoscore.sources.areas import read_areas
 from geoscore.sources.tables import read_table
-from tables import data_dir, rows_of
+from tables import data_dir, ready, rows_of
 
 FOLDERS = pytest.mark.parametrize("root", [data_dir("sf0.001"), data_dir("odd")], ids=["plain", "odd"])
 
 
-def ready(rows) -> list[tuple]:
-    """Rows in the order and rounding of ``rows_of``."""
-    return sorted((tuple(round(v, 6) + 0.0 if isinstance(v, float) else tuple(v) if isinstance(v, list) else v for v in r)
-                   for r in rows), key=repr)
-
-
 @FOLDERS
 def test_changelog_reconciliation(spark, root):
     key = ("group_name", "group_city", "group_lat", "group_lon", "response")
