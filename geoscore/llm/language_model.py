@@ -12,7 +12,8 @@ task improves the current weights on its share of about ``TASK_TOKENS`` tokens,
 and each row's mean change over the tasks that met it is added for the next
 round. The table of weights has a row or more for each token that training texts
 repeat, as a context met once tells nothing about other texts. So it grows with
-the corpus; it must fit into the memory of a task.
+the corpus, up to ``MOST_FEATURES`` rows: 32 MB for each task and for the driver.
+Beyond that contexts share rows by their hash, and none is left out.
 
 The most frequent ``HEAD`` tokens' counts go to every task; all other tokens of
 a text are looked up by a join. Tokens are lower-cased (A-Z) words between ASCII
@@ -26,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ HEAD = 1 << 17
 ROUNDS, TASK_TOKENS = 3, 1 << 22
 SINGLES, ENDINGS = 15, 16
 CLASSES = SINGLES + ENDINGS + 1
-LEAST_FEATURES, CHUNK = 1 << 14, 1 << 12
+LEAST_FEATURES, MOST_FEATURES, CHUNK = 1 << 14, 1 << 18, 1 << 12
 BATCH = 2_048
 _HASH = xxhash.xxh3_64_intdigest
 _END = np.uint64(_HASH(b""))
@@ -45,17 +47,25 @@ _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x2
                 np.uint64)
 
 
-def tokens(batch: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def tokens(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token hashes of all texts, each closed by an end, their ending classes, and the tokens of each text."""
-    split = [(t or "").encode("utf-8", "replace").lower().split() for t in batch]
-    count = np.array([len(w) + 1 for w in split], np.int64)
-    words = [w for doc in split for w in (*doc, b"")]
-    code = np.fromiter(map(_HASH, words), np.uint64, len(words))
-    size = np.fromiter(map(len, words), np.int64, len(words))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch, "")))
+    coded = split.flatten().dictionary_encode()
+    words = coded.dictionary.cast(pa.large_binary()).to_pylist()
+    # each distinct word is hashed once
+    hashes, size = np.fromiter(map(_HASH, words), np.uint64, len(words)), np.fromiter(map(len, words), np.int64, len(words))
     raw = np.frombuffer(b"\0\0\0" + b"\0\0\0".join(words) + b"\0", np.uint8)
     last = np.cumsum(size + 3) - 1
-    ending = (raw[last].astype(np.int64) * 31 + raw[last - 1] * 7 + raw[last - 2]) % 61 % ENDINGS
-    return code, np.where(code == _END, _END_CLASS, ending), count
+    endings = (raw[last].astype(np.int64) * 31 + raw[last - 1] * 7 + raw[last - 2]) % 61 % ENDINGS
+    # white space around a text leaves empty words
+    word, doc = coded.indices.to_numpy(), np.repeat(np.arange(len(batch)), pc.list_value_length(split).to_numpy())
+    real = size[word] > 0
+    word, doc = word[real], doc[real]
+    count = np.bincount(doc, minlength=len(batch)) + 1
+    code, ending = np.full(count.sum(), _END), np.full(count.sum(), _END_CLASS)
+    at = np.arange(len(word)) + doc
+    code[at], ending[at] = hashes[word], endings[word]
+    return code, ending, count
 
 
 def _features(code: np.ndarray, ending: np.ndarray, count: np.ndarray, size: int) -> np.ndarray:
@@ -70,11 +80,11 @@ def _features(code: np.ndarray, ending: np.ndarray, count: np.ndarray, size: int
 
 def _log_classes(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Natural log probability of each class."""
-    logits = weights[rows[:, 0]]
+    logits = weights.take(rows[:, 0], axis=0)
     for k in range(1, rows.shape[1]):
-        logits = logits + weights[rows[:, k]]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        logits += weights.take(rows[:, k], axis=0)
+    logits -= np.ascontiguousarray(logits.T).max(axis=0)[:, None]
+    return logits - np.log(np.einsum("ij->i", np.exp(logits)))[:, None]
 
 
 def _class_of(code: np.ndarray, ending: np.ndarray, singles: np.ndarray) -> np.ndarray:
@@ -85,7 +95,7 @@ def _class_of(code: np.ndarray, ending: np.ndarray, singles: np.ndarray) -> np.n
     return np.where(singles[at] == code, ENDINGS + 1 + at, ending)
 
 
-def improve(weights: np.ndarray, past: np.ndarray, batch: list[str | None], singles: np.ndarray) -> None:
+def improve(weights: np.ndarray, past: np.ndarray, batch: pa.Array, singles: np.ndarray) -> None:
     """One pass of gradient steps, scaled by each row's past gradients; changes both arrays."""
     code, ending, count = tokens(batch)
     rows, target = _features(code, ending, count, len(weights)), _class_of(code, ending, singles)
@@ -93,23 +103,30 @@ def improve(weights: np.ndarray, past: np.ndarray, batch: list[str | None], sing
         own, want = rows[lo:lo + BATCH], target[lo:lo + BATCH]
         slope = np.exp(_log_classes(weights, own))
         slope[np.arange(len(want)), want] -= 1
-        at = own.T.ravel()
-        order = np.argsort(at, kind="stable")
-        first = np.flatnonzero(np.diff(at[order], prepend=-1))
-        total = np.add.reduceat(slope[order % len(want)], first, axis=0)
-        at = at[order][first]
-        past[at] += (total ** 2).mean(axis=1)
-        weights[at] -= 0.1 * total / np.sqrt(past[at])[:, None]
+        at = own.T.ravel().astype(np.uint32)
+        order = np.argsort(at)
+        at = at[order]
+        first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+        size = np.diff(first, append=len(at))
+        token = order % len(want)
+        total = slope.take(token[first], axis=0)
+        # most rows are met once; only the others need a sum
+        again = size > 1
+        if again.any():
+            total[again] = np.add.reduceat(slope.take(token[np.repeat(again, size)], axis=0), np.cumsum(size[again]) - size[again], axis=0)
+        at = at[first]
+        past[at] += np.einsum("ij,ij->i", total, total) / CLASSES
+        weights[at] = weights.take(at, axis=0) - total * (0.1 / np.sqrt(past[at]))[:, None]
 
 
 def _mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mean change of each row over the tasks that changed it, by chunk of the table."""
     sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        for chunk, rows, change in zip(*(batch[name].to_pylist() for name in ("chunk", "rows", "change"))):
+        for chunk, rows, scale, change in zip(*(batch[name].to_pylist() for name in ("chunk", "rows", "scale", "change"))):
             total, n = sums.setdefault(chunk, (np.zeros((CHUNK, CLASSES), np.float32), np.zeros((CHUNK, 1), np.float32)))
             at = np.frombuffer(rows, np.int16)
-            total[at] += np.frombuffer(change, np.float16).reshape(-1, CLASSES)
+            total[at] += np.frombuffer(change, np.int8).reshape(-1, CLASSES) * np.frombuffer(scale, np.float32)[:, None]
             n[at] += 1
     for chunk, (total, n) in sums.items():
         yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int32()), "change": [(total / np.maximum(n, 1)).tobytes()]})
@@ -117,25 +134,28 @@ def _mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def train_classes(training: DataFrame, singles: np.ndarray, n_tokens: int, repeated: int) -> np.ndarray:
     """Class weights: rounds of parallel passes over all training texts, averaged."""
-    weights = np.zeros((max(LEAST_FEATURES, 1 << repeated.bit_length()), CLASSES), np.float32)
+    weights = np.zeros((min(MOST_FEATURES, max(LEAST_FEATURES, 1 << repeated.bit_length())), CLASSES), np.float32)
     # a task's changes are as large as the table, so tasks follow the text and not its partitions
     dealt = training.coalesce(math.ceil((n_tokens + 1) / TASK_TOKENS))
     for _ in range(ROUNDS):
-        start = training.sparkSession.sparkContext.broadcast(weights)
+        start = training.sparkSession.sparkContext.broadcast(weights.astype(np.float16))
 
         def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            own, past = start.value.copy(), np.full(len(start.value), 1e-3, np.float32)
+            own, past = start.value.astype(np.float32), np.full(len(start.value), 1e-3, np.float32)
             for batch in batches:
                 for piece in _pieces(batch, "text"):
-                    improve(own, past, piece["text"].to_pylist(), singles)
+                    improve(own, past, piece["text"], singles)
             for lo in range(0, len(own), CHUNK):
                 at = np.flatnonzero(past[lo:lo + CHUNK] > np.float32(1e-3))
                 if len(at):
-                    change = (own[lo + at] - start.value[lo + at]).astype(np.float16)
-                    yield pa.RecordBatch.from_pydict({"chunk": pa.array([lo // CHUNK], pa.int32()),
-                                                      "rows": [at.astype(np.int16).tobytes()], "change": [change.tobytes()]})
-
-        made = (dealt.mapInArrow(run, "chunk int, rows binary, change binary").repartition("chunk")
+                    change = own[lo + at] - start.value[lo + at]
+                    # a byte for each weight: the tables of all tasks are most of what is shuffled
+                    scale = np.maximum(np.abs(change).max(axis=1), np.float32(1e-9)) / 127
+                    yield pa.RecordBatch.from_pydict({
+                        "chunk": pa.array([lo // CHUNK], pa.int32()), "rows": [at.astype(np.int16).tobytes()],
+                        "scale": [scale.tobytes()], "change": [np.rint(change / scale[:, None]).astype(np.int8).tobytes()]})
+
+        made = (dealt.mapInArrow(run, "chunk int, rows binary, scale binary, change binary").repartition("chunk")
                 .mapInArrow(_mean_changes, "chunk int, change binary"))
         weights = weights.copy()
         for r in made.toLocalIterator():
@@ -147,7 +167,7 @@ def train_classes(training: DataFrame, singles: np.ndarray, n_tokens: int, repea
 def count_tokens(training: DataFrame) -> DataFrame:
     """``[token, ending, n]`` over all training texts."""
     def work(piece: pa.RecordBatch) -> dict:
-        code, ending, _ = tokens(piece["text"].to_pylist())
+        code, ending, _ = tokens(piece["text"])
         token, first, n = np.unique(code, return_index=True, return_counts=True)
         return {"token": token.view(np.int64), "ending": ending[first], "n": n}
 
@@ -194,7 +214,7 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
 
     def work(piece: pa.RecordBatch) -> dict:
         weights, head, head_log = shared.value
-        code, ending, count = tokens(piece["text"].to_pylist())
+        code, ending, count = tokens(piece["text"])
         rows, target = _features(code, ending, count, len(weights)), _class_of(code, ending, singles)
         model = np.concatenate([
             _log_classes(weights, rows[lo:lo + BATCH])[np.arange(len(rows[lo:lo + BATCH])), target[lo:lo + BATCH]]

@@ -285,6 +285,11 @@ def test_contexts_of_all_texts_are_learned(spark):
     assert np.mean([got[k]["score"] > got[20_000 + k]["score"] for k in range(4_000)]) > 0.95
 
 
+def test_the_table_of_weights_has_a_bound(docs):
+    weights = language_model.train_classes(docs.select("doc_id", "text"), np.zeros(0, np.uint64), 100, 1 << 19)
+    assert weights.any() and np.isfinite(weights).all() and weights.nbytes <= 32 << 20
+
+
 # benchmark passages
 
 def test_leaks(spark, docs, no_docs):
