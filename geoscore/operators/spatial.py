@@ -39,6 +39,8 @@ from geoscore.sources.areas import with_parts
 DEFAULT_CELL_DEG = 0.005
 MAX_CELLS_PER_SIDE = 32
 CELL_STEP = 8
+# How often the cells of a nearest-k search may halve: from 2 km to 4 m.
+FINEST_LEVEL = 9
 # The value for a point that no feature contains.
 OUTSIDE = "NA"
 
@@ -217,6 +219,25 @@ def _lat_span_deg(radius_m: float) -> float:
     return math.degrees(radius_m / EARTH_RADIUS_M)
 
 
+def _reached_cells(centres: DataFrame, span: Column, cell: Column) -> DataFrame:
+    """One row for each cell ``[_gx, _gy]`` that a circle of ``span`` degrees of latitude around ``[_clon, _clat]`` may meet."""
+    clat = F.col("_clat")
+    pole = F.least(F.lit(89.999999), F.abs(clat) + span)
+    lon_span = F.least(F.lit(180.0), span / F.cos(F.radians(pole)))
+
+    def columns(turn: int) -> Column:
+        return F.sequence(F.floor((F.col("_clon") + turn - lon_span) / cell),
+                          F.floor((F.col("_clon") + turn + lon_span) / cell))
+
+    # a circle that crosses longitude 180 goes on at the other side
+    none = F.array().cast("array<bigint>")
+    reached = F.array_distinct(F.concat(
+        columns(0), F.when(F.col("_clon") + lon_span >= 180, columns(-360)).otherwise(none),
+        F.when(F.col("_clon") - lon_span <= -180, columns(360)).otherwise(none)))
+    return (centres.withColumn("_gx", F.explode(reached))
+            .withColumn("_gy", F.explode(F.sequence(F.floor((clat - span) / cell), F.floor((clat + span) / cell)))))
+
+
 def radius_join(centres: DataFrame, points: DataFrame, radius_m: float = 2000.0,
                 centre_key: str = "feature_index", centre_lon: str = "longitude", centre_lat: str = "latitude",
                 point_lon: str = "longitude", point_lat: str = "latitude", cell_deg: float | None = None,
@@ -231,24 +252,10 @@ def radius_join(centres: DataFrame, points: DataFrame, radius_m: float = 2000.0,
     """
     span = _lat_span_deg(radius_m) * 1.000001 + 1e-9
     cell = float(cell_deg) if cell_deg else max(span, 1e-6)
-    clat = F.col("_clat")
-    pole = F.least(F.lit(89.999999), F.abs(clat) + F.lit(span))
-    lon_span = F.least(F.lit(180.0), F.lit(span) / F.cos(F.radians(pole)))
-
-    def columns(turn: int) -> Column:
-        return F.sequence(F.floor((F.col("_clon") + turn - lon_span) / cell),
-                          F.floor((F.col("_clon") + turn + lon_span) / cell))
-
-    # a circle that crosses longitude 180 goes on at the other side
-    none = F.array().cast("array<bigint>")
-    reached = F.array_distinct(F.concat(
-        columns(0), F.when(F.col("_clon") + lon_span >= 180, columns(-360)).otherwise(none),
-        F.when(F.col("_clon") - lon_span <= -180, columns(360)).otherwise(none)))
     c = (centres.select(F.col(centre_key).alias("_ckey"), F.col(centre_lon).cast("double").alias("_clon"),
                         F.col(centre_lat).cast("double").alias("_clat"))
          .where(F.col("_clon").isNotNull() & F.col("_clat").isNotNull())
-         .withColumn("_gx", F.explode(reached))
-         .withColumn("_gy", F.explode(F.sequence(F.floor((clat - span) / cell), F.floor((clat + span) / cell)))))
+         .transform(lambda c: _reached_cells(c, F.lit(span), F.lit(cell))))
     c = maybe_broadcast(c, F.lit(48), broadcast_limit)
     p = (points.where(F.col(point_lon).isNotNull() & F.col(point_lat).isNotNull())
          .withColumn("_gx", F.floor(F.col(point_lon).cast("double") / cell))
@@ -262,7 +269,7 @@ def radius_join(centres: DataFrame, points: DataFrame, radius_m: float = 2000.0,
             .drop("_gx", "_gy", "_clon", "_clat"))
 
 
-def nearest_k(pairs: DataFrame, k: int = 50, centre_key: str = "feature_index",
+def nearest_k(pairs: DataFrame, k: int = 50, centre_key: str | list[str] = "feature_index",
               point_key: str = "business_id", distance: str = "distance_m") -> DataFrame:
     """Keep the ``k`` nearest points per centre and add their ``rank`` (from 1).
 
@@ -276,6 +283,53 @@ def nearest_k(pairs: DataFrame, k: int = 50, centre_key: str = "feature_index",
             .where(F.col("rank") <= k))
 
 
+def nearest_within(centres: DataFrame, points: DataFrame, radius_m: float, k: int, centre_key: str,
+                   point_key: str = "business_id") -> DataFrame:
+    """``nearest_k`` of ``radius_join`` for very many centres among many points, without all pairs within the radius.
+
+    Grids halve their cells from one level to the next. If a centre's own cell holds ``k`` points, none of its
+    nearest ones is farther away than the cell's farthest corner, so it searches no farther than that in the finest
+    such grid. Points travel once to each cell with centres nearby; its pairs are then ranked where they are made.
+    Centres and points have a ``longitude`` and a ``latitude``; ``centre_key`` is unique.
+    """
+    span = F.lit(_lat_span_deg(radius_m) * 1.000001 + 1e-9) / F.pow(F.lit(2.0), F.col("_level"))
+    side = span / math.sqrt(2)
+    levels = F.explode(F.sequence(F.lit(0), F.lit(FINEST_LEVEL))).alias("_level")
+    home = ["_level", "_hx", "_hy"]
+
+    def at_home(rows: DataFrame, lon: str, lat: str) -> DataFrame:
+        return rows.withColumns({"_hx": F.floor(F.col(lon) / side), "_hy": F.floor(F.col(lat) / side)})
+
+    p = (points.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+         .withColumns({"_plon": F.col("longitude").cast("double"), "_plat": F.col("latitude").cast("double")})
+         .drop("longitude", "latitude"))
+    c = (centres.select(centre_key, F.col("longitude").cast("double").alias("_clon"), F.col("latitude").cast("double").alias("_clat"))
+         .where(F.col("_clon").isNotNull() & F.col("_clat").isNotNull()))
+    full = (at_home(p.select("_plon", "_plat", levels), "_plon", "_plat").groupBy(*home).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= k))
+    c = at_home(at_home(c.select("*", levels), "_clon", "_clat").join(full, home, "left").groupBy(centre_key, "_clon", "_clat")
+                .agg(F.max(F.when(F.col("_n").isNotNull(), F.col("_level"))).alias("_found"))
+                .withColumn("_level", F.coalesce("_found", F.lit(0))), "_clon", "_clat")
+    # to the cell's farthest corner, and a centimetre more, as distances are compared in millimetres
+    corner = F.greatest(*(haversine_m(F.col("_clon"), F.col("_clat"), (F.col("_hx") + x) * side, (F.col("_hy") + y) * side)
+                          for x in (0, 1) for y in (0, 1))) + 0.01
+    c = c.withColumn("_reach", F.least(F.lit(float(radius_m)), F.when(F.col("_found").isNotNull(), corner))).drop("_found")
+    # the circles of all centres in a cell lie in one around its middle
+    cells = (c.groupBy(*home).agg(F.max("_reach").alias("_far"))
+             .withColumns({"_clon": (F.col("_hx") + 0.5) * side, "_clat": (F.col("_hy") + 0.5) * side})
+             .withColumn("_far", F.col("_far") + corner))
+    around = maybe_broadcast(_reached_cells(cells, span * 1.51, span), F.lit(72))
+    near = (p.select("*", levels).withColumns({"_gx": F.floor(F.col("_plon") / span), "_gy": F.floor(F.col("_plat") / span)})
+            .join(around, ["_level", "_gx", "_gy"])
+            .where(haversine_m(F.col("_clon"), F.col("_clat"), F.col("_plon"), F.col("_plat")) <= F.col("_far"))
+            .drop("_gx", "_gy", "_clon", "_clat", "_far"))
+    pairs = (near.hint("merge").join(c, home)
+             .withColumn("distance_m", haversine_m(F.col("_clon"), F.col("_clat"), F.col("_plon"), F.col("_plat")))
+             .where(F.col("distance_m") <= F.col("_reach")))
+    return (nearest_k(pairs, k, [*home, centre_key], point_key).withColumnsRenamed({"_plon": "longitude", "_plat": "latitude"})
+            .drop(*home, "_clon", "_clat", "_reach"))
+
+
 # --------------------------------------------------------------------------- lookup for SQL users
 
 def register_area_function(spark: SparkSession, areas: DataFrame, name: str = "area_of",

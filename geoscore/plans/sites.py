@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geoscore.functions.text import to_double, to_long
 from geoscore.operators import metrics
-from geoscore.operators.spatial import OUTSIDE, nearest_k, radius_join, tag_points
+from geoscore.operators.spatial import OUTSIDE, nearest_within, tag_points
 from geoscore.plans import businesses, incubators, rsvp, scorecard
 from geoscore.sources.areas import read_areas
 
@@ -47,7 +47,7 @@ def site_scorecard(spark: SparkSession, root: str, k: int = businesses.DEFAULT_K
     sites = incubators.gazetteer_best(spark, root).where(F.col("latitude").isNotNull()).select("address_key", "longitude", "latitude")
     positions = sites.select("longitude", "latitude").distinct().withColumn("site", F.struct("longitude", "latitude"))
     listed = businesses.listings(spark, root).select("business_id", "rating", "review_count", "longitude", "latitude")
-    found = (nearest_k(radius_join(positions, listed, radius_m, centre_key="site"), k, centre_key="site").groupBy("site")
+    found = (nearest_within(positions, listed, radius_m, k, centre_key="site").groupBy("site")
              .agg(F.count(F.lit(1)).alias("businesses"), F.avg("rating").alias("avg_rating"), F.sum("review_count").alias("sum_reviews")))
     around = tag_points(positions.join(found, "site", "left").na.fill(0, ["businesses"]), read_areas(spark, root), "longitude", "latitude")
     # rows outside all areas are pooled under one name, which is no place

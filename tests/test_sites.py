@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geoscore.functions.geometry import EARTH_RADIUS_M
 from geoscore.functions.text import to_double
-from geoscore.operators.spatial import tag_points
+from geoscore.operators.spatial import nearest_k, nearest_within, radius_join, tag_points
 from geoscore.plans import businesses, directory, incubators, rsvp, scorecard, search, sites
 from geoscore.sources.areas import read_areas
 from geoscore.sources.tables import read_table
@@ -63,6 +63,21 @@ def test_site_scorecard(spark, root):
     assert want and rows_of(sites.site_scorecard(spark, root)) == ready(want)
 
 
+def test_nearest_of_dense_points(spark):
+    # a crowd, a sparse ring around it, many at one position, and both sides of longitude 180
+    near = F.when(F.col("id") % 5 == 0, 0.02).when(F.col("id") % 5 == 1, 0.0).otherwise(0.0005)
+    points = spark.range(6_000).select(
+        F.format_string("b%05d", F.col("id") * 7 % 6_000).alias("business_id"),
+        (F.when(F.col("id") % 2 == 0, -79.4).otherwise(179.9999) + near * F.sin(F.col("id") * 1.7)).alias("longitude"),
+        (43.7 + near * F.cos(F.col("id") * 2.3)).alias("latitude"))
+    points = points.withColumn("longitude", F.when(F.col("longitude") > 180, F.col("longitude") - 360).otherwise(F.col("longitude")))
+    centres = points.where("business_id < 'b00300'").select(F.col("business_id").alias("site"), F.col("longitude") + 0.0001, "latitude").toDF("site", "longitude", "latitude")
+    columns = ("site", "business_id", "rank", "longitude", "latitude")
+    want = nearest_k(radius_join(centres, points, 2000.0, centre_key="site"), 20, centre_key="site").select(*columns)
+    found = nearest_within(centres, points, 2000.0, 20, "site")
+    assert rows_of(found.select(*columns)) == rows_of(want) and want.count() > 5_000
+
+
 @FOLDERS
 def test_venue_directory(spark, root):
     fields = ("response", "guests", "group_city", "event_id", "venue_id", "venue_name", "lon", "lat")
