@@ -242,6 +242,26 @@ def test_every_line_with_one_changed_run_is_found(spark):
     assert {r["doc_id"] for r in found.collect()} == set(range(1, len(rows), 2))
 
 
+def test_every_line_with_two_separate_changes_is_found(spark):
+    rows, far = [], set()
+    for n in (10, 11, 20, 64):
+        changes = itertools.combinations(range(0, n, 1 if n < 20 else 7), 2)
+        for (one, two), (old, new) in itertools.product(changes, itertools.product(("swap", "drop", "add"), repeat=2)):
+            # every pair has words of its own
+            words = [f"p{len(rows)}w{k}" for k in range(n)]
+            changed = [[w] for w in words]
+            for at, edit in ((one, old), (two, new)):
+                changed[at] = {"swap": ["new"], "drop": [], "add": ["new", words[at]]}[edit]
+            rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(sum(changed, [])))]
+    for n in (10, 20):
+        # three changes far apart are too many
+        words = [f"p{len(rows)}w{k}" for k in range(n)]
+        far.add(len(rows) + 1)
+        rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join("new" if k in (0, n // 2, n - 1) else w for k, w in enumerate(words)))]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == set(range(1, len(rows), 2)) - far
+
+
 def test_short_lines_go_as_exact_repeats_only(spark):
     rows = [(1, "Read more here\n春の海ひねもす"), (2, "read  more here\n\nRead more there\n春の海ひねもす")]
     got = by_id(line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")))
