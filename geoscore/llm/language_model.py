@@ -39,32 +39,52 @@ ROUNDS, TASK_TOKENS = 3, 1 << 22
 SINGLES, ENDINGS = 15, 16
 CLASSES = SINGLES + ENDINGS + 1
 LEAST_FEATURES, MOST_FEATURES, CHUNK = 1 << 14, 1 << 18, 1 << 12
-BATCH = 2_048
-_HASH = xxhash.xxh3_64_intdigest
-_END = np.uint64(_HASH(b""))
+BATCH, PLACE, FEW = 2_048, 16, 16
+TINY = np.finfo(np.float32).tiny
+ROW = np.dtype((np.void, 4 * CLASSES))
+STRIDE = 1 << 12
+_LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)])
+_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+_LETTERS = np.array([xxhash.xxh3_64_intdigest(bytes([c])) for c in _LOWER], np.uint64)
+_BASE = 0xD1342543DE82EF95
+_END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 _END_CLASS = ENDINGS
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63],
                 np.uint64)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first powers of ``base``, from 0 on and ``n`` or more, modulo 2^64."""
+    def some(first: int, count: int) -> np.ndarray:
+        return np.multiply.accumulate(np.r_[np.uint64(1), np.full(count - 1, first % 2 ** 64, np.uint64)])
+
+    return (some(pow(base, STRIDE, 2 ** 64), n // STRIDE + 1)[:, None] * some(base, STRIDE)).ravel()
+
+
 def tokens(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token hashes of all texts, each closed by an end, their ending classes, and the tokens of each text."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch, "")))
-    coded = split.flatten().dictionary_encode()
-    words = coded.dictionary.cast(pa.large_binary()).to_pylist()
-    # each distinct word is hashed once
-    hashes, size = np.fromiter(map(_HASH, words), np.uint64, len(words)), np.fromiter(map(len, words), np.int64, len(words))
-    raw = np.frombuffer(b"\0\0\0" + b"\0\0\0".join(words) + b"\0", np.uint8)
-    last = np.cumsum(size + 3) - 1
-    endings = (raw[last].astype(np.int64) * 31 + raw[last - 1] * 7 + raw[last - 2]) % 61 % ENDINGS
-    # white space around a text leaves empty words
-    word, doc = coded.indices.to_numpy(), np.repeat(np.arange(len(batch)), pc.list_value_length(split).to_numpy())
-    real = size[word] > 0
-    word, doc = word[real], doc[real]
-    count = np.bincount(doc, minlength=len(batch)) + 1
+    """Token hashes of all texts, each closed by an end, their ending classes, and the tokens of each text.
+
+    A word's hash is a polynomial of its letters' codes. All of them come from one running sum over the texts.
+    """
+    found = pc.fill_null(batch, "").cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+    raw = np.frombuffer(b"\n" + b"\n".join(found) + b"\n", np.uint8)
+    edge = np.flatnonzero(np.diff(_SPACE[raw]))
+    start, last = edge[::2] + 1, edge[1::2]
+    total = _LETTERS[raw]
+    total *= _powers(_BASE, len(raw))[:len(raw)]
+    np.cumsum(total, out=total)
+    hashes = (total[last] - total[start - 1]) * _powers(pow(_BASE, -1, 2 ** 64), len(raw))[start]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= _MIX[0]
+    one, two, three = (np.where(last - k >= start, _LOWER[raw[last - k]], 0) for k in range(3))
+    endings = (one * 31 + two * 7 % 256 + three) % 61 % ENDINGS
+    # the line break after each text
+    close = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) + 1)
+    before = np.searchsorted(start, close)
+    count = np.diff(before, prepend=0) + 1
     code, ending = np.full(count.sum(), _END), np.full(count.sum(), _END_CLASS)
-    at = np.arange(len(word)) + doc
-    code[at], ending[at] = hashes[word], endings[word]
+    at = np.arange(len(start)) + np.repeat(np.arange(len(found)), count - 1)
+    code[at], ending[at] = hashes, endings
     return code, ending, count
 
 
@@ -75,16 +95,19 @@ def _features(code: np.ndarray, ending: np.ndarray, count: np.ndarray, size: int
     one, two, three = (np.where(place >= k, np.roll(code, k), np.uint64(0)) for k in (1, 2, 3))
     before = np.where(place >= 1, np.roll(ending, 1), CLASSES).astype(np.uint64)
     parts = (one, one + two * _MIX[1], two, three, before)
-    return np.stack([((p + np.uint64(k + 1)) * _MIX[k] >> shift).astype(np.int64) for k, p in enumerate(parts)], axis=1)
+    return np.stack([((p + np.uint64(k + 1)) * _MIX[k] >> shift).view(np.int64) for k, p in enumerate(parts)])
 
 
-def _log_classes(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural log probability of each class."""
-    logits = weights.take(rows[:, 0], axis=0)
-    for k in range(1, rows.shape[1]):
-        logits += weights.take(rows[:, k], axis=0)
-    logits -= np.ascontiguousarray(logits.T).max(axis=0)[:, None]
-    return logits - np.log(np.einsum("ij->i", np.exp(logits)))[:, None]
+def _classes(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's likelihood, in proportion, and the sum of these."""
+    odds = weights.take(rows[0], axis=0)
+    for own in rows[1:]:
+        odds += weights.take(own, axis=0)
+    # only large exponents need a common factor taken out
+    if max(odds.max(), -odds.min()) > 60:
+        odds -= np.ascontiguousarray(odds.T).max(axis=0)[:, None]
+    np.exp(odds, out=odds)
+    return odds, np.einsum("ij->i", odds)
 
 
 def _class_of(code: np.ndarray, ending: np.ndarray, singles: np.ndarray) -> np.ndarray:
@@ -100,23 +123,40 @@ def improve(weights: np.ndarray, past: np.ndarray, batch: pa.Array, singles: np.
     code, ending, count = tokens(batch)
     rows, target = _features(code, ending, count, len(weights)), _class_of(code, ending, singles)
     for lo in range(0, len(code), BATCH):
-        own, want = rows[lo:lo + BATCH], target[lo:lo + BATCH]
-        slope = np.exp(_log_classes(weights, own))
+        own, want = rows[:, lo:lo + BATCH], target[lo:lo + BATCH]
+        # rows of the table with their places in the batch, sorted as one number
+        at = np.sort((own.ravel() << PLACE) + np.arange(own.size))
+        place = at & ((1 << PLACE) - 1)
+        at >>= PLACE
+        new = np.r_[True, at[1:] != at[:-1]]
+        first = np.flatnonzero(new)
+        size, token = np.diff(first, append=len(at)), place % len(want)
+        # rows met most often come first
+        order = np.argsort(own.size - size.astype(np.uint16), kind="stable")
+        nth, rank = np.empty(own.size, np.int64), np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        nth[place] = np.repeat(rank, size)
+        # each row is read once and written once
+        at = at[first[order]]
+        met = weights.take(at, axis=0)
+        slope, total = _classes(met, nth.reshape(own.shape))
+        slope /= total[:, None]
         slope[np.arange(len(want)), want] -= 1
-        at = own.T.ravel().astype(np.uint32)
-        order = np.argsort(at)
-        at = at[order]
-        first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-        size = np.diff(first, append=len(at))
-        token = order % len(want)
-        total = slope.take(token[first], axis=0)
-        # most rows are met once; only the others need a sum
-        again = size > 1
-        if again.any():
-            total[again] = np.add.reduceat(slope.take(token[np.repeat(again, size)], axis=0), np.cumsum(size[again]) - size[again], axis=0)
-        at = at[first]
-        past[at] += np.einsum("ij,ij->i", total, total) / CLASSES
-        weights[at] = weights.take(at, axis=0) - total * (0.1 / np.sqrt(past[at]))[:, None]
+        often = size > FEW
+        change = slope.take(token[first[order]], axis=0)
+        if often.any():
+            change[rank[often]] = np.add.reduceat(slope.take(token[np.repeat(often, size)], axis=0), np.cumsum(size[often]) - size[often], axis=0)
+        # most rows are met a few times only; sums over short stretches are slow
+        tops, first, size = np.count_nonzero(often), first[order], size[order]
+        for k in range(1, FEW):
+            again = np.count_nonzero(size > k)
+            change[tops:again] += slope.take(token[first[tops:again] + k], axis=0)
+        seen = past[at] + np.einsum("ij,ij->i", change, change) / CLASSES
+        past[at] = seen
+        change *= (0.1 / np.sqrt(seen))[:, None]
+        met -= change
+        # whole rows are copied, not numbers
+        weights.view(ROW)[at] = met.view(ROW)
 
 
 def _mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +208,9 @@ def count_tokens(training: DataFrame) -> DataFrame:
     """``[token, ending, n]`` over all training texts."""
     def work(piece: pa.RecordBatch) -> dict:
         code, ending, _ = tokens(piece["text"])
-        token, first, n = np.unique(code, return_index=True, return_counts=True)
-        return {"token": token.view(np.int64), "ending": ending[first], "n": n}
+        met = pa.table({"token": code.view(np.int64), "ending": ending}).group_by(["token", "ending"], use_threads=False)
+        met = met.aggregate([([], "count_all")])
+        return {"token": met["token"].to_numpy(), "ending": met["ending"].to_numpy(), "n": met["count_all"].to_numpy()}
 
     schema = pa.schema([("token", pa.int64()), ("ending", pa.int32()), ("n", pa.int64())])
     return map_texts(training, work, schema).groupBy("token", "ending").agg(F.sum("n").alias("n"))
@@ -216,9 +257,12 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
         weights, head, head_log = shared.value
         code, ending, count = tokens(piece["text"])
         rows, target = _features(code, ending, count, len(weights)), _class_of(code, ending, singles)
-        model = np.concatenate([
-            _log_classes(weights, rows[lo:lo + BATCH])[np.arange(len(rows[lo:lo + BATCH])), target[lo:lo + BATCH]]
-            for lo in range(0, len(code), BATCH)]).astype(np.float64) / math.log(10)
+        model = np.empty(len(code))
+        for lo in range(0, len(code), BATCH):
+            want = target[lo:lo + BATCH]
+            odds, total = _classes(weights, rows[:, lo:lo + BATCH])
+            # no class is impossible
+            model[lo:lo + BATCH] = np.log10(np.maximum(odds[np.arange(len(want)), want], TINY) / total)
         at = np.minimum(np.searchsorted(head, code), max(0, len(head) - 1))
         frequent = head[at] == code if len(head) else np.zeros(len(code), bool)
         log_count = np.where(frequent, head_log[at], 0.0) if len(head) else np.zeros(len(code))

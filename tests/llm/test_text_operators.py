@@ -7,9 +7,12 @@ import hashlib
 import itertools
 import os
 import random
+import time
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -305,6 +308,30 @@ def test_contexts_of_all_texts_are_learned(spark):
     assert np.mean([got[k]["score"] > got[20_000 + k]["score"] for k in range(4_000)]) > 0.95
 
 
+def test_words_are_split_at_ascii_white_space_only():
+    draw = random.Random(3)
+    texts = [None, "", " \n", "a", "A b\tc\x0bd ", "\x1c\x85 \x00a \x00", "x" * 20_000 + " y"]
+    texts += ["".join(draw.choices("abAB \t\n\xa0é", k=draw.randrange(40))) for _ in range(500)]
+    code, _, count = language_model.tokens(pa.array(texts))
+    words = [w for t in texts for w in [*(t or "").encode().lower().split(), b""]]
+    assert count.tolist() == [len((t or "").encode().split()) + 1 for t in texts]
+    # equal words have equal hashes, others do not
+    assert len(code) == len(words) and len(set(zip(words, code.tolist()))) == len(set(words)) == len(set(code.tolist()))
+
+
+def test_words_are_not_hashed_one_by_one():
+    text = " ".join(f"w{k}" for k in range(300_000))
+
+    def seconds(work) -> float:
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    batch = pa.array([text])
+    one_by_one = min(seconds(lambda: {w: xxhash.xxh3_64_intdigest(w) for w in text.encode().split()}) for _ in range(5))
+    assert min(seconds(lambda: language_model.tokens(batch)) for _ in range(5)) < one_by_one
+
+
 def test_the_table_of_weights_has_a_bound(docs):
     weights = language_model.train_classes(docs.select("doc_id", "text"), np.zeros(0, np.uint64), 100, 1 << 19)
     assert weights.any() and np.isfinite(weights).all() and weights.nbytes <= 32 << 20
