Shingle join: long texts have longer bitmaps, so unlike ones are not compared (op7_shingle_join)

Symptom: CPU time and shuffle grew faster than the documents: by a power of 1.17 and 1.29 from 0.10 to 0.51 GB of text.
Evidence: Bitmaps of 2,048 bits are nearly full for texts of some thousand words and rule out no pair. At 0.51 GB, sets of 2,048 shingles or more were 36,396 of the 46,448 pairs left to compare and 97 % of the shingles in them; 511 of these pairs were similar.
Fix: A bitmap has two bits a shingle, from 2,048 up to 32,768 bits. A tree compares bitmaps of one length, and the next longer ones are folded to it.
Effect: at 0.6 GB of input CPU 830 -> 821 s, shuffle 2.25 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 10631 -> 6250 s, shuffle 58.19 -> 29.74 GB, spill 0.00 -> 0.00 GB, read 36.26 -> 36.26 GB, longest task 97 -> 28 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 0.6 GB of input CPU 1564 -> 1523 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 101 -> 100 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -15,7 +15,8 @@ estimated: filters only leave out pairs that cannot reach it.
    Its nodes hold the OR of their members' token bitmaps and their range of
    sizes. Traversing the tree against itself drops pairs of nodes whose largest
    possible overlap is too small. Larger buckets are split, and the parts are
-   traversed pair by pair.
+   traversed pair by pair. Large sets have longer bitmaps, as a bitmap that is
+   nearly full tells nothing.
 5. Components of the links, spread to all members of a class, are the groups.
 
 Words are lower-cased (A-Z) runs between ASCII white space. A text of fewer than
@@ -43,6 +44,7 @@ WORDS = 5
 LEAST = 80
 REPEATED = 1 << 17
 BITS = 2048
+MOST_BITS = 1 << 15
 LEAF = 8
 PART = 1_000
 _HASH = xxhash.xxh3_64_intdigest
@@ -63,6 +65,16 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """Bits of the hashes, in words of 64: BITS, doubled until there are two a shingle, up to MOST_BITS."""
+    width = BITS
+    while width < min(2 * len(found), MOST_BITS):
+        width *= 2
+    bits = np.zeros(width, bool)
+    bits[(found % np.uint64(width)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.uint64)
+
+
 def _repeated(docs: DataFrame) -> np.ndarray:
     """Shingles found in most different texts, ascending; at most REPEATED. They steer the order, not the result.
 
@@ -91,8 +103,6 @@ def _sketches(docs: DataFrame) -> DataFrame:
     last = docs.sparkSession.sparkContext.broadcast(_repeated(docs))
 
     def one(found: np.ndarray) -> tuple[int, int, np.ndarray, np.ndarray]:
-        bits = np.zeros(BITS, bool)
-        bits[(found % np.uint64(BITS)).astype(np.int64)] = True
         if len(last.value):
             late = last.value[np.minimum(np.searchsorted(last.value, found), len(last.value) - 1)] == found
             ordered = np.concatenate([found[~late], found[late]])
@@ -100,7 +110,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
             ordered = found
         first = ordered[:len(found) - -(-LEAST * len(found) // 100) + 1] if len(found) else found
         same = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
-        return len(found), same, np.packbits(bits).view(np.int64), first.view(np.int64)
+        return len(found), same, bitmap(found).view(np.int64), first.view(np.int64)
 
     def work(piece: pa.RecordBatch) -> dict:
         made = list(zip(*map(one, map(shingles, piece["text"].to_pylist()))))
@@ -119,6 +129,7 @@ def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         return F.aggregate(bits, F.lit(0), lambda total, x: total + F.bit_count(x))
 
     spare = F.least(*(F.col("n_" + c) - ones(F.col("bits_" + c)) for c in "ab"))
+    # null for bitmaps of different lengths; least() then goes by the sizes alone
     common = ones(F.zip_with("bits_a", "bits_b", lambda x, y: x.bitwiseAND(y)))
     return (pairs.join(end("a"), "a").join(end("b"), "b")
             .where((100 + LEAST) * F.least(common + spare, "n_a", "n_b") >= LEAST * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
@@ -195,6 +206,22 @@ def tree_pairs(bits: np.ndarray, size: np.ndarray, group: np.ndarray) -> list[tu
     return found
 
 
+def bucket_pairs(bits: list[np.ndarray], size: np.ndarray, group: np.ndarray) -> list[tuple[int, int]]:
+    """The pairs of ``tree_pairs`` for bitmaps of several lengths, with one tree for each length.
+
+    Similar sets have bitmaps of one length, or one is twice the other. So the next longer bitmaps join a tree,
+    folded to its length, if their sets are small enough.
+    """
+    words, found = np.array([len(b) for b in bits]), []
+    for length in np.unique(words):
+        own = words == length
+        rows = np.flatnonzero(own | ((words == 2 * length) & (LEAST * size <= 100 * size[own].max())))
+        if len(rows) > 1:
+            folded = np.stack([np.bitwise_or.reduce(bits[k].reshape(-1, length), axis=0) for k in rows])
+            found += [(rows[i], rows[j]) for i, j in tree_pairs(folded, size[rows], group[rows]) if own[rows[i]] or own[rows[j]]]
+    return found
+
+
 def _across(buckets: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFrame:
     """Candidate pairs ``[a, b]`` among the members of a bucket that are in different groups."""
     placed = buckets.join(groups, "id")
@@ -217,10 +244,11 @@ def _across(buckets: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFr
         def traverse(rows: pa.Table) -> pa.RecordBatch:
             key = np.stack([rows[c].to_numpy() for c in ("key", "one", "two")])
             edge = np.flatnonzero(np.r_[True, (key[:, 1:] != key[:, :-1]).any(axis=0), True])
-            bits = pc.list_flatten(rows["bits"]).to_numpy().view(np.uint64).reshape(len(rows), -1)
+            ends = np.cumsum(pc.list_value_length(rows["bits"]).to_numpy())
+            bits = np.split(pc.list_flatten(rows["bits"]).to_numpy().view(np.uint64), ends[:-1])
             ids, size, group = (rows[c].to_numpy() for c in ("id", "n", "component"))
             pairs = [(ids[lo + i], ids[lo + j]) for lo, hi in zip(edge, edge[1:])
-                     for i, j in tree_pairs(bits[lo:hi], size[lo:hi], group[lo:hi])]
+                     for i, j in bucket_pairs(bits[lo:hi], size[lo:hi], group[lo:hi])]
             return pa.RecordBatch.from_pydict({"a": [min(p) for p in pairs], "b": [max(p) for p in pairs]}, schema=schema)
 
         for batch in batches:

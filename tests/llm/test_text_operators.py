@@ -186,6 +186,31 @@ def test_tree_loses_no_similar_pair():
     assert alike and alike <= found and len(found) < 200
 
 
+def sets_of_sizes(sizes, seed: int) -> list[np.ndarray]:
+    draw = np.random.default_rng(seed)
+    return [np.unique(draw.integers(0, 1 << 63, n, np.uint64)) for n in sizes]
+
+
+def pairs_in_one_bucket(sets: list[np.ndarray]) -> set:
+    found = shingle_join.bucket_pairs([shingle_join.bitmap(s) for s in sets], np.array([len(s) for s in sets]), np.arange(len(sets)))
+    assert len(found) == len(set(map(frozenset, found)))
+    return {(int(min(p)), int(max(p))) for p in found}
+
+
+def test_bitmaps_of_all_lengths_lose_no_similar_pair():
+    sets = []
+    for whole in sets_of_sizes((3, 40, 1_000, 1_024, 1_100, 2_100, 4_500, 9_000, 18_000, 40_000), 1):
+        sets += [whole, whole[:-(-len(whole) * 4 // 5)], whole[len(whole) // 10:], whole[:len(whole) // 3]]
+    similar = {(i, j) for i, j in itertools.combinations(range(len(sets)), 2)
+               if 100 * len(np.intersect1d(sets[i], sets[j])) >= shingle_join.LEAST * len(np.union1d(sets[i], sets[j]))}
+    assert len(similar) >= 20 and similar <= pairs_in_one_bucket(sets)
+
+
+def test_long_texts_with_little_in_common_are_no_candidates():
+    sets = sets_of_sizes([3_900, 4_000, 4_100, 4_200, 8_000, 8_200, 15_000, 16_000], 2)
+    assert pairs_in_one_bucket([np.union1d(s, sets[0][:1_000]) for s in sets]) == set()
+
+
 def test_fingerprints(docs, no_docs):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     got = by_id(spot_signatures.robustness(docs))
