Token counts: new words are looked up, known ones are not walked through (op11_token_counts)

Symptom: Counting tokens took 543 CPU seconds a GB of text, nearly all of it in Python.
Evidence: To find the new words of each 500,000 characters, Python's set difference went over all words that the task remembers, up to a million. Counting 19 MB of text whose words were all known took 4.1 s of CPU, and 2.8 s without this walk.
Fix: Each word of the load is looked up in the remembered ones.
Effect: at 0.6 GB of input CPU 690 -> 447 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 54 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5555 -> 4398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 137 -> 110 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 278 -> 244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -63,7 +63,7 @@ class TokenCounter:
         words = [self._encoder.split(section[blank:]) for _, section in load]
         if len(self._known) > KNOWN_WORDS:
             self._known = {}
-        new = list(set().union(*words) - self._known.keys())
+        new = [word for word in set().union(*words) if word not in self._known]
         counts = dict(zip(new, self._encoder.encode(new)[1].tolist()))
         self._known.update(counts)
         for (row, _), parts in zip(load, words):

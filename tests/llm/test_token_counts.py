@@ -33,6 +33,19 @@ def test_counts_equal_the_library(name):
     assert token_counts.TokenCounter(encoder, section_chars=50).count(texts).tolist() == whole(name, texts)
 
 
+def test_new_words_are_looked_up_without_a_walk_over_the_known_ones():
+    class Known(dict):
+        def __iter__(self):
+            raise AssertionError("all remembered words are visited")
+
+        keys = items = values = __iter__
+
+    texts = ["one two three", "two three four", "", "one two three"]
+    counter = token_counts.TokenCounter(WordEncoder(*tokenizer_file(FILES[0])), section_chars=10)
+    counter._known = Known()
+    assert counter.count(texts).tolist() == whole(FILES[0], texts) and len(counter._known) > 3
+
+
 def test_counts_of_odd_rows(docs, no_docs):
     rows = docs.collect()
     repeated = docs.union(docs)
