Spot signatures: an edited text's kept words are read once (op9_spot_signatures)

Symptom: Fingerprints took 630 CPU seconds a GB of text, of which Python 552.
Evidence: In a profile, splitting texts into words and hashing these was most of the time, and each text went through it twice: as it is, and with its last quarter replaced. Index helpers and set functions on short arrays came next.
Fix: The word hashes before the replaced quarter serve both versions, words go to the hash function without a Python step each, and signatures are made with plain sorts and sums.
Effect: at 0.6 GB of input CPU 595 -> 500 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4312 -> 2954 s, shuffle 6.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 70 -> 47 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 0.6 GB of input CPU 428 -> 383 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -51,33 +51,48 @@ def _mixed(code: np.ndarray) -> np.ndarray:
     return code ^ (code >> np.uint64(29))
 
 
-def signatures(text: str) -> np.ndarray:
-    """The set of signature hashes, ascending."""
+def word_codes(text: str) -> np.ndarray:
+    """Hashes of the lower-cased words, in order."""
     words = _WORD.findall(text.lower())
-    if not words:
+    return np.fromiter(map(_HASH, words), np.uint64, len(words))
+
+
+def signatures(text: str, code: np.ndarray | None = None) -> np.ndarray:
+    """The set of signature hashes, ascending; ``code`` are the text's word codes if they are known."""
+    code = word_codes(text) if code is None else code
+    if not len(code):
         return np.array([_HASH(text.encode("utf-8", "replace"))] if text else [], np.uint64)
-    code = np.fromiter((_HASH(w.encode()) for w in words), np.uint64, len(words))
     at = np.searchsorted(_COMMON, code)
     common = _COMMON[np.minimum(at, len(_COMMON) - 1)] == code
-    anchor = _filled(np.union1d(0, np.flatnonzero(common)), len(code))
-    content = np.flatnonzero(~common)
+    content = ~common
+    common[0] = True
+    anchor = _filled(np.flatnonzero(common), len(code))
     # a chain that runs past the end of the text is completed with zeros
     chain = np.concatenate([code[content], np.zeros(CHAIN, np.uint64)])
-    after = np.searchsorted(content, anchor, side="right")
+    after = np.cumsum(content)[anchor]
     found = code[anchor]
     for k in range(CHAIN):
-        found = _mixed(found + chain[np.minimum(after + k, len(content))])
-    found = np.sort(found)
-    first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
-    again = np.arange(len(found)) - np.repeat(first, np.diff(np.r_[first, len(found)]))
-    return np.unique(_mixed(found + again.astype(np.uint64) * _MIX))
+        found = _mixed(found + chain[np.minimum(after + k, len(chain) - CHAIN)])
+    found.sort()
+    first = _runs(found)
+    again = np.arange(len(found)) - np.repeat(first, np.diff(first, append=len(found)))
+    found = _mixed(found + again.astype(np.uint64) * _MIX)
+    found.sort()
+    return found[_runs(found)]
+
+
+def _runs(ascending: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    new = np.ones(len(ascending), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=new[1:])
+    return np.flatnonzero(new)
 
 
 def _filled(anchor: np.ndarray, words: int) -> np.ndarray:
     """Anchors with every GAP-th word between them added, counted from the one before."""
-    extra = (np.diff(np.r_[anchor, words]) - 1) // GAP
+    extra = (np.diff(anchor, append=words) - 1) // GAP
     nth = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
-    return np.sort(np.r_[anchor, np.repeat(anchor, extra) + nth * GAP]).astype(np.int64)
+    return np.sort(np.concatenate([anchor, np.repeat(anchor, extra) + nth * GAP]))
 
 
 def fingerprint(found: np.ndarray) -> str:
@@ -130,18 +145,27 @@ _RESULT = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_s
                      ("near_next", pa.float64())])
 
 
-def _compared(rows: list[tuple[int, str, str, str]], prints: list[str]) -> pa.RecordBatch:
-    """Rows of (doc_id, text, fingerprint) with the next text; ``prints`` are the next texts' fingerprints."""
-    out = {name: [] for name in _RESULT.names}
-    for (doc_id, text, own, following), following_print in zip(rows, prints):
-        cut = len(text) // 4
-        edited = text[:len(text) - cut] + following[:cut]
-        edited_print = fingerprint(signatures(edited)) if edited != text else own
-        for name, value in zip(_RESULT.names, (
-                doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest(), own, edited_print,
-                likeness(own, edited_print), likeness(own, following_print))):
-            out[name].append(value)
-    return pa.RecordBatch.from_pydict(out, schema=_RESULT)
+class Signed:
+    """A text with its fingerprint, and the codes of the words that its edited version keeps.
+
+    The edited version has the last quarter replaced. Words before the last blank ahead of it stay as they are,
+    so they are read once for both.
+    """
+
+    def __init__(self, doc_id: int, text: str):
+        self.doc_id, self.text, self._cut = doc_id, text, len(text) // 4
+        self._same = max(text.rfind(" ", 0, len(text) - self._cut), 0)
+        self._codes = word_codes(text[:self._same])
+        self.print = fingerprint(signatures(text, np.concatenate([self._codes, word_codes(text[self._same:])])))
+
+    def compared(self, following: Signed) -> tuple:
+        """The result row, in which the start of ``following`` replaces the last quarter."""
+        edited = self.text[:len(self.text) - self._cut] + following.text[:self._cut]
+        edited_print = self.print
+        if edited != self.text:
+            edited_print = fingerprint(signatures(edited, np.concatenate([self._codes, word_codes(edited[self._same:])])))
+        return (self.doc_id, len(self.text), hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest(), self.print,
+                edited_print, likeness(self.print, edited_print), likeness(self.print, following.print))
 
 
 def robustness(docs: DataFrame) -> DataFrame:
@@ -150,20 +174,18 @@ def robustness(docs: DataFrame) -> DataFrame:
     The edited version has its last quarter replaced by the start of the next document.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[int, str, str] | None = None
+        held: Signed | None = None
         for batch in batches:
             for piece in _pieces(batch, "text"):
-                rows, prints = [], []
+                rows = []
                 for doc_id, text, closing in zip(piece["doc_id"].to_pylist(), piece["text"].to_pylist(),
                                                  piece["closing"].to_pylist()):
-                    text = text or ""
-                    own = fingerprint(signatures(text))
+                    own = Signed(doc_id, text or "")
                     if held:
-                        rows.append((*held, text))
-                        prints.append(own)
-                    held = None if closing else (doc_id, text, own)
+                        rows.append(held.compared(own))
+                    held = None if closing else own
                 if rows:
-                    yield _compared(rows, prints)
+                    yield pa.RecordBatch.from_pydict(dict(zip(_RESULT.names, zip(*rows))), schema=_RESULT)
 
     return in_id_order(docs).mapInArrow(run, from_arrow_schema(_RESULT))
 

@@ -235,6 +235,25 @@ def test_likeness_is_that_of_whole_sets():
         assert one != other and spot_signatures.likeness(one, other) == len(a & b) / len(a | b)
 
 
+def test_edited_texts_are_signed_as_whole_texts(monkeypatch):
+    sigma = "ΟΔΟΣ ΟΔΟΣ Σ' Σ ΑΣ.Β ΟΔΟΣ"
+    texts = ["", " ", "!? !? !? !?", "漢字漢字漢字漢字", "İİ İ x", sigma, sigma, " the a of b ", "word", "one two three four five six",
+             "the river ran by the old mill and " * 40, ""]
+    read, codes = [], spot_signatures.word_codes
+    monkeypatch.setattr(spot_signatures, "word_codes", lambda text: read.append(len(text)) or codes(text))
+    signed = [spot_signatures.Signed(k, t) for k, t in enumerate(texts)]
+    rows = [one.compared(other) for one, other in itertools.product(signed, repeat=2)]
+    monkeypatch.undo()
+    for row, (text, following) in zip(rows, itertools.product(texts, repeat=2)):
+        cut = len(text) // 4
+        edited = text[:len(text) - cut] + following[:cut]
+        own, changed, other = (spot_signatures.fingerprint(spot_signatures.signatures(t)) for t in (text, edited, following))
+        assert row[1:] == (len(text), hashlib.sha256(edited.encode()).hexdigest(), own, changed,
+                           spot_signatures.likeness(own, changed), spot_signatures.likeness(own, other))
+    # an edited text's kept words are not read again
+    assert sum(read) < sum(map(len, texts)) * (1 + 0.4 * len(texts))
+
+
 def test_short_and_long_texts_are_signed_alike():
     text = ("the river and the old mill were quiet that evening as the boats came in from the sea with fish for the market "
             "and a few of the men sang on the way to the inn by the bridge where it was warm an")
